@@ -19,7 +19,13 @@ from rosterscope.config import (
 from rosterscope.functions import round_half_even, safe_ratio
 from rosterscope.operators.ranking import ordered_positions, top_k_per_group, value_rank_lookup
 
-ROW_ORDER = (F.col("quote_row_ord").asc(), F.col("stat_row_ord").asc())
+
+
+def row_order():
+    """Tie-break of every ordered report: earlier price-list row, then statistics row."""
+    return [F.col("quote_row_ord").asc(), F.col("stat_row_ord").asc()]
+
+
 LEADERBOARD_COLUMNS = ("name", "role", "team", "score", "market_value", "fantasy_avg", "quote",
                        "appearances", "continuity")
 
@@ -46,7 +52,7 @@ def leaderboard(scored: DataFrame, k: int = LEADERBOARD_SIZE, scope=SCOPE,
     """
     rows = filter_players(scored, roles, teams, min_appearances) if (
         roles is not None or teams is not None or min_appearances) else scored
-    top = top_k_per_group(rows, scope, [F.col("score").desc_nulls_last(), *ROW_ORDER], k)
+    top = top_k_per_group(rows, scope, [F.col("score").desc_nulls_last(), *row_order()], k)
     return top.select(
         *scope, F.col("position").cast("int").alias("position"), "name", "role", "team",
         round_half_even("score", 2).alias("score"), "market_value", "fantasy_avg", "quote",
@@ -61,7 +67,7 @@ def with_value_ratio(scored: DataFrame) -> DataFrame:
 def undervalued(scored: DataFrame, k: int = UNDERVALUED_SIZE, scope=SCOPE) -> DataFrame:
     """Top ``k`` rows per scope by value ratio (+Infinity first, nulls last)."""
     rated = with_value_ratio(scored)
-    top = top_k_per_group(rated, scope, [F.col("value_ratio").desc_nulls_last(), *ROW_ORDER], k)
+    top = top_k_per_group(rated, scope, [F.col("value_ratio").desc_nulls_last(), *row_order()], k)
     return top.select(
         *scope, F.col("position").cast("int").alias("position"), "name", "role", "team",
         round_half_even("score", 2).alias("score"), "market_value",
@@ -248,7 +254,7 @@ def season_top_players(scored: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFram
     """Top ``k`` non-null scores per season across all leagues together."""
     rows = scored.where(F.col("score").isNotNull())
     top = top_k_per_group(rows, ["season"], [F.col("score").desc(), F.col("league_id").asc(),
-                                              *ROW_ORDER], k)
+                                              *row_order()], k)
     return top.select("season", F.col("position").cast("int").alias("position"), "league_id",
                       "name", "role", "team", round_half_even("score", 2).alias("score"))
 

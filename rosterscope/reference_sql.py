@@ -3,6 +3,422 @@
 Written with plain windows and joins, independently of the Spark operators, so tests
 can compare the distributed plans against a straightforward single-engine statement.
 Double literals use exponent notation (``0.30e0``) so both engines do float arithmetic.
+NaN is detected through a string cast: DuckDB may fold ``isnan`` to false from Parquet
+column statistics that do not record NaN.
 """
 
-ALL: dict = {}
+# Current uploads, the exact-name join and every scoring ingredient, default weights.
+SCORING_CTES = """
+quote_uploads AS (
+  SELECT league_id, season, upload_id, max(loaded_at) AS loaded_at, min(source_file) AS source_file,
+         count(*) AS n_rows
+  FROM quote_sheets GROUP BY league_id, season, upload_id),
+stat_uploads AS (
+  SELECT league_id, season, upload_id, max(loaded_at) AS loaded_at, min(source_file) AS source_file,
+         count(*) AS n_rows
+  FROM stat_sheets GROUP BY league_id, season, upload_id),
+quote_current AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY league_id, season
+                                              ORDER BY loaded_at DESC, upload_id DESC) AS rn
+                 FROM quote_uploads) WHERE rn = 1),
+stat_current AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY league_id, season
+                                              ORDER BY loaded_at DESC, upload_id DESC) AS rn
+                 FROM stat_uploads) WHERE rn = 1),
+q AS (
+  SELECT league_id, season, row_ord, name, team, role AS quote_role,
+         CASE WHEN lower(CAST(quote AS VARCHAR)) LIKE '%nan' THEN NULL ELSE quote END AS quote,
+         CASE WHEN lower(CAST(market_value AS VARCHAR)) LIKE '%nan' THEN NULL ELSE market_value END AS market_value
+  FROM quote_sheets WHERE upload_id IN (SELECT upload_id FROM quote_current)),
+s AS (
+  SELECT league_id, season, row_ord, name, role, team AS stat_team, appearances,
+         CASE WHEN lower(CAST(fantasy_avg AS VARCHAR)) LIKE '%nan' THEN NULL ELSE fantasy_avg END AS fantasy_avg,
+         goals, assists, yellows, reds, pens_saved, pens_taken
+  FROM stat_sheets WHERE upload_id IN (SELECT upload_id FROM stat_current)),
+joined AS (
+  SELECT q.league_id, q.season, q.row_ord AS quote_row_ord, s.row_ord AS stat_row_ord, q.name,
+         s.role, q.team, q.quote, q.market_value, s.appearances, s.fantasy_avg, s.goals,
+         s.assists, s.yellows, s.reds, s.pens_saved, s.pens_taken, q.quote_role, s.stat_team
+  FROM q JOIN s ON q.league_id = s.league_id AND q.season = s.season
+                AND q.name IS NOT DISTINCT FROM s.name),
+ranked AS (
+  SELECT *,
+    CASE WHEN market_value IS NOT NULL THEN
+      (rank() OVER (PARTITION BY league_id, season ORDER BY market_value NULLS LAST) - 1
+       + (count(*) OVER (PARTITION BY league_id, season, market_value) + 1) / 2e0)
+      / count(market_value) OVER (PARTITION BY league_id, season) END AS pct_value,
+    CASE WHEN fantasy_avg IS NOT NULL THEN
+      (rank() OVER (PARTITION BY league_id, season ORDER BY fantasy_avg NULLS LAST) - 1
+       + (count(*) OVER (PARTITION BY league_id, season, fantasy_avg) + 1) / 2e0)
+      / count(fantasy_avg) OVER (PARTITION BY league_id, season) END AS pct_avg,
+    CASE WHEN quote IS NOT NULL THEN
+      (rank() OVER (PARTITION BY league_id, season ORDER BY quote NULLS LAST) - 1
+       + (count(*) OVER (PARTITION BY league_id, season, quote) + 1) / 2e0)
+      / count(quote) OVER (PARTITION BY league_id, season) END AS pct_quote,
+    CASE WHEN appearances IS NOT NULL THEN
+      (rank() OVER (PARTITION BY league_id, season ORDER BY appearances NULLS LAST) - 1
+       + (count(*) OVER (PARTITION BY league_id, season, appearances) + 1) / 2e0)
+      / count(appearances) OVER (PARTITION BY league_id, season) END AS pct_apps,
+    CASE role
+      WHEN 'Por' THEN 10e0 * goals + 3e0 * assists + 8e0 * pens_saved + -1e0 * yellows + -6e0 * reds
+      WHEN 'Dif' THEN 5e0 * goals + 3e0 * assists + 1e0 * pens_saved + 0.5e0 * pens_taken
+                      + -1.5e0 * yellows + -4e0 * reds
+      WHEN 'Cen' THEN 4e0 * goals + 3e0 * assists + 3e0 * pens_saved + 2e0 * pens_taken
+                      + -1.5e0 * yellows + -3e0 * reds
+      ELSE 2.5e0 * goals + 2.5e0 * assists + 4e0 * pens_saved + 2e0 * pens_taken
+           + -2e0 * yellows + -3e0 * reds
+    END AS bonus_raw,
+    CASE WHEN appearances IS NOT NULL THEN least(appearances / 25e0, 1e0) END AS continuity
+  FROM joined),
+normed AS (
+  SELECT *,
+    CASE WHEN role IS NULL THEN 0e0
+         WHEN max(bonus_raw) OVER g IS NULL OR max(bonus_raw) OVER g = min(bonus_raw) OVER g THEN 0e0
+         ELSE (bonus_raw - min(bonus_raw) OVER g) / (max(bonus_raw) OVER g - min(bonus_raw) OVER g)
+    END AS bonus_norm
+  FROM ranked WINDOW g AS (PARTITION BY league_id, season, role)),
+features AS (
+  SELECT *, 0.30e0 * pct_value + 0.25e0 * pct_avg + 0.20e0 * pct_quote + 0.15e0 * pct_apps
+            + 0.10e0 * bonus_norm AS base_score
+  FROM normed),
+classic AS (
+  SELECT *, CASE WHEN role IS NULL THEN 0e0
+                 ELSE base_score * (CASE role WHEN 'Por' THEN 600e0 WHEN 'Dif' THEN 700e0
+                                              WHEN 'Cen' THEN 800e0 WHEN 'Att' THEN 900e0
+                                              ELSE 750e0 END) * continuity END AS score
+  FROM features),
+px AS (
+  SELECT *, CASE WHEN role IS NOT NULL THEN base_score * continuity END AS x FROM features),
+percentile AS (
+  SELECT * EXCLUDE (x, r, role_rows),
+    CASE WHEN role IS NULL THEN 0e0 WHEN role_rows = 1 THEN 625e0
+         WHEN x IS NOT NULL THEN 250e0 + r * 750e0 END AS score
+  FROM (SELECT *,
+          count(*) OVER (PARTITION BY league_id, season, role) AS role_rows,
+          (rank() OVER (PARTITION BY league_id, season, role ORDER BY x NULLS LAST) - 1
+           + (count(*) OVER (PARTITION BY league_id, season, role, x) + 1) / 2e0)
+          / count(x) OVER (PARTITION BY league_id, season, role) AS r
+        FROM px))
+"""
+
+TRADE_CTES = """
+legs AS (SELECT DISTINCT ON (trade_id, side, slot) * FROM trade_legs ORDER BY trade_id, side, slot),
+names AS (
+  SELECT DISTINCT l.trade_id, l.side, l.name, o.league_id, o.season
+  FROM trade_legs l JOIN offers o USING (trade_id)
+  WHERE l.name IS NOT NULL AND l.name <> '' AND l.side IN ('A', 'B')),
+resolved AS (
+  SELECT n.*, c.score, c.market_value, c.quote_row_ord
+  FROM names n LEFT JOIN classic c
+    ON c.league_id = n.league_id AND c.season = n.season AND c.name = n.name),
+side_totals AS (
+  SELECT trade_id, side, league_id, season, count(DISTINCT name) AS n_names,
+         count(quote_row_ord) AS n_rows, coalesce(sum(score), 0e0) AS total_score,
+         avg(market_value) AS mean_value
+  FROM resolved GROUP BY trade_id, side, league_id, season),
+slot_counts AS (
+  SELECT trade_id, side, count(DISTINCT slot) AS n_slots FROM legs
+  WHERE name IS NOT NULL AND name <> '' GROUP BY trade_id, side),
+unknown AS (
+  SELECT DISTINCT l.trade_id FROM legs l JOIN offers o USING (trade_id)
+  WHERE l.name IS NOT NULL AND l.name <> ''
+    AND NOT EXISTS (SELECT 1 FROM classic c WHERE c.league_id = o.league_id
+                    AND c.season = o.season AND c.name = l.name)),
+judged AS (
+  SELECT a.trade_id, a.league_id, a.season, a.total_score AS total_a, b.total_score AS total_b,
+         a.mean_value AS mean_value_a, b.mean_value AS mean_value_b,
+         CASE WHEN (a.total_score + b.total_score) / 2e0 = 0 THEN 0e0
+              ELSE abs(a.total_score - b.total_score) / ((a.total_score + b.total_score) / 2e0) * 100e0
+         END AS gap_pct,
+         a.trade_id NOT IN (SELECT trade_id FROM unknown)
+           AND a.trade_id NOT IN (SELECT trade_id FROM slot_counts WHERE n_slots > 7) AS well_formed
+  FROM side_totals a JOIN side_totals b ON a.trade_id = b.trade_id AND a.side = 'A' AND b.side = 'B'),
+evaluated AS (
+  SELECT *, CASE WHEN well_formed THEN gap_pct <= 10e0 END AS valid FROM judged)
+"""
+
+# Deduplicated offers and each offer's current status.
+OFFER_CTES = """
+offers AS (SELECT DISTINCT ON (trade_id) * FROM trade_offers ORDER BY trade_id),
+status AS (
+  SELECT trade_id, arg_max(status, (changed_at, update_id)) AS status,
+         max(changed_at) AS changed_at, count(DISTINCT update_id) AS n_updates,
+         max(received_at) AS last_received_at
+  FROM offer_updates GROUP BY trade_id)
+"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(c.strip() for c in ctes) + "\n"
+
+
+CURRENT_SHEET_UPLOADS = _with(SCORING_CTES) + """
+SELECT u.league_id, u.season, 'quotes' AS kind, c.upload_id, c.source_file, c.loaded_at, c.n_rows,
+       count(*) AS n_uploads
+FROM quote_uploads u JOIN quote_current c USING (league_id, season)
+GROUP BY ALL
+UNION ALL
+SELECT u.league_id, u.season, 'stats', c.upload_id, c.source_file, c.loaded_at, c.n_rows, count(*)
+FROM stat_uploads u JOIN stat_current c USING (league_id, season)
+GROUP BY ALL
+"""
+
+JOIN_SHEETS = _with(SCORING_CTES) + """
+SELECT league_id, season, quote_row_ord, stat_row_ord, name, role, team, quote, market_value,
+       appearances, fantasy_avg, goals, assists, yellows, reds, pens_saved, pens_taken
+FROM joined
+"""
+
+SCORING_FEATURES = _with(SCORING_CTES) + """
+SELECT league_id, season, quote_row_ord, stat_row_ord, name, role, pct_value, pct_avg, pct_quote,
+       pct_apps, bonus_raw, bonus_norm, continuity, base_score
+FROM features
+"""
+
+SCORED_COLUMNS_SQL = """league_id, season, quote_row_ord, stat_row_ord, name, role, team, quote,
+       market_value, fantasy_avg, appearances, continuity, base_score, score"""
+
+SCORE_PLAYERS_CLASSIC = _with(SCORING_CTES) + f"SELECT {SCORED_COLUMNS_SQL} FROM classic"
+SCORE_PLAYERS_PERCENTILE = _with(SCORING_CTES) + f"SELECT {SCORED_COLUMNS_SQL} FROM percentile"
+
+
+def _leaderboard(source: str, where: str = "TRUE") -> str:
+    return _with(SCORING_CTES) + f"""
+SELECT league_id, season, position, name, role, team,
+       round_even(score * 100e0, 0) / 100e0 AS score, market_value, fantasy_avg, quote, appearances,
+       round_even(continuity * 1000e0, 0) / 1000e0 AS continuity
+FROM (SELECT *, row_number() OVER (PARTITION BY league_id, season
+                                   ORDER BY score DESC NULLS LAST, quote_row_ord, stat_row_ord)
+                 AS position
+      FROM {source} WHERE {where})
+WHERE position <= 100
+"""
+
+
+LEADERBOARD = _leaderboard("classic")
+LEADERBOARD_PERCENTILE = _leaderboard("percentile")
+LEADERBOARD_FILTERED = _leaderboard("classic", "role IN ('Dif', 'Cen') AND appearances >= 20")
+
+VALUE_RATIO_SQL = """CASE WHEN score IS NULL OR market_value IS NULL THEN NULL
+            WHEN market_value <> 0 THEN score / market_value
+            WHEN score > 0 THEN 'Infinity'::DOUBLE WHEN score < 0 THEN '-Infinity'::DOUBLE END"""
+
+VALUE_RATIOS = _with(SCORING_CTES) + f"""
+SELECT league_id, season, quote_row_ord, stat_row_ord, name, role, team, score, market_value,
+       {VALUE_RATIO_SQL} AS value_ratio
+FROM classic
+"""
+
+UNDERVALUED_PLAYERS = _with(SCORING_CTES) + f"""
+SELECT league_id, season, position, name, role, team, round_even(score * 100e0, 0) / 100e0 AS score,
+       market_value, round_even(value_ratio * 1000e0, 0) / 1000e0 AS value_ratio
+FROM (SELECT *, row_number() OVER (PARTITION BY league_id, season
+                                   ORDER BY value_ratio DESC NULLS LAST, quote_row_ord, stat_row_ord)
+                 AS position
+      FROM (SELECT *, {VALUE_RATIO_SQL} AS value_ratio FROM classic))
+WHERE position <= 20
+"""
+
+FILTER_DOMAINS = _with(SCORING_CTES) + """
+SELECT league_id, season, list_sort(list_distinct(list(role))) AS roles,
+       list_sort(list_distinct(list(team))) AS teams, max(appearances) AS max_appearances
+FROM classic GROUP BY league_id, season
+"""
+
+ROLE_SUMMARY = _with(SCORING_CTES) + """
+SELECT league_id, season, role, round_even(avg(score) * 10e0, 0) / 10e0 AS mean_score,
+       round_even(min(score) * 10e0, 0) / 10e0 AS min_score,
+       round_even(max(score) * 10e0, 0) / 10e0 AS max_score
+FROM percentile WHERE role IS NOT NULL GROUP BY league_id, season, role
+"""
+
+LEAGUE_SUMMARY = _with(SCORING_CTES) + """
+SELECT league_id, season, count(*) AS n_rows,
+       round_even(avg(score) * 100e0, 0) / 100e0 AS mean_score,
+       round_even(max(score) * 100e0, 0) / 100e0 AS max_score,
+       round_even(min(score) * 100e0, 0) / 100e0 AS min_score,
+       arg_min_null(name, (-score, quote_row_ord, stat_row_ord)) FILTER (WHERE score IS NOT NULL)
+         AS best_name,
+       count(DISTINCT team) AS n_teams,
+       count(*) FILTER (WHERE role = 'Por') AS keepers,
+       count(*) FILTER (WHERE role IS DISTINCT FROM 'Por') AS outfield
+FROM classic GROUP BY league_id, season
+"""
+
+ROLE_STATS = _with(SCORING_CTES) + """
+SELECT league_id, season, role, count(score) AS n_scores,
+       round_even(avg(score) * 100e0, 0) / 100e0 AS mean_score,
+       round_even(stddev_samp(score) * 100e0, 0) / 100e0 AS std_score,
+       round_even(min(score) * 100e0, 0) / 100e0 AS min_score,
+       round_even(max(score) * 100e0, 0) / 100e0 AS max_score,
+       round_even(avg(market_value) * 100e0, 0) / 100e0 AS mean_value,
+       round_even(avg(fantasy_avg) * 100e0, 0) / 100e0 AS mean_avg
+FROM classic WHERE role IS NOT NULL GROUP BY league_id, season, role
+"""
+
+ROLE_RANGES = _with(SCORING_CTES) + """
+SELECT league_id, season, role, round_even(min(score) * 100e0, 0) / 100e0 AS min_score,
+       round_even(max(score) * 100e0, 0) / 100e0 AS max_score,
+       round_even(avg(score) * 100e0, 0) / 100e0 AS mean_score,
+       round_even((max(score) - min(score)) * 100e0, 0) / 100e0 AS score_range
+FROM percentile WHERE role IS NOT NULL GROUP BY league_id, season, role
+"""
+
+ROLE_COMPARABILITY = _with(SCORING_CTES) + """
+SELECT league_id, season, count(*) AS n_roles, avg(r) AS range_mean, stddev_samp(r) AS range_std,
+       coalesce(stddev_samp(r) < 0.2e0 * avg(r), false) AS comparable
+FROM (SELECT league_id, season, role, max(score) - min(score) AS r FROM percentile
+      WHERE role IS NOT NULL AND score IS NOT NULL GROUP BY league_id, season, role)
+GROUP BY league_id, season
+"""
+
+CLUB_STRENGTH = _with(SCORING_CTES) + """
+SELECT league_id, season, team, count(*) AS n_rows, coalesce(sum(score), 0e0) AS total_score,
+       avg(score) AS mean_score,
+       arg_min_null(name, (-score, quote_row_ord, stat_row_ord)) FILTER (WHERE score IS NOT NULL)
+         AS best_name
+FROM classic WHERE team IS NOT NULL GROUP BY league_id, season, team
+"""
+
+SEASON_TOP_PLAYERS = _with(SCORING_CTES) + """
+SELECT season, position, league_id, name, role, team, round_even(score * 100e0, 0) / 100e0 AS score
+FROM (SELECT *, row_number() OVER (PARTITION BY season ORDER BY score DESC, league_id,
+                                   quote_row_ord, stat_row_ord) AS position
+      FROM classic WHERE score IS NOT NULL)
+WHERE position <= 100
+"""
+
+UNMATCHED_SHEET_ROWS = _with(SCORING_CTES) + """
+SELECT league_id, season, 'quotes' AS kind, upload_id, row_ord, name FROM quote_sheets x
+WHERE upload_id IN (SELECT upload_id FROM quote_current)
+  AND NOT EXISTS (SELECT 1 FROM s WHERE s.league_id = x.league_id AND s.season = x.season
+                  AND s.name IS NOT DISTINCT FROM x.name)
+UNION ALL
+SELECT league_id, season, 'stats', upload_id, row_ord, name FROM stat_sheets x
+WHERE upload_id IN (SELECT upload_id FROM stat_current)
+  AND NOT EXISTS (SELECT 1 FROM q WHERE q.league_id = x.league_id AND q.season = x.season
+                  AND q.name IS NOT DISTINCT FROM x.name)
+"""
+
+SHEET_ATTRIBUTE_CONFLICTS = _with(SCORING_CTES) + """
+SELECT league_id, season, quote_row_ord, stat_row_ord, name, quote_role, role AS stat_role,
+       team AS quote_team, stat_team, quote_role IS DISTINCT FROM role AS role_differs,
+       team IS DISTINCT FROM stat_team AS team_differs
+FROM joined
+WHERE quote_role IS DISTINCT FROM role OR team IS DISTINCT FROM stat_team
+"""
+
+REPEATED_SHEET_NAMES = """
+SELECT upload_id, name, 'quotes' AS kind, min(league_id) AS league_id, min(season) AS season,
+       count(*) AS n_rows, min(row_ord) AS first_row_ord
+FROM quote_sheets WHERE name IS NOT NULL GROUP BY upload_id, name HAVING count(*) >= 2
+UNION ALL
+SELECT upload_id, name, 'stats', min(league_id), min(season), count(*), min(row_ord)
+FROM stat_sheets WHERE name IS NOT NULL GROUP BY upload_id, name HAVING count(*) >= 2
+"""
+
+CURRENT_LEAGUE_SETTINGS = """
+SELECT league_id, season, c.setting_id, c.mode, c.w_value, c.w_avg, c.w_quote, c.w_apps, c.w_bonus,
+       c.scale_por, c.scale_dif, c.scale_cen, c.scale_att, coalesce(c.max_gap_pct, 10e0) AS max_gap_pct,
+       c.w_value + c.w_avg + c.w_quote + c.w_apps + c.w_bonus AS weight_sum,
+       abs(c.w_value + c.w_avg + c.w_quote + c.w_apps + c.w_bonus - 1e0) > 1e-9 AS weights_warning,
+       n_versions
+FROM (SELECT league_id, season, arg_max(league_settings, (updated_at, setting_id)) AS c,
+             count(*) AS n_versions
+      FROM league_settings GROUP BY league_id, season)
+"""
+
+TRADE_SIDE_TOTALS = _with(SCORING_CTES, OFFER_CTES, TRADE_CTES) + """
+SELECT trade_id, side, league_id, season, n_names, n_rows, total_score, mean_value FROM side_totals
+"""
+
+EVALUATE_TRADES = _with(SCORING_CTES, OFFER_CTES, TRADE_CTES) + """
+SELECT trade_id, league_id, season, total_a, total_b, mean_value_a, mean_value_b, gap_pct,
+       well_formed, valid
+FROM evaluated
+"""
+
+TRADE_STATUS_CURRENT = _with(OFFER_CTES) + """
+SELECT trade_id, status, changed_at, n_updates, last_received_at FROM status
+"""
+
+OPEN_OFFERS = _with(OFFER_CTES) + """
+SELECT o.trade_id, o.league_id, o.season, o.from_team, o.to_team, o.proposed_at,
+       s.status AS last_status
+FROM offers o LEFT JOIN status s USING (trade_id)
+WHERE s.status IS NULL OR s.status = 'countered'
+"""
+
+OFFER_ARRIVAL_DELAYS = _with(OFFER_CTES) + """
+SELECT league_id, season, count(*) AS n_offers,
+       max(floor((epoch_us(received_at) - epoch_us(proposed_at)) / 1e6)::BIGINT) AS max_delay_s,
+       count(*) FILTER (WHERE floor((epoch_us(received_at) - epoch_us(proposed_at)) / 1e6) > 86400)
+         AS n_late_1d,
+       count(*) FILTER (WHERE received_at < proposed_at) AS n_early
+FROM offers GROUP BY league_id, season
+"""
+
+DELIVERY_DUPLICATES_REPORT = """
+SELECT 'trade_offers' AS feed, (SELECT count(*) FROM trade_offers) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM trade_offers)) AS n_distinct,
+       (SELECT count(*) FROM trade_offers) - (SELECT count(*) FROM (SELECT DISTINCT * FROM trade_offers))
+         AS n_repeats,
+       (SELECT count(DISTINCT trade_id) FROM trade_offers) AS n_keys
+UNION ALL
+SELECT 'trade_legs', (SELECT count(*) FROM trade_legs),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM trade_legs)),
+       (SELECT count(*) FROM trade_legs) - (SELECT count(*) FROM (SELECT DISTINCT * FROM trade_legs)),
+       (SELECT count(*) FROM (SELECT DISTINCT trade_id, side, slot FROM trade_legs))
+UNION ALL
+SELECT 'offer_updates', (SELECT count(*) FROM offer_updates),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM offer_updates)),
+       (SELECT count(*) FROM offer_updates) - (SELECT count(*) FROM (SELECT DISTINCT * FROM offer_updates)),
+       (SELECT count(DISTINCT update_id) FROM offer_updates)
+"""
+
+MOST_REQUESTED_PLAYERS = _with(OFFER_CTES, """
+names AS (
+  SELECT DISTINCT l.trade_id, l.side, l.name, o.league_id, o.season
+  FROM trade_legs l JOIN offers o USING (trade_id)
+  WHERE l.name IS NOT NULL AND l.name <> '' AND l.side IN ('A', 'B'))""") + """
+SELECT league_id, season, position, name, n_trades, n_side_a, n_side_b
+FROM (SELECT *, row_number() OVER (PARTITION BY league_id, season ORDER BY n_trades DESC, name)
+                 AS position
+      FROM (SELECT league_id, season, name, count(DISTINCT trade_id) AS n_trades,
+                   count(*) FILTER (WHERE side = 'A') AS n_side_a,
+                   count(*) FILTER (WHERE side = 'B') AS n_side_b
+            FROM names GROUP BY league_id, season, name))
+WHERE position <= 10
+"""
+
+ALL = {
+    "current_sheet_uploads": CURRENT_SHEET_UPLOADS,
+    "join_sheets": JOIN_SHEETS,
+    "scoring_features": SCORING_FEATURES,
+    "score_players_classic": SCORE_PLAYERS_CLASSIC,
+    "score_players_percentile": SCORE_PLAYERS_PERCENTILE,
+    "current_league_settings": CURRENT_LEAGUE_SETTINGS,
+    "leaderboard": LEADERBOARD,
+    "leaderboard_percentile": LEADERBOARD_PERCENTILE,
+    "leaderboard_filtered": LEADERBOARD_FILTERED,
+    "value_ratios": VALUE_RATIOS,
+    "undervalued_players": UNDERVALUED_PLAYERS,
+    "filter_domains": FILTER_DOMAINS,
+    "role_summary": ROLE_SUMMARY,
+    "league_summary": LEAGUE_SUMMARY,
+    "role_stats": ROLE_STATS,
+    "role_ranges": ROLE_RANGES,
+    "role_comparability": ROLE_COMPARABILITY,
+    "club_strength": CLUB_STRENGTH,
+    "season_top_players": SEASON_TOP_PLAYERS,
+    "unmatched_sheet_rows": UNMATCHED_SHEET_ROWS,
+    "sheet_attribute_conflicts": SHEET_ATTRIBUTE_CONFLICTS,
+    "repeated_sheet_names": REPEATED_SHEET_NAMES,
+    "trade_side_totals": TRADE_SIDE_TOTALS,
+    "evaluate_trades": EVALUATE_TRADES,
+    "trade_status_current": TRADE_STATUS_CURRENT,
+    "open_offers": OPEN_OFFERS,
+    "offer_arrival_delays": OFFER_ARRIVAL_DELAYS,
+    "delivery_duplicates_report": DELIVERY_DUPLICATES_REPORT,
+    "most_requested_players": MOST_REQUESTED_PLAYERS,
+}
