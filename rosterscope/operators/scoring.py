@@ -41,6 +41,7 @@ from rosterscope.config import (
 )
 from rosterscope.operators.ranking import with_minmax_norm, with_pct_ranks
 from rosterscope.operators.sheets import join_current_sheets
+from rosterscope.storage import reuse
 
 # Percentile columns and the measure each one ranks, in weight order.
 PCT_COLUMNS = {
@@ -117,7 +118,7 @@ def with_features(joined: DataFrame, weights=None, scope=SCOPE) -> DataFrame:
     scope = list(scope)
     weights = _lit_weights(DEFAULT_CONFIG) if weights is None else [
         w if isinstance(w, Column) else F.lit(float(w)) for w in weights]
-    df = with_pct_ranks(joined, PCT_COLUMNS, scope)
+    df = with_pct_ranks(reuse(joined), PCT_COLUMNS, scope)
     df = df.withColumn("bonus_raw", bonus_expr())
     df = with_minmax_norm(df, "bonus_raw", [*scope, "role"], "bonus_norm")
     df = df.withColumn("bonus_norm", F.when(F.col("role").isNull(), F.lit(0.0))
@@ -141,7 +142,7 @@ def with_percentile_score(df: DataFrame, scope=SCOPE, only: Column | None = None
     scope = list(scope)
     x = F.col("base_score") * F.col("continuity")
     keep = F.col("role").isNotNull() if only is None else (F.col("role").isNotNull() & only)
-    df = df.withColumn("_x", F.when(keep, x))
+    df = reuse(df.withColumn("_x", F.when(keep, x)))
     df = with_pct_ranks(df, {"_r": "_x"}, [*scope, "role"])
     sizes = (df.where(keep).groupBy(*scope, "role").agg(F.count(F.lit(1)).alias("_role_rows")))
     df = df.join(sizes, on=[*scope, "role"], how="left")

@@ -13,10 +13,12 @@ from rosterscope.config import DEFAULT_CONFIG, SCOPE
 from rosterscope.operators import offers as offer_ops
 from rosterscope.operators import scoring, trades
 from rosterscope.sources.tables import Tables
+from rosterscope.storage import reuse
 
 
 def _classic(t: Tables) -> DataFrame:
-    return scoring.score_players(t.quote_sheets, t.stat_sheets, DEFAULT_CONFIG)
+    """Classic scores, kept for the several branches of a trade plan that read them."""
+    return reuse(scoring.score_players(t.quote_sheets, t.stat_sheets, DEFAULT_CONFIG))
 
 
 def judged_trades(t: Tables) -> DataFrame:
@@ -171,14 +173,14 @@ def balancing_player_suggestions(spark: SparkSession, root: str) -> DataFrame:
     """The extra player that best balances each unfair trade."""
     t = Tables(spark, root)
     scored = _classic(t)
-    judged = trades.evaluate_trades(t.trade_offers, t.trade_legs, scored)
+    judged = reuse(trades.evaluate_trades(t.trade_offers, t.trade_legs, scored))
     return trades.balancing_suggestions(t.trade_offers, t.trade_legs, scored, judged)
 
 
 def _settings_judged(t: Tables) -> DataFrame:
     settings = scoring.current_settings(t.league_settings)
     joined = scoring.join_current_sheets(t.quote_sheets, t.stat_sheets)
-    scored = scoring.score_with_settings(joined, settings)
+    scored = reuse(scoring.score_with_settings(joined, settings))
     judged = trades.evaluate_trades(t.trade_offers, t.trade_legs, scored)
     cfg = settings.select(*SCOPE, "mode", "max_gap_pct")
     j = judged.join(cfg, on=list(SCOPE), how="left").withColumns({
