@@ -207,8 +207,18 @@ def _parse_batches(batches):
                            columns=[f.name for f in PARSED_SCHEMA.fields])
 
 
+def _ship_by_value() -> None:
+    """Send this module's code with the task, so executors need no installed copy."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def parse_workbooks(files: DataFrame) -> DataFrame:
     """One record per file of a binary-file listing (``path``, ``content``)."""
+    _ship_by_value()
     return files.select("path", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
