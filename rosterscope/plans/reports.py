@@ -152,3 +152,37 @@ def sheet_revision_diff(spark: SparkSession, root: str) -> DataFrame:
     """Players added, removed and re-priced by a price-list re-upload."""
     t = Tables(spark, root)
     return sheets.sheet_revision_diff(t.quote_sheets)
+
+
+# --- approximate statistics -----------------------------------------------------------
+
+def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch quartiles of classic scores per role and league-season."""
+    from rosterscope.operators import approx
+
+    return approx.score_quantiles(classic_scores(spark, root))
+
+
+def approx_distinct_players(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct names in the current price lists of each season."""
+    from rosterscope.operators import approx
+
+    t = Tables(spark, root)
+    return approx.distinct_names(sheets.current_rows(t.quote_sheets))
+
+
+def approx_percentile_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based percentile ranks of the four scored measures per matched player."""
+    from rosterscope.operators import approx
+
+    t = Tables(spark, root)
+    joined = sheets.join_current_sheets(t.quote_sheets, t.stat_sheets)
+    ranked = approx.approx_pct_ranks(joined, scoring.PCT_COLUMNS)
+    return ranked.select("league_id", "season", "quote_row_ord", "stat_row_ord", *scoring.PCT_COLUMNS)
+
+
+def approx_requested_players(spark: SparkSession, root: str) -> DataFrame:
+    """Names that dominate trade legs across all leagues and seasons."""
+    from rosterscope.operators import approx
+
+    return approx.heavy_names(Tables(spark, root).trade_legs)
