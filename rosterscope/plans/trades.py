@@ -221,3 +221,14 @@ def settings_impact(spark: SparkSession, root: str) -> DataFrame:
     return (rows.join(flips, list(SCOPE), "left")
             .select(*SCOPE, "mode", "n_rows", "n_changed", "mean_abs_change",
                     F.coalesce("_flips", F.lit(0)).cast("long").alias("n_verdicts_flipped")))
+
+
+def trade_acceptance_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each judged offer is accepted, from a model of past outcomes."""
+    from rosterscope.operators import model
+
+    t = Tables(spark, root)
+    judged = judged_trades(t)
+    status = offer_ops.trade_status_current(t.offer_updates)
+    rows = reuse(model.examples(judged, t.trade_offers, status))
+    return model.fit_and_score(rows)
