@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rosterscope.config import DEFAULT_MAX_GAP_PCT, MAX_SLOTS_PER_SIDE, SCOPE
 from rosterscope.functions import is_blank, round_half_even
+from rosterscope.storage import reuse
 
 SIDES = ("A", "B")
 
@@ -48,46 +49,67 @@ def side_names(offers: DataFrame, legs: DataFrame, scope=SCOPE) -> DataFrame:
     return picked.join(distinct_offers(offers).select("trade_id", *scope), on="trade_id")
 
 
-def trade_side_totals(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope=SCOPE) -> DataFrame:
-    """Per (trade, side): distinct names, resolved rows, summed score and mean value."""
-    names = side_names(offers, legs, scope)
-    resolved = names.join(name_totals(scored, scope), on=[*scope, "name"], how="left")
-    return resolved.groupBy("trade_id", "side", *scope).agg(
+def side_summary(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope=SCOPE) -> DataFrame:
+    """One row per (trade, side value) of the legs, with everything trades are judged by.
+
+    The legs are read once: repeated rows collapse per (trade, side, slot) keeping their
+    copy count, and the distinct non-blank names of each side resolve against the
+    per-name totals of the offer's scope in a single many-to-one join.
+
+    Columns: ``trade_id, side``, scope (null without an offer), ``leg_rows`` (repeats
+    included), ``n_slots`` (distinct non-blank slots), ``n_names``, ``n_rows``,
+    ``total_score``, ``mean_value`` and ``unknown`` (a name without a scored row).
+    """
+    slots = (legs.groupBy("trade_id", "side", "slot")
+             .agg(F.first("name").alias("name"), F.count(F.lit(1)).alias("_copies")))
+    slots = reuse(slots)
+    nonblank = ~is_blank("name")
+    per_slot = slots.groupBy("trade_id", "side").agg(
+        F.sum("_copies").alias("leg_rows"), F.count_if(nonblank).alias("n_slots"))
+    names = slots.where(nonblank).select("trade_id", "side", "name").distinct()
+    offer_scope = distinct_offers(offers).select("trade_id", *scope)
+    resolved = (names.join(offer_scope, "trade_id", "left")
+                .join(name_totals(scored, scope), on=[*scope, "name"], how="left"))
+    per_name = resolved.groupBy("trade_id", "side").agg(
+        *[F.first(c).alias(c) for c in scope],
         F.count(F.lit(1)).alias("n_names"),
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("n_rows"),
         F.coalesce(F.sum("_score_sum"), F.lit(0.0)).alias("total_score"),
         (F.sum("_value_sum") / F.sum("_value_n")).alias("mean_value"),
-    ).select("trade_id", "side", *scope, "n_names", "n_rows", "total_score", "mean_value")
+        F.max(F.col("_rows").isNull()).alias("unknown"))
+    return per_slot.join(per_name, ["trade_id", "side"], "left").select(
+        "trade_id", "side", *scope, "leg_rows", "n_slots",
+        F.coalesce("n_names", F.lit(0)).cast("long").alias("n_names"), "n_rows", "total_score",
+        "mean_value", F.coalesce("unknown", F.lit(False)).alias("unknown"))
+
+
+def trade_side_totals(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope=SCOPE,
+                      summary: DataFrame | None = None) -> DataFrame:
+    """Per (trade, side): distinct names, resolved rows, summed score and mean value."""
+    summary = side_summary(offers, legs, scored, scope) if summary is None else summary
+    return (summary.where(F.col("side").isin(*SIDES) & (F.col("n_names") > 0)
+                          & F.col(scope[0]).isNotNull())
+            .select("trade_id", "side", *scope, "n_names", "n_rows", "total_score", "mean_value"))
 
 
-def leg_facts(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope=SCOPE) -> DataFrame:
+def leg_facts(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope=SCOPE,
+              summary: DataFrame | None = None) -> DataFrame:
     """Per trade id found in offers or legs: everything that makes a trade malformed.
 
     Columns: ``has_offer``, scope, ``n_leg_rows`` (repeats included), ``has_a`` /
     ``has_b`` (a non-blank leg on that side), ``bad_side``, ``side_over_7`` and
     ``unknown_name`` (a non-blank name with no scored row in the offer's scope).
     """
+    summary = side_summary(offers, legs, scored, scope) if summary is None else summary
+    per_trade = summary.groupBy("trade_id").agg(
+        F.sum("leg_rows").alias("n_leg_rows"),
+        F.max(F.col("side").isNull() | ~F.col("side").isin(*SIDES)).alias("bad_side"),
+        F.max(F.col("n_slots") > MAX_SLOTS_PER_SIDE).alias("side_over_7"),
+        F.max((F.col("side") == "A") & (F.col("n_slots") > 0)).alias("has_a"),
+        F.max((F.col("side") == "B") & (F.col("n_slots") > 0)).alias("has_b"),
+        F.max("unknown").alias("unknown_name"))
     offer_keys = distinct_offers(offers).select("trade_id", *scope, F.lit(True).alias("has_offer"))
-    rows = legs.groupBy("trade_id").agg(
-        F.count(F.lit(1)).alias("n_leg_rows"),
-        F.max(F.col("side").isNull() | ~F.col("side").isin(*SIDES)).alias("bad_side"))
-    nonblank = distinct_legs(legs).where(~is_blank("name"))
-    slots = (nonblank.groupBy("trade_id", "side")
-             .agg(F.count_distinct("slot").alias("_slots"))
-             .groupBy("trade_id")
-             .agg(F.max(F.col("_slots") > MAX_SLOTS_PER_SIDE).alias("side_over_7"),
-                  F.max(F.col("side") == "A").alias("has_a"),
-                  F.max(F.col("side") == "B").alias("has_b")))
-    names = nonblank.select("trade_id", "name").distinct().join(offer_keys, on="trade_id")
-    known = name_totals(scored, scope).select(*scope, "name", F.lit(True).alias("_known"))
-    unknown = (names.join(known, on=[*scope, "name"], how="left")
-               .groupBy("trade_id")
-               .agg(F.max(F.col("_known").isNull()).alias("unknown_name")))
-    ids = offer_keys.select("trade_id").unionByName(rows.select("trade_id")).distinct()
-    facts = (ids.join(offer_keys, "trade_id", "left")
-             .join(rows, "trade_id", "left")
-             .join(slots, "trade_id", "left")
-             .join(unknown, "trade_id", "left"))
+    facts = offer_keys.join(per_trade, "trade_id", "full_outer")
     false = F.lit(False)
     return facts.select(
         "trade_id", F.coalesce("has_offer", false).alias("has_offer"), *scope,
@@ -95,7 +117,7 @@ def leg_facts(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope=SCOPE
         F.coalesce("has_a", false).alias("has_a"), F.coalesce("has_b", false).alias("has_b"),
         F.coalesce("bad_side", false).alias("bad_side"),
         F.coalesce("side_over_7", false).alias("side_over_7"),
-        F.coalesce("unknown_name", false).alias("unknown_name"))
+        (F.coalesce("has_offer", false) & F.coalesce("unknown_name", false)).alias("unknown_name"))
 
 
 def gap_pct_expr(a, b) -> F.Column:
@@ -113,7 +135,8 @@ def evaluate_trades(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope
     ``valid`` is ``gap_pct <= max_gap_pct`` (inclusive, unrounded) for well-formed trades
     and null otherwise.  ``max_gap_pct`` may be a Column, for a per-row threshold.
     """
-    totals = trade_side_totals(offers, legs, scored, scope)
+    summary = reuse(side_summary(offers, legs, scored, scope))
+    totals = trade_side_totals(offers, legs, scored, scope, summary)
     sides = totals.groupBy("trade_id", *scope).agg(
         *[F.max(F.when(F.col("side") == s, F.col("total_score"))).alias(f"total_{s.lower()}")
           for s in SIDES],
@@ -121,8 +144,8 @@ def evaluate_trades(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope
           for s in SIDES],
         F.count(F.lit(1)).alias("_n_sides"))
     both = sides.where(F.col("_n_sides") == len(SIDES))
-    facts = leg_facts(offers, legs, scored, scope).select(
-        "trade_id", (~F.col("side_over_7") & ~F.col("unknown_name")).alias("well_formed"))
+    facts = summary.groupBy("trade_id").agg(
+        (~F.max(F.col("n_slots") > MAX_SLOTS_PER_SIDE) & ~F.max("unknown")).alias("well_formed"))
     judged = both.join(facts, on="trade_id", how="left")
     limit = max_gap_pct if isinstance(max_gap_pct, F.Column) else F.lit(float(max_gap_pct))
     return judged.withColumn("gap_pct", gap_pct_expr("total_a", "total_b")).select(
