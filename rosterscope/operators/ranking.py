@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterscope.storage import reuse
+
 DEFAULT_BUCKETS = 32
 DEFAULT_ACCURACY = 10000
 DIRECTORY_PREFIX = 2
@@ -108,7 +110,7 @@ def with_pct_ranks(df: DataFrame, columns: dict, by, strategy: str = "window") -
             for out, src in measures
         ])).alias("_m"),
     ).select(*by, "_m._measure", "_m._v")
-    lookup = value_rank_lookup(long, [*by, "_measure"], "_v", strategy=strategy)
+    lookup = reuse(value_rank_lookup(long, [*by, "_measure"], "_v", strategy=strategy))
     out = df
     for name, src in measures:
         key = f"_key_{name}"

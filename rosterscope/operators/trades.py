@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rosterscope.config import DEFAULT_MAX_GAP_PCT, MAX_SLOTS_PER_SIDE, SCOPE
 from rosterscope.functions import is_blank, round_half_even
-from rosterscope.storage import reuse
+from rosterscope.storage import cut, reuse
 
 SIDES = ("A", "B")
 
@@ -222,7 +222,9 @@ def balancing_suggestions(offers: DataFrame, legs: DataFrame, scored: DataFrame,
         F.least("total_a", "total_b").alias("_light"),
         F.greatest("total_a", "total_b").alias("_heavy"))
     trades = trades.withColumn("_d", F.col("_heavy") - F.col("_light"))
-    named = side_names(offers, legs, scope).select("trade_id", "name").distinct()
+    trades = cut(trades)
+    named = cut(side_names(offers, legs, scope).select("trade_id", "name").distinct()
+                .join(trades.select("trade_id"), "trade_id", "left_semi"))
     m = named.groupBy("trade_id").agg(F.count(F.lit(1)).alias("_m"))
     trades = trades.join(m, on="trade_id", how="left").withColumn("_m", F.coalesce("_m", F.lit(0)))
 
@@ -238,11 +240,11 @@ def balancing_suggestions(offers: DataFrame, legs: DataFrame, scored: DataFrame,
     order_up = Window.partitionBy(*scope).orderBy("_c", "_kind", F.col("name").asc()) \
         .rowsBetween(Window.unboundedPreceding, 0)
     is_cand = (F.col("_kind") == 0).cast("long")
-    merged = merged.withColumn("_idx_down", F.sum(is_cand).over(order_down)) \
-        .withColumn("_idx_up", F.sum(is_cand).over(order_up))
+    merged = cut(merged.withColumn("_idx_down", F.sum(is_cand).over(order_down))
+                 .withColumn("_idx_up", F.sum(is_cand).over(order_up)))
     cand_idx = merged.where(F.col("_kind") == 0).select(*scope, "name", "_c", "_idx_down", "_idx_up")
     pos = merged.where(F.col("_kind") == 1).select("trade_id", F.col("_idx_down").alias("_pos"))
-    trades = trades.join(pos, on="trade_id")
+    trades = cut(trades.join(pos, on="trade_id"))
 
     below = (trades.withColumn("_idx_down", F.explode(F.sequence(
         F.greatest(F.col("_pos") - F.col("_m"), F.lit(1).cast("long")), F.col("_pos"))))

@@ -13,12 +13,12 @@ from rosterscope.config import DEFAULT_CONFIG, SCOPE
 from rosterscope.operators import offers as offer_ops
 from rosterscope.operators import scoring, trades
 from rosterscope.sources.tables import Tables
-from rosterscope.storage import reuse
+from rosterscope.storage import cut, reuse
 
 
 def _classic(t: Tables) -> DataFrame:
-    """Classic scores, kept for the several branches of a trade plan that read them."""
-    return reuse(scoring.score_players(t.quote_sheets, t.stat_sheets, DEFAULT_CONFIG))
+    """Classic scores, checkpointed: every trade plan reads them from several branches."""
+    return cut(scoring.score_players(t.quote_sheets, t.stat_sheets, DEFAULT_CONFIG))
 
 
 def judged_trades(t: Tables) -> DataFrame:
@@ -173,7 +173,7 @@ def balancing_player_suggestions(spark: SparkSession, root: str) -> DataFrame:
     """The extra player that best balances each unfair trade."""
     t = Tables(spark, root)
     scored = _classic(t)
-    judged = reuse(trades.evaluate_trades(t.trade_offers, t.trade_legs, scored))
+    judged = cut(trades.evaluate_trades(t.trade_offers, t.trade_legs, scored))
     return trades.balancing_suggestions(t.trade_offers, t.trade_legs, scored, judged)
 
 

@@ -2,6 +2,9 @@
 
 * ``reuse`` persists a DataFrame that several branches of one plan read, so it is
   computed once; lost partitions are recomputed from lineage.
+* ``cut`` checkpoints a DataFrame into the shared checkpoint folder and returns one
+  that reads it back, with no lineage: later plans stay small, and a lost executor
+  costs a re-read, not a recomputation.
 * ``work_dir`` is the shared folder named by ``spark.checkpoint.dir``.  Jobs that write
   tables or streaming checkpoints put them under it.  Only a local session without the
   setting gets a fresh temporary folder; a cluster session must name one.
@@ -22,6 +25,12 @@ def reuse(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def cut(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and drop its lineage."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a new temporary one only locally."""
     sc = spark.sparkContext
