@@ -422,3 +422,313 @@ ALL = {
     "delivery_duplicates_report": DELIVERY_DUPLICATES_REPORT,
     "most_requested_players": MOST_REQUESTED_PLAYERS,
 }
+
+
+SHEET_QUALITY_REPORT = """
+WITH qr AS (
+  SELECT upload_id, sum(n) AS repeated_name_rows FROM (
+    SELECT upload_id, name, count(*) AS n FROM quote_sheets WHERE name IS NOT NULL
+    GROUP BY upload_id, name HAVING count(*) > 1) GROUP BY upload_id),
+sr AS (
+  SELECT upload_id, sum(n) AS repeated_name_rows FROM (
+    SELECT upload_id, name, count(*) AS n FROM stat_sheets WHERE name IS NOT NULL
+    GROUP BY upload_id, name HAVING count(*) > 1) GROUP BY upload_id)
+SELECT q.upload_id, 'quotes' AS kind, min(league_id) AS league_id, min(season) AS season,
+       count(*) AS n_rows, count(*) FILTER (WHERE name IS NULL) AS null_names,
+       count(*) FILTER (WHERE name IS NOT NULL AND name <> trim(name, ' ')) AS padded_names,
+       coalesce(min(qr.repeated_name_rows), 0) AS repeated_name_rows,
+       count(*) FILTER (WHERE role IS NOT NULL AND role NOT IN ('Por', 'Dif', 'Cen', 'Att'))
+         AS unknown_roles,
+       count(*) FILTER (WHERE role IS NULL) AS null_roles,
+       count(*) FILTER (WHERE quote IS NULL OR market_value IS NULL
+                        OR lower(CAST(quote AS VARCHAR)) LIKE '%nan'
+                        OR lower(CAST(market_value AS VARCHAR)) LIKE '%nan') AS missing_measures,
+       count(*) FILTER (WHERE market_value = 0) AS zero_prices
+FROM quote_sheets q LEFT JOIN qr USING (upload_id) GROUP BY q.upload_id
+UNION ALL
+SELECT s.upload_id, 'stats', min(league_id), min(season), count(*),
+       count(*) FILTER (WHERE name IS NULL),
+       count(*) FILTER (WHERE name IS NOT NULL AND name <> trim(name, ' ')),
+       coalesce(min(sr.repeated_name_rows), 0),
+       count(*) FILTER (WHERE role IS NOT NULL AND role NOT IN ('Por', 'Dif', 'Cen', 'Att')),
+       count(*) FILTER (WHERE role IS NULL),
+       count(*) FILTER (WHERE appearances IS NULL OR fantasy_avg IS NULL
+                        OR lower(CAST(fantasy_avg AS VARCHAR)) LIKE '%nan' OR goals IS NULL
+                        OR assists IS NULL OR yellows IS NULL OR reds IS NULL
+                        OR pens_saved IS NULL OR pens_taken IS NULL),
+       NULL::BIGINT
+FROM stat_sheets s LEFT JOIN sr USING (upload_id) GROUP BY s.upload_id
+"""
+
+SHEET_REVISION_DIFF = _with(SCORING_CTES) + """
+, ranked_uploads AS (
+  SELECT *, row_number() OVER (PARTITION BY league_id, season
+                               ORDER BY loaded_at DESC, upload_id DESC) AS r,
+         count(*) OVER (PARTITION BY league_id, season) AS n_up
+  FROM quote_uploads),
+picked AS (
+  SELECT x.league_id, x.season, x.name, u.r,
+         arg_min_null(CASE WHEN lower(CAST(x.quote AS VARCHAR)) LIKE '%nan' THEN NULL ELSE x.quote END,
+                      x.row_ord) AS quote,
+         arg_min_null(CASE WHEN lower(CAST(x.market_value AS VARCHAR)) LIKE '%nan' THEN NULL
+                      ELSE x.market_value END, x.row_ord) AS market_value
+  FROM quote_sheets x JOIN ranked_uploads u USING (upload_id)
+  WHERE u.r <= 2 AND u.n_up >= 2 AND x.name IS NOT NULL
+  GROUP BY x.league_id, x.season, x.name, u.r),
+nw AS (SELECT * FROM picked WHERE r = 1),
+od AS (SELECT * FROM picked WHERE r = 2)
+SELECT coalesce(nw.league_id, od.league_id) AS league_id, coalesce(nw.season, od.season) AS season,
+       coalesce(nw.name, od.name) AS name,
+       CASE WHEN od.name IS NULL THEN 'added' WHEN nw.name IS NULL THEN 'removed'
+            ELSE 'repriced' END AS change,
+       od.quote AS old_quote, nw.quote AS new_quote, od.market_value AS old_market_value,
+       nw.market_value AS new_market_value
+FROM nw FULL OUTER JOIN od ON nw.league_id = od.league_id AND nw.season = od.season
+                          AND nw.name = od.name
+WHERE od.name IS NULL OR nw.name IS NULL
+   OR nw.quote IS DISTINCT FROM od.quote OR nw.market_value IS DISTINCT FROM od.market_value
+"""
+
+TEAM_TRADE_ACTIVITY = _with(OFFER_CTES) + """
+, flows AS (
+  SELECT o.league_id, o.season, o.from_team AS team, true AS sent,
+         s.status IS NOT DISTINCT FROM 'accepted' AS acc
+  FROM offers o LEFT JOIN status s USING (trade_id)
+  UNION ALL
+  SELECT o.league_id, o.season, o.to_team, false, s.status IS NOT DISTINCT FROM 'accepted'
+  FROM offers o LEFT JOIN status s USING (trade_id))
+SELECT league_id, season, team, count(*) FILTER (WHERE sent) AS sent,
+       count(*) FILTER (WHERE NOT sent) AS received,
+       count(*) FILTER (WHERE sent AND acc) AS accepted_sent,
+       count(*) FILTER (WHERE NOT sent AND acc) AS accepted_received
+FROM flows WHERE team IS NOT NULL GROUP BY league_id, season, team
+"""
+
+ACCEPTED_UNFAIR_TRADES = _with(SCORING_CTES, OFFER_CTES, TRADE_CTES) + """
+SELECT e.trade_id, e.league_id, e.season, o.from_team, o.to_team, e.total_a, e.total_b, e.gap_pct,
+       s.changed_at AS accepted_at
+FROM evaluated e JOIN status s USING (trade_id) JOIN offers o USING (trade_id)
+WHERE s.status = 'accepted' AND e.valid = false
+"""
+
+LEAGUE_TRADE_FAIRNESS = _with(SCORING_CTES, OFFER_CTES, TRADE_CTES) + """
+SELECT o.league_id, o.season, count(*) AS n_offers, count(e.trade_id) AS n_judged,
+       count(*) FILTER (WHERE e.well_formed) AS n_well_formed,
+       count(*) FILTER (WHERE e.valid) AS n_valid,
+       avg(e.gap_pct) FILTER (WHERE e.well_formed) AS mean_gap_pct,
+       count(*) FILTER (WHERE s.status = 'accepted') AS n_accepted,
+       count(*) FILTER (WHERE s.status = 'accepted' AND e.valid) AS n_accepted_valid
+FROM offers o LEFT JOIN evaluated e USING (trade_id) LEFT JOIN status s USING (trade_id)
+GROUP BY o.league_id, o.season
+"""
+
+MANAGER_TRADE_LEDGER = _with(SCORING_CTES, OFFER_CTES, TRADE_CTES) + """
+, counted AS (
+  SELECT e.*, o.from_team, o.to_team FROM evaluated e JOIN status s USING (trade_id)
+  JOIN offers o USING (trade_id) WHERE e.well_formed AND s.status = 'accepted'),
+flows AS (
+  SELECT trade_id, league_id, season, from_team AS team, total_b AS s_in, total_a AS s_out FROM counted
+  UNION ALL
+  SELECT trade_id, league_id, season, to_team, total_a, total_b FROM counted)
+SELECT league_id, season, team, count(DISTINCT trade_id) AS accepted_trades, sum(s_in) AS score_in,
+       sum(s_out) AS score_out, sum(s_in) - sum(s_out) AS net
+FROM flows WHERE team IS NOT NULL GROUP BY league_id, season, team
+"""
+
+PLAYER_TRADE_DEMAND = _with(SCORING_CTES, OFFER_CTES, TRADE_CTES) + """
+, demand AS (
+  SELECT league_id, season, name, count(DISTINCT trade_id) AS n_offers,
+         count(DISTINCT trade_id) FILTER (WHERE s.status = 'accepted') AS n_accepted
+  FROM names LEFT JOIN status s USING (trade_id) GROUP BY league_id, season, name)
+SELECT c.league_id, c.season, c.name, max(c.score) AS best_score,
+       coalesce(max(d.n_offers), 0) AS n_offers, coalesce(max(d.n_accepted), 0) AS n_accepted
+FROM classic c LEFT JOIN demand d USING (league_id, season, name)
+WHERE c.name IS NOT NULL GROUP BY c.league_id, c.season, c.name
+"""
+
+QUARANTINE_MALFORMED_TRADES = _with(SCORING_CTES, OFFER_CTES, TRADE_CTES) + """
+, ids AS (SELECT trade_id FROM trade_offers UNION SELECT trade_id FROM trade_legs),
+per AS (
+  SELECT i.trade_id,
+    (SELECT count(*) FROM trade_legs l WHERE l.trade_id = i.trade_id) AS n_leg_rows,
+    EXISTS (SELECT 1 FROM offers o WHERE o.trade_id = i.trade_id) AS has_offer,
+    EXISTS (SELECT 1 FROM legs l WHERE l.trade_id = i.trade_id AND l.side = 'A'
+            AND l.name IS NOT NULL AND l.name <> '') AS has_a,
+    EXISTS (SELECT 1 FROM legs l WHERE l.trade_id = i.trade_id AND l.side = 'B'
+            AND l.name IS NOT NULL AND l.name <> '') AS has_b,
+    EXISTS (SELECT 1 FROM legs l WHERE l.trade_id = i.trade_id AND l.side NOT IN ('A', 'B'))
+      AS bad_side,
+    i.trade_id IN (SELECT trade_id FROM slot_counts WHERE n_slots > 7) AS over_7,
+    i.trade_id IN (SELECT trade_id FROM unknown) AS unknown_name
+  FROM ids i),
+reasons AS (
+  SELECT trade_id, n_leg_rows, list_sort(list_filter([
+      CASE WHEN NOT has_offer THEN 'no_offer' END,
+      CASE WHEN has_offer AND NOT (has_a OR has_b) THEN 'no_legs' END,
+      CASE WHEN has_a <> has_b THEN 'one_sided' END,
+      CASE WHEN bad_side THEN 'bad_side' END,
+      CASE WHEN over_7 THEN 'side_over_7' END,
+      CASE WHEN unknown_name THEN 'unknown_name' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM per)
+SELECT trade_id, reasons, n_leg_rows FROM reasons WHERE len(reasons) > 0
+"""
+
+TRADE_DETAIL = _with(SCORING_CTES, OFFER_CTES, TRADE_CTES) + """
+SELECT n.trade_id, n.side, c.quote_row_ord, c.stat_row_ord, n.league_id, n.season, n.name, c.role,
+       round_even(c.score * 100e0, 0) / 100e0 AS score, c.market_value, c.fantasy_avg
+FROM names n JOIN classic c ON c.league_id = n.league_id AND c.season = n.season AND c.name = n.name
+WHERE n.trade_id IN (SELECT trade_id FROM evaluated)
+"""
+
+PLAYER_SCORE_HISTORY = _with(SCORING_CTES) + """
+, best AS (SELECT league_id, season, name, max(score) AS best_score FROM classic
+           WHERE name IS NOT NULL AND score IS NOT NULL GROUP BY league_id, season, name)
+SELECT league_id, season, name, best_score,
+       lag(season) OVER w AS prev_season, lag(best_score) OVER w AS prev_score,
+       best_score - lag(best_score) OVER w AS delta
+FROM best WINDOW w AS (PARTITION BY league_id, name ORDER BY season)
+"""
+
+CROSS_LEAGUE_PLAYER_CONSENSUS = _with(SCORING_CTES) + """
+SELECT season, name, count(DISTINCT league_id) AS n_leagues, count(*) AS n_rows,
+       avg(score) AS mean_score, min(score) AS min_score, max(score) AS max_score,
+       max(score) - min(score) AS spread
+FROM percentile WHERE name IS NOT NULL AND score IS NOT NULL GROUP BY season, name
+"""
+
+SCORE_VS_METRICS = _with(SCORING_CTES) + """
+SELECT league_id, season, quote_row_ord, stat_row_ord, 'market_value' AS metric, name, role, score,
+       market_value AS metric_value FROM classic
+UNION ALL
+SELECT league_id, season, quote_row_ord, stat_row_ord, 'fantasy_avg', name, role, score, fantasy_avg
+FROM classic
+"""
+
+PLAYER_DIRECTORY = _with(SCORING_CTES) + """
+SELECT league_id, season,
+       row_number() OVER (PARTITION BY league_id, season ORDER BY name NULLS LAST) AS position, name
+FROM classic
+"""
+
+SCORE_DISTRIBUTION = _with(SCORING_CTES) + """
+, sd AS (
+  SELECT league_id, season, role, score,
+         row_number() OVER (PARTITION BY league_id, season, role ORDER BY score) AS j,
+         count(*) OVER (PARTITION BY league_id, season, role) AS n
+  FROM classic WHERE role IS NOT NULL AND score IS NOT NULL),
+h AS (
+  SELECT DISTINCT league_id, season, role, n,
+         least(greatest(n * 0.25e0 + 0.5e0, 1e0), n) AS h1,
+         least(greatest(n * 0.5e0 + 0.5e0, 1e0), n) AS h2,
+         least(greatest(n * 0.75e0 + 0.5e0, 1e0), n) AS h3
+  FROM sd),
+quart AS (
+  SELECT h.league_id, h.season, h.role, h.n,
+    max(score) FILTER (WHERE j = floor(h1)) + (h1 - floor(h1))
+      * (max(score) FILTER (WHERE j = least(floor(h1) + 1, h.n)) - max(score) FILTER (WHERE j = floor(h1))) AS q1,
+    max(score) FILTER (WHERE j = floor(h2)) + (h2 - floor(h2))
+      * (max(score) FILTER (WHERE j = least(floor(h2) + 1, h.n)) - max(score) FILTER (WHERE j = floor(h2))) AS median,
+    max(score) FILTER (WHERE j = floor(h3)) + (h3 - floor(h3))
+      * (max(score) FILTER (WHERE j = least(floor(h3) + 1, h.n)) - max(score) FILTER (WHERE j = floor(h3))) AS q3
+  FROM h JOIN sd USING (league_id, season, role)
+  GROUP BY h.league_id, h.season, h.role, h.n, h1, h2, h3)
+SELECT quart.league_id, quart.season, quart.role, quart.n, q1, median, q3,
+       min(score) FILTER (WHERE score >= q1 - 1.5e0 * (q3 - q1)) AS lower_whisker,
+       max(score) FILTER (WHERE score <= q3 + 1.5e0 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE score < q1 - 1.5e0 * (q3 - q1) OR score > q3 + 1.5e0 * (q3 - q1))
+         AS n_outliers
+FROM quart JOIN sd USING (league_id, season, role)
+GROUP BY quart.league_id, quart.season, quart.role, quart.n, q1, median, q3
+"""
+
+ALL.update({
+    "sheet_quality_report": SHEET_QUALITY_REPORT,
+    "sheet_revision_diff": SHEET_REVISION_DIFF,
+    "team_trade_activity": TEAM_TRADE_ACTIVITY,
+    "accepted_unfair_trades": ACCEPTED_UNFAIR_TRADES,
+    "league_trade_fairness": LEAGUE_TRADE_FAIRNESS,
+    "manager_trade_ledger": MANAGER_TRADE_LEDGER,
+    "player_trade_demand": PLAYER_TRADE_DEMAND,
+    "quarantine_malformed_trades": QUARANTINE_MALFORMED_TRADES,
+    "trade_detail": TRADE_DETAIL,
+    "player_score_history": PLAYER_SCORE_HISTORY,
+    "cross_league_player_consensus": CROSS_LEAGUE_PLAYER_CONSENSUS,
+    "score_vs_metrics": SCORE_VS_METRICS,
+    "score_distribution": SCORE_DISTRIBUTION,
+})
+
+
+SETTINGS_CTES = """
+current_settings AS (
+  SELECT league_id, season, arg_max(league_settings, (updated_at, setting_id)) AS c
+  FROM league_settings GROUP BY league_id, season),
+with_settings AS (
+  SELECT n.*, coalesce(c.mode, 'classic') AS mode,
+         coalesce(c.w_value, 0.30e0) AS wv, coalesce(c.w_avg, 0.25e0) AS wa,
+         coalesce(c.w_quote, 0.20e0) AS wq, coalesce(c.w_apps, 0.15e0) AS wp,
+         coalesce(c.w_bonus, 0.10e0) AS wb,
+         coalesce(c.scale_por, 600) AS sp, coalesce(c.scale_dif, 700) AS sd_,
+         coalesce(c.scale_cen, 800) AS sc, coalesce(c.scale_att, 900) AS sa,
+         coalesce(c.max_gap_pct, 10e0) AS threshold_pct
+  FROM normed n LEFT JOIN current_settings USING (league_id, season)),
+settings_base AS (
+  SELECT *, wv * pct_value + wa * pct_avg + wq * pct_quote + wp * pct_apps + wb * bonus_norm
+            AS base_score
+  FROM with_settings),
+settings_x AS (
+  SELECT *, CASE WHEN role IS NOT NULL AND mode = 'percentile' THEN base_score * continuity END AS x
+  FROM settings_base),
+settings_scored AS (
+  SELECT * EXCLUDE (x, r, role_rows),
+    CASE WHEN mode = 'percentile' THEN
+           CASE WHEN role IS NULL THEN 0e0 WHEN role_rows = 1 THEN 625e0
+                WHEN x IS NOT NULL THEN 250e0 + r * 750e0 END
+         ELSE CASE WHEN role IS NULL THEN 0e0
+                   ELSE base_score * CAST(CASE role WHEN 'Por' THEN sp WHEN 'Dif' THEN sd_
+                                                    WHEN 'Cen' THEN sc WHEN 'Att' THEN sa
+                                                    ELSE 750 END AS DOUBLE) * continuity END
+    END AS score
+  FROM (SELECT *,
+          count(*) OVER (PARTITION BY league_id, season, role) AS role_rows,
+          (rank() OVER (PARTITION BY league_id, season, role ORDER BY x NULLS LAST) - 1
+           + (count(*) OVER (PARTITION BY league_id, season, role, x) + 1) / 2e0)
+          / count(x) OVER (PARTITION BY league_id, season, role) AS r
+        FROM settings_x))
+"""
+
+SCORE_PLAYERS_LEAGUE_SETTINGS = _with(SCORING_CTES, SETTINGS_CTES) + """
+SELECT league_id, season, quote_row_ord, stat_row_ord, name, role, team, mode, market_value,
+       fantasy_avg, quote, appearances, continuity, base_score, score
+FROM settings_scored
+"""
+
+SETTINGS_TRADE_CTES = (TRADE_CTES.replace("JOIN classic c", "JOIN settings_scored c")
+                       .replace("FROM classic c", "FROM settings_scored c"))
+
+EVALUATE_TRADES_LEAGUE_SETTINGS = _with(SCORING_CTES, SETTINGS_CTES, OFFER_CTES,
+                                        SETTINGS_TRADE_CTES) + """
+, cfg AS (SELECT DISTINCT league_id, season, mode, threshold_pct FROM with_settings)
+SELECT j.trade_id, j.league_id, j.season, coalesce(cfg.mode, 'classic') AS mode,
+       coalesce(cfg.threshold_pct, 10e0) AS threshold_pct, j.total_a, j.total_b, j.gap_pct,
+       j.well_formed,
+       CASE WHEN j.well_formed THEN j.gap_pct <= coalesce(cfg.threshold_pct, 10e0) END AS valid
+FROM judged j LEFT JOIN cfg USING (league_id, season)
+"""
+
+TRADE_GAP_THRESHOLD_SWEEP = _with(SCORING_CTES, OFFER_CTES, TRADE_CTES) + """
+, ok AS (SELECT * FROM evaluated WHERE well_formed),
+grid AS (SELECT DISTINCT league_id, season, i * 0.5e0 AS threshold_pct
+         FROM ok, range(0, 201) t(i))
+SELECT g.league_id, g.season, g.threshold_pct, count(*) AS n_trades,
+       count(*) FILTER (WHERE ok.gap_pct <= g.threshold_pct) AS n_valid,
+       count(*) FILTER (WHERE ok.gap_pct <= g.threshold_pct) / count(*) AS share_valid
+FROM grid g JOIN ok USING (league_id, season)
+GROUP BY g.league_id, g.season, g.threshold_pct
+"""
+
+ALL.update({
+    "player_directory": PLAYER_DIRECTORY,
+    "score_players_league_settings": SCORE_PLAYERS_LEAGUE_SETTINGS,
+    "evaluate_trades_league_settings": EVALUATE_TRADES_LEAGUE_SETTINGS,
+    "trade_gap_threshold_sweep": TRADE_GAP_THRESHOLD_SWEEP,
+})
