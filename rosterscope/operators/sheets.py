@@ -42,10 +42,21 @@ def current_uploads(sheets: DataFrame, kind: str, scope=SCOPE) -> DataFrame:
                     "_cur.loaded_at", "_cur.n_rows", "n_uploads"))
 
 
+def current_upload_ids(sheets: DataFrame, scope=SCOPE) -> DataFrame:
+    """Ids of each scope's current upload, reading only scope, id and load time."""
+    ups = sheets.groupBy(*scope, "upload_id").agg(F.max("loaded_at").alias("loaded_at"))
+    return (ups.groupBy(*scope)
+            .agg(F.max_by("upload_id", F.struct("loaded_at", "upload_id")).alias("upload_id"))
+            .select("upload_id"))
+
+
 def current_rows(sheets: DataFrame, scope=SCOPE) -> DataFrame:
-    """Keep only the rows of each scope's current upload (a semi-join on upload id)."""
-    cur = current_uploads(sheets, "any", scope).select("upload_id")
-    return sheets.join(cur, on="upload_id", how="left_semi")
+    """Keep only the rows of each scope's current upload (a semi-join on upload id).
+
+    One row per scope survives the id pick, so the semi-join's build side is tiny next
+    to the sheet rows and Spark broadcasts it when it is small enough.
+    """
+    return sheets.join(current_upload_ids(sheets, scope), on="upload_id", how="left_semi")
 
 
 def current_sheet_uploads(quote_sheets: DataFrame, stat_sheets: DataFrame, scope=SCOPE) -> DataFrame:
