@@ -22,6 +22,8 @@ from rosterscope.storage import reuse
 
 DEFAULT_BUCKETS = 32
 DEFAULT_ACCURACY = 10000
+# Distinct values of one group that a single task ranks; larger groups are bucketed.
+AUTO_GROUP_LIMIT = 2_000_000
 DIRECTORY_PREFIX = 2
 EXPLODE_CHUNK = 100_000
 
@@ -50,8 +52,8 @@ def ordered_offsets(d: DataFrame, group, order_col: str, weight: str, coarse: Co
             .drop("_c", "_off", "_below_in"))
 
 
-def value_rank_lookup(df: DataFrame, by, value: str, strategy: str = "window",
-                      buckets: int = DEFAULT_BUCKETS, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def value_rank_lookup(df: DataFrame, by, value: str, strategy: str = "auto",
+                      buckets: int | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Average-rank percentile of every distinct non-null numeric ``value`` per group.
 
     Returns ``by..., value, n_below, n_equal, n_total, pct`` with
@@ -66,10 +68,19 @@ def value_rank_lookup(df: DataFrame, by, value: str, strategy: str = "window",
     * ``strategy="bucketed"``: per-group ``percentile_approx`` cut points split each
       group into ordered buckets, so even a group with billions of distinct values is
       spread over many tasks.  Costs two more shuffles.
+    * ``strategy="auto"``: measure the largest group's distinct values (one small
+      aggregate) and use ``window`` unless it exceeds ``AUTO_GROUP_LIMIT``; then bucket,
+      with enough buckets to bring each near that limit.
     """
     by = list(by)
     d = (df.where(F.col(value).isNotNull())
          .groupBy(*by, value).agg(F.count(F.lit(1)).alias("n_equal")))
+    if strategy == "auto":
+        d = reuse(d)
+        largest = d.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+        strategy = "window" if largest <= AUTO_GROUP_LIMIT else "bucketed"
+        if buckets is None:
+            buckets = max(2, 2 * -(-largest // AUTO_GROUP_LIMIT))
     if strategy == "window":
         before = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
         out = d.select(
@@ -77,6 +88,7 @@ def value_rank_lookup(df: DataFrame, by, value: str, strategy: str = "window",
             F.coalesce(F.sum("n_equal").over(before), F.lit(0)).alias("_below"),
             F.sum("n_equal").over(Window.partitionBy(*by)).alias("_total"))
     elif strategy == "bucketed":
+        buckets = buckets or DEFAULT_BUCKETS
         fracs = [i / buckets for i in range(1, buckets)]
         cuts = d.groupBy(*by).agg(F.percentile_approx(value, fracs, accuracy).alias("_cuts"))
         d = d.join(cuts, on=by)
@@ -94,7 +106,7 @@ def value_rank_lookup(df: DataFrame, by, value: str, strategy: str = "window",
     )
 
 
-def with_pct_ranks(df: DataFrame, columns: dict, by, strategy: str = "window") -> DataFrame:
+def with_pct_ranks(df: DataFrame, columns: dict, by, strategy: str = "auto") -> DataFrame:
     """Add exact average-rank percentiles: ``columns`` maps output name -> input column.
 
     All inputs are ranked in one pass: they are unpivoted into one long table, ranked
@@ -123,7 +135,7 @@ def with_pct_ranks(df: DataFrame, columns: dict, by, strategy: str = "window") -
 
 
 def with_group_pct_rank(df: DataFrame, value: str, by, out: str,
-                        strategy: str = "window") -> DataFrame:
+                        strategy: str = "auto") -> DataFrame:
     """Add one exact average-rank percentile of ``value`` within ``by`` groups."""
     return with_pct_ranks(df, {out: value}, by, strategy=strategy)
 

@@ -41,7 +41,7 @@ from rosterscope.config import (
 )
 from rosterscope.operators.ranking import with_minmax_norm, with_pct_ranks
 from rosterscope.operators.sheets import join_current_sheets
-from rosterscope.storage import reuse
+from rosterscope.storage import cut, reuse
 
 # Percentile columns and the measure each one ranks, in weight order.
 PCT_COLUMNS = {
@@ -160,14 +160,18 @@ def scoring_features(quote_sheets: DataFrame, stat_sheets: DataFrame, scope=SCOP
 
 
 def score_joined(joined: DataFrame, config: ScoringConfig = DEFAULT_CONFIG, scope=SCOPE) -> DataFrame:
-    """Score joined sheet rows under one configuration."""
+    """Score joined sheet rows under one configuration.
+
+    The scored rows are checkpointed, so every report built on them starts from a
+    short plan instead of re-deriving the whole scoring chain in each of its branches.
+    """
     config.check_weights()
     df = with_features(joined, _lit_weights(config), scope)
     if config.mode == "classic":
         df = df.withColumn("score", classic_score_expr(_lit_scales(config), F.lit(float(config.other_scale))))
     else:
         df = with_percentile_score(df, scope).withColumnRenamed("_pscore", "score")
-    return df
+    return cut(df)
 
 
 def score_players(quote_sheets: DataFrame, stat_sheets: DataFrame,
@@ -226,8 +230,8 @@ def score_with_settings(joined: DataFrame, settings: DataFrame, scope=SCOPE) ->
     scales = {code: F.col(col).cast("double") for code, col in SCALE_COLUMNS.items()}
     df = df.withColumn("_cscore", classic_score_expr(scales, F.lit(float(OTHER_ROLE_SCALE))))
     df = with_percentile_score(df, scope, only=F.col("mode") == F.lit("percentile"))
-    return df.withColumn("score", F.when(F.col("mode") == F.lit("percentile"), F.col("_pscore"))
-                         .otherwise(F.col("_cscore"))).drop("_cscore", "_pscore")
+    return cut(df.withColumn("score", F.when(F.col("mode") == F.lit("percentile"), F.col("_pscore"))
+                             .otherwise(F.col("_cscore"))).drop("_cscore", "_pscore"))
 
 
 SETTINGS_SCORED_COLUMNS = ("league_id", "season", "quote_row_ord", "stat_row_ord", "name", "role",

@@ -17,8 +17,8 @@ from rosterscope.storage import cut, reuse
 
 
 def _classic(t: Tables) -> DataFrame:
-    """Classic scores, checkpointed: every trade plan reads them from several branches."""
-    return cut(scoring.score_players(t.quote_sheets, t.stat_sheets, DEFAULT_CONFIG))
+    """Classic scores; the scored table comes back materialised, without lineage."""
+    return scoring.score_players(t.quote_sheets, t.stat_sheets, DEFAULT_CONFIG)
 
 
 def judged_trades(t: Tables) -> DataFrame:
@@ -180,7 +180,7 @@ def balancing_player_suggestions(spark: SparkSession, root: str) -> DataFrame:
 def _settings_judged(t: Tables) -> DataFrame:
     settings = scoring.current_settings(t.league_settings)
     joined = scoring.join_current_sheets(t.quote_sheets, t.stat_sheets)
-    scored = reuse(scoring.score_with_settings(joined, settings))
+    scored = scoring.score_with_settings(joined, settings)
     judged = trades.evaluate_trades(t.trade_offers, t.trade_legs, scored)
     cfg = settings.select(*SCOPE, "mode", "max_gap_pct")
     j = judged.join(cfg, on=list(SCOPE), how="left").withColumns({

@@ -1,9 +1,11 @@
 """Where jobs keep intermediate and output data.
 
 * ``reuse`` persists a DataFrame that several branches of one plan read, so it is
-  computed once; lost partitions are recomputed from lineage.
-* ``cut`` checkpoints a DataFrame into the shared checkpoint folder and returns one
-  that reads it back, with no lineage: later plans stay small, and a lost executor
+  computed once; lost partitions are recomputed from lineage.  Blocks go to local
+  disk, so a long-lived session that runs many jobs never fills the heap with them.
+* ``cut`` writes a DataFrame as a Parquet table under the shared checkpoint folder and
+  returns a reader of it, with no lineage: later plans stay small, the data is
+  computed once, Spark sees its real size when planning joins, and a lost executor
   costs a re-read, not a recomputation.
 * ``work_dir`` is the shared folder named by ``spark.checkpoint.dir``.  Jobs that write
   tables or streaming checkpoints put them under it.  Only a local session without the
@@ -21,14 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def reuse(df: DataFrame) -> DataFrame:
-    """Persist ``df`` in memory, spilling to disk, for a plan that reads it more than once."""
+    """Persist ``df`` on executor disk for a plan that reads it more than once."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and drop its lineage."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a table in the shared work folder and drop its lineage."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, "intermediate")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def work_dir(spark: SparkSession) -> str:

@@ -190,3 +190,11 @@ def test_directory_orders_by_code_point_with_nulls_last(spark):
     assert got == ["B", "a", "a", "b", "z", "é", None, None]
     positions = [r["position"] for r in reports.player_directory(df).collect()]
     assert sorted(positions) == list(range(1, 9))
+
+
+def test_auto_ranks_bucket_large_groups_and_match_window(spark, monkeypatch):
+    rows = [(g, float(v % 97) if v % 11 else None) for g in range(2) for v in range(600)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    want = sorted(ranking.value_rank_lookup(df, ["g"], "v", strategy="window").collect())
+    monkeypatch.setattr(ranking, "AUTO_GROUP_LIMIT", 10)
+    assert sorted(ranking.value_rank_lookup(df, ["g"], "v").collect()) == want

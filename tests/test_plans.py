@@ -61,5 +61,5 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 
 def test_filters_reach_the_scan(spark, data_dir):
     df = reports.leaderboard_filtered(spark, os.path.join(data_dir, "sf0.001"))
-    text = _formatted(df)
-    assert "PushedFilters: [IsNotNull(upload_id)" in text
+    pushed = [line for line in _formatted(df).splitlines() if line.startswith("PushedFilters:")]
+    assert any("GreaterThanOrEqual(appearances,20)" in p and "In(role" in p for p in pushed)
