@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rosterscope.config import SCOPE
 from rosterscope.operators import scoring, sheets
-from rosterscope.storage import reuse
+from rosterscope.storage import cut
 
 VERSION_COLUMNS = ("quote_upload_id", "stat_upload_id", "setting_id")
 
@@ -79,7 +79,7 @@ def refresh(spark: SparkSession, quote_sheets: DataFrame, stat_sheets: DataFrame
             league_settings: DataFrame, table_dir: str, run: str | None = None) -> DataFrame:
     """Rescore changed scopes into ``table_dir`` and commit; return the committed table."""
     run = run or f"r{time.time_ns():020d}"
-    versions = reuse(input_versions(quote_sheets, stat_sheets, league_settings))
+    versions = cut(input_versions(quote_sheets, stat_sheets, league_settings))
     previous = read_manifest(spark, table_dir)
     if previous is None:
         changed = versions
@@ -95,7 +95,7 @@ def refresh(spark: SparkSession, quote_sheets: DataFrame, stat_sheets: DataFrame
         same = same & F.col("scored_run").isNotNull()
         kept = both.where(same).select(*SCOPE, *VERSION_COLUMNS, "scored_run")
         changed = both.where(~same).select(*SCOPE, *VERSION_COLUMNS)
-    changed = reuse(changed)
+    changed = cut(changed)
     scopes = changed.select(*SCOPE)
     scored = scoring.score_players_with_settings(
         quote_sheets.join(scopes, list(SCOPE), "left_semi"),
@@ -106,6 +106,4 @@ def refresh(spark: SparkSession, quote_sheets: DataFrame, stat_sheets: DataFrame
     new_rows = changed.withColumn("scored_run", F.lit(run))
     manifest = new_rows if kept is None else kept.unionByName(new_rows)
     manifest.write.mode("overwrite").parquet(os.path.join(table_dir, "manifest", f"run={run}"))
-    versions.unpersist()
-    changed.unpersist()
     return read_scored(spark, table_dir)

@@ -177,10 +177,13 @@ def balancing_player_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return trades.balancing_suggestions(t.trade_offers, t.trade_legs, scored, judged)
 
 
-def _settings_judged(t: Tables) -> DataFrame:
-    settings = scoring.current_settings(t.league_settings)
-    joined = scoring.join_current_sheets(t.quote_sheets, t.stat_sheets)
-    scored = scoring.score_with_settings(joined, settings)
+def _settings_judged(t: Tables, settings: DataFrame | None = None,
+                     scored: DataFrame | None = None) -> DataFrame:
+    """Verdicts with each scope's own scores and threshold (defaults where unset)."""
+    settings = scoring.current_settings(t.league_settings) if settings is None else settings
+    if scored is None:
+        joined = scoring.join_current_sheets(t.quote_sheets, t.stat_sheets)
+        scored = scoring.score_with_settings(joined, settings)
     judged = trades.evaluate_trades(t.trade_offers, t.trade_legs, scored)
     cfg = settings.select(*SCOPE, "mode", "max_gap_pct")
     j = judged.join(cfg, on=list(SCOPE), how="left").withColumns({
@@ -202,9 +205,11 @@ def settings_impact(spark: SparkSession, root: str) -> DataFrame:
     """How far each league's own settings move scores and verdicts from the defaults."""
     t = Tables(spark, root)
     key = [*SCOPE, "quote_row_ord", "stat_row_ord"]
-    custom = scoring.score_players_with_settings(t.quote_sheets, t.stat_sheets, t.league_settings)
-    default = _classic(t).select(*key, F.col("score").alias("_def"))
-    both = custom.join(default, key, "left")
+    settings = scoring.current_settings(t.league_settings)
+    joined = scoring.join_current_sheets(t.quote_sheets, t.stat_sheets)
+    custom = scoring.score_with_settings(joined, settings)
+    default = _classic(t)
+    both = custom.join(default.select(*key, F.col("score").alias("_def")), key, "left")
     a, b = F.col("score"), F.col("_def")
     both_set = a.isNotNull() & b.isNotNull()
     changed = (F.when(both_set, F.abs(a - b) > F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b)))
@@ -214,8 +219,10 @@ def settings_impact(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(changed).alias("n_changed"),
         F.avg(F.when(both_set, F.abs(a - b))).alias("mean_abs_change"))
-    flips = (judged_trades(t).select("trade_id", *SCOPE, F.col("valid").alias("_v0"))
-             .join(_settings_judged(t).select("trade_id", F.col("valid").alias("_v1")), "trade_id")
+    verdicts_default = trades.evaluate_trades(t.trade_offers, t.trade_legs, default)
+    verdicts_custom = _settings_judged(t, settings, custom)
+    flips = (verdicts_default.select("trade_id", *SCOPE, F.col("valid").alias("_v0"))
+             .join(verdicts_custom.select("trade_id", F.col("valid").alias("_v1")), "trade_id")
              .where(F.col("_v0").isNotNull() & F.col("_v1").isNotNull())
              .groupBy(*SCOPE).agg(F.count_if(F.col("_v0") != F.col("_v1")).alias("_flips")))
     return (rows.join(flips, list(SCOPE), "left")
