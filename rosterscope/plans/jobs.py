@@ -63,20 +63,29 @@ def write_current_settings(spark: SparkSession, root: str, output: str) -> None:
         warnings.warn(f"{flagged} league-seasons have weights that do not sum to 1", stacklevel=2)
 
 
-def write_trade_verdicts(spark: SparkSession, root: str, output: str) -> None:
-    """Score players, then write verdicts keyed by trade and the quarantined trades."""
+def write_trade_verdicts(spark: SparkSession, root: str, output: str,
+                         mode: str = "errorifexists") -> None:
+    """Score players, then write verdicts keyed by trade and the quarantined trades.
+
+    An existing output is kept unless ``mode="overwrite"`` is passed.
+    """
     t = Tables(spark, root)
     scored = scoring.score_players(t.quote_sheets, t.stat_sheets)
     verdicts = trades.evaluate_trades(t.trade_offers, t.trade_legs, scored)
-    verdicts.write.mode("overwrite").parquet(os.path.join(output, "verdicts"))
-    trades.quarantine(t.trade_offers, t.trade_legs, scored).write.mode("overwrite").parquet(
+    verdicts.write.mode(mode).parquet(os.path.join(output, "verdicts"))
+    trades.quarantine(t.trade_offers, t.trade_legs, scored).write.mode(mode).parquet(
         os.path.join(output, "quarantine"))
 
 
-def write_offer_status(spark: SparkSession, root: str, output: str) -> None:
-    """Write the current status of every offer, keyed by trade; reruns are idempotent."""
+def write_offer_status(spark: SparkSession, root: str, output: str,
+                       mode: str = "errorifexists") -> None:
+    """Write the current status of every offer, keyed by trade.
+
+    The status is recomputed from all updates, so a rerun with ``mode="overwrite"``
+    writes the same table; an existing output is otherwise kept.
+    """
     status = offer_ops.trade_status_current(Tables(spark, root).offer_updates)
-    status.write.mode("overwrite").parquet(output)
+    status.write.mode(mode).parquet(output)
 
 
 JOBS = {

@@ -101,9 +101,10 @@ def refresh(spark: SparkSession, quote_sheets: DataFrame, stat_sheets: DataFrame
         quote_sheets.join(scopes, list(SCOPE), "left_semi"),
         stat_sheets.join(scopes, list(SCOPE), "left_semi"),
         league_settings.join(scopes, list(SCOPE), "left_semi"))
-    (scored.write.mode("overwrite").partitionBy("season")
+    (scored.write.mode("errorifexists").partitionBy("season")
      .parquet(os.path.join(table_dir, "data", f"run={run}")))
     new_rows = changed.withColumn("scored_run", F.lit(run))
     manifest = new_rows if kept is None else kept.unionByName(new_rows)
-    manifest.write.mode("overwrite").parquet(os.path.join(table_dir, "manifest", f"run={run}"))
+    manifest.write.mode("errorifexists").parquet(
+        os.path.join(table_dir, "manifest", f"run={run}"))
     return read_scored(spark, table_dir)

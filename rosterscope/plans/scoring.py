@@ -55,8 +55,12 @@ def score_players_league_settings(spark: SparkSession, root: str) -> DataFrame:
     return scoring.score_players_with_settings(t.quote_sheets, t.stat_sheets, t.league_settings)
 
 
-def write_scored(scored: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a scored table partitioned by season, replacing only the seasons written."""
+def write_scored(scored: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a scored table partitioned by season.
+
+    With ``mode="overwrite"`` only the seasons written are replaced (dynamic partition
+    overwrite); by default an existing table is kept.
+    """
     (scored.write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("season").parquet(path))

@@ -82,13 +82,15 @@ def score_uploaded_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return scored
 
 
-def score_landing_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def score_landing_folder(spark: SparkSession, folder: str, output: str,
+                         mode: str = "errorifexists") -> DataFrame:
     """Entry point: score a folder of uploaded workbooks and write the scored table.
 
     Writes ``<output>/scored`` partitioned by season and ``<output>/quarantine``, then
-    returns the scored table as written.
+    returns the scored table as written.  An existing output is kept unless
+    ``mode="overwrite"`` is passed.
     """
     scored, quarantine = score_workbooks(read_landing_folder(spark, folder))
-    scored.write.mode("overwrite").partitionBy("season").parquet(f"{output}/scored")
-    quarantine.write.mode("overwrite").parquet(f"{output}/quarantine")
+    scored.write.mode(mode).partitionBy("season").parquet(f"{output}/scored")
+    quarantine.write.mode(mode).parquet(f"{output}/quarantine")
     return spark.read.parquet(f"{output}/scored")

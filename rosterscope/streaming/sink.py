@@ -51,6 +51,6 @@ def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, table_dir: str, key, snapshot_dir: str) -> DataFrame:
-    """Write the current table (latest row per key) as one snapshot and return it."""
-    read_latest(spark, table_dir, key).write.mode("overwrite").parquet(snapshot_dir)
+    """Write the current table (latest row per key) as a new snapshot and return it."""
+    read_latest(spark, table_dir, key).write.mode("errorifexists").parquet(snapshot_dir)
     return spark.read.parquet(snapshot_dir)
