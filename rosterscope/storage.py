@@ -32,7 +32,7 @@ def cut(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_run_dir(spark, "intermediate")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def work_dir(spark: SparkSession) -> str:
