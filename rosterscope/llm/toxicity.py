@@ -87,7 +87,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, texts: list[str]) -> np.ndarray:
-        """Probability that each text is toxic, from 0 to 1; empty texts get the base rate."""
+        """Probability that each text is toxic, from 0 to 1."""
         logits = np.full(len(texts), self.intercept)
         for first, block in text_blocks(texts):
             buckets, owner = gram_buckets(block)
@@ -121,6 +121,10 @@ def fit(texts: list[str], toxic: list[int], base_rate: float, epochs: int = 10,
     place = np.full(BUCKETS, -1, dtype=np.int32)
     place[known] = np.arange(len(known))
     rows = [(place[b][place[b] >= 0], v[place[b] >= 0]) for b, v in rows]
+    # A text that says nothing known is not toxic.
+    silent = -(-len(rows) // 10)
+    rows += [(np.zeros(0, np.int32), np.zeros(0, np.float32))] * silent
+    y = np.concatenate([y, np.zeros(silent, dtype=y.dtype)])
     vectors, softmax, bias = fit_vectors(rows, y, len(known), epochs, batch, rate, seed)
     seen = y.mean()
     shift = np.log(prior / (1 - prior)) - np.log(seen / (1 - seen))
@@ -195,8 +199,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
                    threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) to every row.
 
-    Whole texts are scored; null texts count as empty and get the base rate; existing
-    columns of the two names are replaced.
+    Whole texts are scored; null texts count as empty, which scores low; existing columns of
+    the two names are replaced.
     """
     kept = [c for c in docs.columns if c not in ("score", "predicted")]
     return docs.select(*kept, toxicity_score(F.col(text), model).alias("score")).withColumn(
