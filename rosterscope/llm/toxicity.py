@@ -98,7 +98,7 @@ class ToxicityModel:
 
 
 def fit(texts: list[str], toxic: list[int], base_rate: float, epochs: int = 10,
-        batch: int = 256, rate: float = 0.1, seed: int = 3) -> ToxicityModel:
+        rate: float = 0.1, seed: int = 3) -> ToxicityModel:
     """Fit vectors and softmax together on labelled texts, by Adam on the log loss.
 
     ``base_rate`` is the share of toxic texts where the model will be used; the examples
@@ -125,7 +125,7 @@ def fit(texts: list[str], toxic: list[int], base_rate: float, epochs: int = 10,
     silent = -(-len(rows) // 10)
     rows += [(np.zeros(0, np.int32), np.zeros(0, np.float32))] * silent
     y = np.concatenate([y, np.zeros(silent, dtype=y.dtype)])
-    vectors, softmax, bias = fit_vectors(rows, y, len(known), epochs, batch, rate, seed)
+    vectors, softmax, bias = fit_vectors(rows, y, len(known), epochs, rate, seed)
     seen = y.mean()
     shift = np.log(prior / (1 - prior)) - np.log(seen / (1 - seen))
     weights = np.zeros(BUCKETS, dtype=np.float32)
@@ -134,10 +134,11 @@ def fit(texts: list[str], toxic: list[int], base_rate: float, epochs: int = 10,
 
 
 def fit_vectors(rows: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, grams: int, epochs: int,
-                batch: int, rate: float, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                rate: float, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """N-gram vectors, softmax weights and bias; each row has n-grams and their shares."""
     rng = np.random.default_rng(seed)
     params = [rng.normal(0, 0.01, (grams, DIMENSIONS)), rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)]
+    batch = max(16, min(256, len(rows) // 16))
     moments, step = [(np.zeros_like(p), np.zeros_like(p)) for p in params], 0
     for _ in range(epochs):
         order = rng.permutation(len(rows))
