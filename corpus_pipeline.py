@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from rosterscope.llm import mixing, near_copies, packing, toxicity
 from rosterscope.llm.queries import tokenizer_path, toxicity_model
+from rosterscope.llm.tokens import small_text_batches
 from rosterscope.storage import cut
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
+    small_text_batches(spark)
     scored = docs.withColumn("_toxic", toxicity.toxicity_score(
         F.col("text"), toxicity_model(spark, sf_dir, docs)))
     return scored.where(F.col("_toxic") < toxicity.THRESHOLD).select(*docs.columns)
@@ -24,6 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
+    small_text_batches(spark)
     return near_copies.drop_near_copies(docs)
 
 
@@ -36,6 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document piece and its place in a training sequence."""
+    small_text_batches(spark)
     return packing.pack(packing.token_pieces(docs.select("doc_id", "text"), tokenizer_path()))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterscope.llm import (curve_search, exact_search, mixing, near_copies, packing, sharding,
                              token_counts, token_files, toxicity, url_filter)
+from rosterscope.llm.tokens import small_text_batches
 from rosterscope.storage import cut, new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -25,6 +26,8 @@ def tokenizer_path(name: str = TOKENIZER) -> str:
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    if table == "documents":
+        small_text_batches(spark)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 

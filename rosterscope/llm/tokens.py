@@ -9,7 +9,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ID_TYPE = "<u4"
@@ -75,6 +75,13 @@ def encoder(path: str) -> TextEncoder:
 
 
 TEXTS_PER_CALL = 500
+# Rows that Spark hands to a Python worker at once, where they hold whole texts.
+TEXTS_PER_BATCH = 1000
+
+
+def small_text_batches(spark: SparkSession) -> None:
+    """Bound what workers hold of long texts; the session's default batch has 10,000 rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
 
 
 def token_ids(text: Column, tokenizer: str, end_id: int | None = None) -> Column:

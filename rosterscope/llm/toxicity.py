@@ -28,7 +28,7 @@ EXAMPLES = 2500
 EXAMPLE_CHARS = 20_000
 THRESHOLD = 0.3
 # Characters whose n-grams are held in memory at once.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
 # Adam's divisor is at least this, so n-grams that few texts share learn slowly.
 FLOOR = 1e-3
 # Neutral n-grams that every text is averaged with, so that a few words alone decide little.
