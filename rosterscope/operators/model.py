@@ -1,74 +1,98 @@
 """A model of how likely a league is to accept a trade offer.
 
-Each judged offer with a known current status is one example: the label is whether
-that status is ``accepted``.  Features are the offer's side totals, gap, mean market
-values and verdict, plus smoothed acceptance rates of its league-season, its proposing
-team and its receiving team, learned from the training split only.  A logistic
-regression (Spark MLlib, trained with distributed gradient aggregation) turns them into
-a probability.  Offers fall into the held-out split by a hash of ``trade_id``, so the
-split is stable across runs and partitionings.
+Each judged offer is one row; its label is whether the league's final ruling is
+``accepted``, and null while the league has not decided.  Features are the offer's side
+totals, gap and mean market values, and the acceptance rates of its league, its proposing
+team and its receiving team.  Offers from the last months of a season (1 March on) are held
+out: neither the model nor the rates see their labels, and no offer's own label is part of
+its rates.  Boosted trees (Spark MLlib) turn the features into a probability.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterscope.config import SCOPE
 
-HOLDOUT_BUCKETS = 5
 PRIOR_WEIGHT = 20.0
+RATE_FOLDS = 5
+HOLDOUT_MONTH = 3
 NUMERIC_FEATURES = ("total_a", "total_b", "gap_pct", "mean_value_a", "mean_value_b")
 RATE_KEYS = {
-    "league_rate": list(SCOPE),
-    "proposer_rate": [*SCOPE, "from_team"],
-    "receiver_rate": [*SCOPE, "to_team"],
+    "league_rate": ["league_id"],
+    "proposer_rate": ["league_id", "from_team"],
+    "receiver_rate": ["league_id", "to_team"],
 }
 
 
-def examples(judged: DataFrame, offers: DataFrame, status: DataFrame) -> DataFrame:
-    """Judged offers with a status, their label and their split."""
-    o = offers.dropDuplicates(["trade_id"]).select("trade_id", "from_team", "to_team")
-    rows = (judged.join(o, "trade_id").join(status.select("trade_id", "status"), "trade_id"))
-    holdout = (F.abs(F.xxhash64("trade_id")) % HOLDOUT_BUCKETS) == 0
+def final_rulings(rulings: DataFrame) -> DataFrame:
+    """``trade_id, label`` of every ruled offer; the latest ruling stands, ties to larger id."""
+    last = F.max_by("status", F.struct("ruled_at", "ruling_id"))
+    return rulings.groupBy("trade_id").agg(last.alias("_s")).select(
+        "trade_id", F.when(F.col("_s") == "accepted", True).when(F.col("_s") == "rejected", False)
+        .alias("label"))
+
+
+def examples(judged: DataFrame, offers: DataFrame, rulings: DataFrame) -> DataFrame:
+    """Judged offers with their features, label (null without a final ruling) and split."""
+    o = offers.dropDuplicates(["trade_id"]).select("trade_id", "from_team", "to_team", "proposed_at")
+    rows = judged.join(o, "trade_id").join(final_rulings(rulings), "trade_id", "left")
+    late = F.make_timestamp(F.col("season") + 1, F.lit(HOLDOUT_MONTH), F.lit(1), F.lit(0), F.lit(0),
+                            F.lit(0), F.lit("UTC"))
     return rows.select(
         "trade_id", *SCOPE, "from_team", "to_team", *NUMERIC_FEATURES,
         F.coalesce(F.col("well_formed").cast("double"), F.lit(0.0)).alias("well_formed_f"),
         F.coalesce(F.col("valid").cast("double"), F.lit(0.0)).alias("valid_f"),
-        (F.col("status") == "accepted").cast("double").alias("label"),
-        holdout.alias("holdout"))
+        "label", (F.col("proposed_at") >= late).alias("holdout"))
 
 
-def _with_rates(rows: DataFrame, train: DataFrame) -> DataFrame:
-    prior = train.agg(F.avg("label")).first()[0] or 0.0
-    out = rows
+def with_rates(rows: DataFrame) -> DataFrame:
+    """Add smoothed acceptance rates, learned from labelled rows outside the holdout.
+
+    Those rows fall into folds, and a row's rates come from the other folds: its own label
+    never counts, nor can it be told from how far its rate is off its neighbours'.  Where no
+    other offer is known, the rate is the overall one.
+    """
+    known = ~F.col("holdout") & F.col("label").isNotNull()
+    rows = rows.withColumn("_fold", F.when(known, F.pmod(F.xxhash64(F.lit("fold"), "trade_id"), F.lit(RATE_FOLDS)))
+                           .otherwise(-1))
+    learned = rows.where(known).withColumn("_y", F.col("label").cast("double"))
+    prior = learned.agg(F.avg("_y")).first()[0]
+    prior = 0.5 if prior is None else float(prior)
     for name, keys in RATE_KEYS.items():
-        rates = train.groupBy(*keys).agg(F.sum("label").alias("_pos"), F.count(F.lit(1)).alias("_n"))
-        rate = (F.col("_pos") + F.lit(prior * PRIOR_WEIGHT)) / (F.col("_n") + F.lit(PRIOR_WEIGHT))
-        out = (out.join(rates.select(*keys, rate.alias(name)), keys, "left")
-               .withColumn(name, F.coalesce(F.col(name), F.lit(float(prior)))))
-    return out
+        folds = learned.groupBy(*keys, "_fold").agg(F.sum("_y").alias("_fp"), F.count("_y").alias("_fn"))
+        totals = folds.groupBy(*keys).agg(F.sum("_fp").alias("_p"), F.sum("_fn").alias("_n"))
+        p, n, fp, fn = (F.coalesce(c, F.lit(0)) for c in ("_p", "_n", "_fp", "_fn"))
+        rows = (rows.join(totals, keys, "left").join(folds, [*keys, "_fold"], "left")
+                .withColumn(name, (p - fp + prior * PRIOR_WEIGHT) / (n - fn + PRIOR_WEIGHT))
+                .drop("_p", "_n", "_fp", "_fn"))
+    return rows.drop("_fold")
+
 
+def fit_and_score(rows: DataFrame, max_iter: int = 20, max_depth: int = 4) -> DataFrame:
+    """Learn from labelled rows outside the holdout and give every row its ``p_accept``.
 
-def fit_and_score(rows: DataFrame, max_iter: int = 50, reg: float = 0.01) -> DataFrame:
-    """Train on the training split and return every example with ``p_accept``."""
-    train_rows = rows.where(~F.col("holdout"))
-    rows = _with_rates(rows, train_rows)
-    features = [*NUMERIC_FEATURES, "well_formed_f", "valid_f", *RATE_KEYS]
-    filled = rows.fillna(0.0, subset=list(NUMERIC_FEATURES))
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                           regParam=reg),
-    ])
-    model = pipeline.fit(filled.where(~F.col("holdout")))
-    scored = model.transform(filled)
-    return scored.select(
-        "trade_id", *SCOPE, "label", "holdout",
-        vector_to_array("probability")[1].alias("p_accept"),
-        F.col("prediction").alias("predicted"))
+    Without labels of both kinds to learn from, every row gets the rate they show, or 0.5.
+    """
+    rows = with_rates(rows).fillna(0.0, subset=list(NUMERIC_FEATURES))
+    lead = (F.col("total_b") - F.col("total_a")) / F.greatest(F.col("total_a") + F.col("total_b"), F.lit(1.0))
+    rows = rows.withColumn("_lead", lead)
+    train = rows.where(~F.col("holdout") & F.col("label").isNotNull()).withColumn(
+        "_y", F.col("label").cast("double")).cache()
+    seen = train.agg(F.avg("_y")).first()[0]
+    if seen is None or seen in (0.0, 1.0):
+        scored = rows.withColumn("p_accept", F.lit(0.5 if seen is None else seen))
+    else:
+        vector = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "_lead", "well_formed_f", "valid_f", *RATE_KEYS],
+                                 outputCol="_features")
+        model = GBTClassifier(featuresCol="_features", labelCol="_y", maxIter=max_iter, maxDepth=max_depth,
+                              stepSize=0.2, seed=1).fit(vector.transform(train))
+        scored = model.transform(vector.transform(rows)).withColumn(
+            "p_accept", vector_to_array("probability")[1])
+    train.unpersist()
+    return scored.select("trade_id", *SCOPE, F.col("label").cast("boolean").alias("label"), "holdout",
+                         "p_accept", (F.col("p_accept") >= 0.5).alias("predicted"))

@@ -5,12 +5,12 @@ puts everything into one.  The rank operators here never sort a group in one tas
 
 1. collapse rows to distinct values with a multiplicity ``k`` (map-side partial
    aggregation, so a hot value costs nothing);
-2. cut each group's value range into ordered buckets (per-group ``percentile_approx``
-   cut points for numbers, a code-point prefix for strings);
+2. cut each group's value range into ordered buckets that depend on the value alone (64
+   to a power of two for numbers, a code-point prefix for strings);
 3. take a running sum of ``k`` inside each (group, bucket), and a prefix sum over the
    small table of bucket totals; together they give the exact count below each value.
 
-The cut points only balance the buckets; the result is exact whatever they are.
+The buckets only decide which values share a task; the result is exact whatever they are.
 """
 
 from __future__ import annotations
@@ -18,12 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterscope.storage import reuse
-
-DEFAULT_BUCKETS = 32
-DEFAULT_ACCURACY = 10000
-# Distinct values of one group that a single task ranks; larger groups are bucketed.
-AUTO_GROUP_LIMIT = 2_000_000
 DIRECTORY_PREFIX = 2
 EXPLODE_CHUNK = 100_000
 
@@ -52,50 +46,34 @@ def ordered_offsets(d: DataFrame, group, order_col: str, weight: str, coarse: Co
             .drop("_c", "_off", "_below_in"))
 
 
-def value_rank_lookup(df: DataFrame, by, value: str, strategy: str = "auto",
-                      buckets: int | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def value_bucket(x: Column) -> Column:
+    """Bucket of a number, never falling as it grows: 64 to each power of two."""
+    size = F.abs(x)
+    power = F.floor(F.log2(size))
+    place = (power + 1100) * 64 + F.floor((size / F.pow(F.lit(2.0), power) - 1) * 64)
+    last = F.lit(1 << 20)
+    place = F.when(size == float("inf"), last).otherwise(place)
+    return (F.when(F.isnan(x), last + 1).when(x == 0, 0).when(x > 0, place).otherwise(-place)
+            .cast("long"))
+
+
+def value_rank_lookup(df: DataFrame, by, value: str, weight: str | None = None) -> DataFrame:
     """Average-rank percentile of every distinct non-null numeric ``value`` per group.
 
     Returns ``by..., value, n_below, n_equal, n_total, pct`` with
     ``pct = (n_below + (n_equal + 1) / 2) / n_total``: the pandas ``rank(pct=True)``
-    rule, where ties share their average rank and nulls leave the denominator.
+    rule, where ties share their average rank and nulls leave the denominator.  A row
+    counts ``weight`` times (once by default).
 
     Rows are first collapsed to distinct values with their counts, with map-side
-    partial aggregation, so a value held by a third of the rows costs one row.  Then:
-
-    * ``strategy="window"``: one running sum per group over its distinct values.  One
-      shuffle; a group's distinct values share a task.
-    * ``strategy="bucketed"``: per-group ``percentile_approx`` cut points split each
-      group into ordered buckets, so even a group with billions of distinct values is
-      spread over many tasks.  Costs two more shuffles.
-    * ``strategy="auto"``: measure the largest group's distinct values (one small
-      aggregate) and use ``window`` unless it exceeds ``AUTO_GROUP_LIMIT``; then bucket,
-      with enough buckets to bring each near that limit.
+    partial aggregation, so a value held by a third of the rows costs one row; sums then
+    run inside value buckets and over bucket totals.
     """
     by = list(by)
+    times = F.lit(1) if weight is None else F.col(weight)
     d = (df.where(F.col(value).isNotNull())
-         .groupBy(*by, value).agg(F.count(F.lit(1)).alias("n_equal")))
-    if strategy == "auto":
-        d = reuse(d)
-        largest = d.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-        strategy = "window" if largest <= AUTO_GROUP_LIMIT else "bucketed"
-        if buckets is None:
-            buckets = max(2, 2 * -(-largest // AUTO_GROUP_LIMIT))
-    if strategy == "window":
-        before = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        out = d.select(
-            *by, value, "n_equal",
-            F.coalesce(F.sum("n_equal").over(before), F.lit(0)).alias("_below"),
-            F.sum("n_equal").over(Window.partitionBy(*by)).alias("_total"))
-    elif strategy == "bucketed":
-        buckets = buckets or DEFAULT_BUCKETS
-        fracs = [i / buckets for i in range(1, buckets)]
-        cuts = d.groupBy(*by).agg(F.percentile_approx(value, fracs, accuracy).alias("_cuts"))
-        d = d.join(cuts, on=by)
-        coarse = F.size(F.filter("_cuts", lambda c: c < F.col(value)))
-        out = ordered_offsets(d, by, value, "n_equal", coarse)
-    else:
-        raise ValueError(f"unknown rank strategy {strategy!r}")
+         .groupBy(*by, value).agg(F.sum(times).alias("n_equal")))
+    out = ordered_offsets(d, by, value, "n_equal", value_bucket(F.col(value).cast("double")))
     return out.select(
         *by, value,
         F.col("_below").alias("n_below"),
@@ -106,38 +84,25 @@ def value_rank_lookup(df: DataFrame, by, value: str, strategy: str = "auto",
     )
 
 
-def with_pct_ranks(df: DataFrame, columns: dict, by, strategy: str = "auto") -> DataFrame:
+def with_pct_ranks(df: DataFrame, columns: dict, by) -> DataFrame:
     """Add exact average-rank percentiles: ``columns`` maps output name -> input column.
 
-    All inputs are ranked in one pass: they are unpivoted into one long table, ranked
-    per (group, measure), and each percentile is joined back on (group, value).  A null
-    input gives a null percentile.
+    Rows with equal measures get equal percentiles, so each distinct combination of them
+    is ranked once: it is unpivoted into a narrow table, ranked per (group, measure),
+    put together again and joined to the rows by the measures themselves.  A null input
+    gives a null percentile.
     """
     by = list(by)
-    measures = list(columns.items())
-    long = df.select(
-        *by,
-        F.explode(F.array(*[
-            F.struct(F.lit(out).alias("_measure"), F.col(src).cast("double").alias("_v"))
-            for out, src in measures
-        ])).alias("_m"),
-    ).select(*by, "_m._measure", "_m._v")
-    lookup = reuse(value_rank_lookup(long, [*by, "_measure"], "_v", strategy=strategy))
-    out = df
-    for name, src in measures:
-        key = f"_key_{name}"
-        part = (lookup.where(F.col("_measure") == F.lit(name))
-                .select(*by, F.col("_v").alias(key), F.col("pct").alias(name)))
-        out = (out.withColumn(key, F.col(src).cast("double"))
-               .join(part, on=[*by, key], how="left")
-               .drop(key))
-    return out
-
-
-def with_group_pct_rank(df: DataFrame, value: str, by, out: str,
-                        strategy: str = "auto") -> DataFrame:
-    """Add one exact average-rank percentile of ``value`` within ``by`` groups."""
-    return with_pct_ranks(df, {out: value}, by, strategy=strategy)
+    df = df.withColumn("_v", F.array(*[F.col(c).cast("double") for c in columns.values()]))
+    tuples = df.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_k"))
+    long = (tuples.select(*by, "_v", "_k", F.posexplode("_v").alias("_measure", "_value"))
+            .where(F.col("_value").isNotNull()))
+    lookup = value_rank_lookup(long, [*by, "_measure"], "_value", "_k")
+    ranks = (long.join(lookup.select(*by, "_measure", "_value", "pct"), [*by, "_measure", "_value"])
+             .groupBy(*by, "_v").agg(*[
+                 F.max(F.when(F.col("_measure") == i, F.col("pct"))).alias(name)
+                 for i, name in enumerate(columns)]))
+    return df.join(ranks, [*by, "_v"], "left").drop("_v")
 
 
 def with_minmax_norm(df: DataFrame, value: str, by, out: str) -> DataFrame:

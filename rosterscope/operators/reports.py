@@ -26,10 +26,6 @@ def row_order():
     return [F.col("quote_row_ord").asc(), F.col("stat_row_ord").asc()]
 
 
-LEADERBOARD_COLUMNS = ("name", "role", "team", "score", "market_value", "fantasy_avg", "quote",
-                       "appearances", "continuity")
-
-
 def filter_players(scored: DataFrame, roles=None, teams=None, min_appearances: int = 0) -> DataFrame:
     """Keep rows with role in ``roles``, team in ``teams`` and enough appearances.
 

@@ -41,7 +41,7 @@ from rosterscope.config import (
 )
 from rosterscope.operators.ranking import with_minmax_norm, with_pct_ranks
 from rosterscope.operators.sheets import join_current_sheets
-from rosterscope.storage import cut, reuse
+from rosterscope.storage import cut
 
 # Percentile columns and the measure each one ranks, in weight order.
 PCT_COLUMNS = {
@@ -118,7 +118,7 @@ def with_features(joined: DataFrame, weights=None, scope=SCOPE) -> DataFrame:
     scope = list(scope)
     weights = _lit_weights(DEFAULT_CONFIG) if weights is None else [
         w if isinstance(w, Column) else F.lit(float(w)) for w in weights]
-    df = with_pct_ranks(reuse(joined), PCT_COLUMNS, scope)
+    df = with_pct_ranks(joined, PCT_COLUMNS, scope)
     df = df.withColumn("bonus_raw", bonus_expr())
     df = with_minmax_norm(df, "bonus_raw", [*scope, "role"], "bonus_norm")
     df = df.withColumn("bonus_norm", F.when(F.col("role").isNull(), F.lit(0.0))
@@ -142,7 +142,7 @@ def with_percentile_score(df: DataFrame, scope=SCOPE, only: Column | None = None
     scope = list(scope)
     x = F.col("base_score") * F.col("continuity")
     keep = F.col("role").isNotNull() if only is None else (F.col("role").isNotNull() & only)
-    df = reuse(df.withColumn("_x", F.when(keep, x)))
+    df = df.withColumn("_x", F.when(keep, x))
     df = with_pct_ranks(df, {"_r": "_x"}, [*scope, "role"])
     sizes = (df.where(keep).groupBy(*scope, "role").agg(F.count(F.lit(1)).alias("_role_rows")))
     df = df.join(sizes, on=[*scope, "role"], how="left")
@@ -162,7 +162,7 @@ def scoring_features(quote_sheets: DataFrame, stat_sheets: DataFrame, scope=SCOP
 def score_joined(joined: DataFrame, config: ScoringConfig = DEFAULT_CONFIG, scope=SCOPE) -> DataFrame:
     """Score joined sheet rows under one configuration.
 
-    The scored rows are checkpointed, so every report built on them starts from a
+    The scored rows are stored, so every report built on them starts from a
     short plan instead of re-deriving the whole scoring chain in each of its branches.
     """
     config.check_weights()
@@ -171,14 +171,14 @@ def score_joined(joined: DataFrame, config: ScoringConfig = DEFAULT_CONFIG, scop
         df = df.withColumn("score", classic_score_expr(_lit_scales(config), F.lit(float(config.other_scale))))
     else:
         df = with_percentile_score(df, scope).withColumnRenamed("_pscore", "score")
-    return cut(df)
+    return cut(df.select(*SCORED_COLUMNS))
 
 
 def score_players(quote_sheets: DataFrame, stat_sheets: DataFrame,
                   config: ScoringConfig = DEFAULT_CONFIG, scope=SCOPE) -> DataFrame:
     """Score every matched player of every scope from the current uploads."""
     joined = join_current_sheets(quote_sheets, stat_sheets, scope)
-    return score_joined(joined, config, scope).select(*SCORED_COLUMNS)
+    return score_joined(joined, config, scope)
 
 
 # --- per-league settings -------------------------------------------------------------
@@ -230,8 +230,8 @@ def score_with_settings(joined: DataFrame, settings: DataFrame, scope=SCOPE) ->
     scales = {code: F.col(col).cast("double") for code, col in SCALE_COLUMNS.items()}
     df = df.withColumn("_cscore", classic_score_expr(scales, F.lit(float(OTHER_ROLE_SCALE))))
     df = with_percentile_score(df, scope, only=F.col("mode") == F.lit("percentile"))
-    return cut(df.withColumn("score", F.when(F.col("mode") == F.lit("percentile"), F.col("_pscore"))
-                             .otherwise(F.col("_cscore"))).drop("_cscore", "_pscore"))
+    score = F.when(F.col("mode") == F.lit("percentile"), F.col("_pscore")).otherwise(F.col("_cscore"))
+    return cut(df.withColumn("score", score).select(*SETTINGS_SCORED_COLUMNS))
 
 
 SETTINGS_SCORED_COLUMNS = ("league_id", "season", "quote_row_ord", "stat_row_ord", "name", "role",
@@ -244,7 +244,7 @@ def score_players_with_settings(quote_sheets: DataFrame, stat_sheets: DataFrame,
     """Score all scopes at once, each under its current settings (defaults if none)."""
     joined = join_current_sheets(quote_sheets, stat_sheets, scope)
     settings = current_settings(league_settings, scope)
-    return score_with_settings(joined, settings, scope).select(*SETTINGS_SCORED_COLUMNS)
+    return score_with_settings(joined, settings, scope)
 
 
 def weight_warnings(settings: DataFrame) -> DataFrame:

@@ -27,11 +27,6 @@ def distinct_offers(offers: DataFrame) -> DataFrame:
     return offers.dropDuplicates(["trade_id"])
 
 
-def distinct_legs(legs: DataFrame) -> DataFrame:
-    """One row per (trade, side, slot); repeated leg rows are identical copies."""
-    return legs.dropDuplicates(["trade_id", "side", "slot"])
-
-
 def name_totals(scored: DataFrame, scope=SCOPE) -> DataFrame:
     """Per (scope, name): scored rows, summed score and the market-value sum and count."""
     return (scored.where(F.col("name").isNotNull())
@@ -97,7 +92,7 @@ def leg_facts(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope=SCOPE
     """Per trade id found in offers or legs: everything that makes a trade malformed.
 
     Columns: ``has_offer``, scope, ``n_leg_rows`` (repeats included), ``has_a`` /
-    ``has_b`` (a non-blank leg on that side), ``bad_side``, ``side_over_7`` and
+    ``has_b`` (a non-blank leg on that side), ``has_legs`` (one on any side), ``bad_side``, ``side_over_7`` and
     ``unknown_name`` (a non-blank name with no scored row in the offer's scope).
     """
     summary = side_summary(offers, legs, scored, scope) if summary is None else summary
@@ -107,6 +102,7 @@ def leg_facts(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope=SCOPE
         F.max(F.col("n_slots") > MAX_SLOTS_PER_SIDE).alias("side_over_7"),
         F.max((F.col("side") == "A") & (F.col("n_slots") > 0)).alias("has_a"),
         F.max((F.col("side") == "B") & (F.col("n_slots") > 0)).alias("has_b"),
+        F.max(F.col("n_slots") > 0).alias("has_legs"),
         F.max("unknown").alias("unknown_name"))
     offer_keys = distinct_offers(offers).select("trade_id", *scope, F.lit(True).alias("has_offer"))
     facts = offer_keys.join(per_trade, "trade_id", "full_outer")
@@ -115,6 +111,7 @@ def leg_facts(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope=SCOPE
         "trade_id", F.coalesce("has_offer", false).alias("has_offer"), *scope,
         F.coalesce("n_leg_rows", F.lit(0)).cast("long").alias("n_leg_rows"),
         F.coalesce("has_a", false).alias("has_a"), F.coalesce("has_b", false).alias("has_b"),
+        F.coalesce("has_legs", false).alias("has_legs"),
         F.coalesce("bad_side", false).alias("bad_side"),
         F.coalesce("side_over_7", false).alias("side_over_7"),
         (F.coalesce("has_offer", false) & F.coalesce("unknown_name", false)).alias("unknown_name"))
@@ -168,10 +165,9 @@ def trade_detail(offers: DataFrame, legs: DataFrame, scored: DataFrame, judged:
 def quarantine(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope=SCOPE) -> DataFrame:
     """Trades that cannot be judged fairly, with every reason that applies (sorted)."""
     f = leg_facts(offers, legs, scored, scope)
-    has_legs = F.col("has_a") | F.col("has_b")
     reasons = F.array_compact(F.array(
         F.when(~F.col("has_offer"), F.lit("no_offer")),
-        F.when(F.col("has_offer") & ~has_legs, F.lit("no_legs")),
+        F.when(F.col("has_offer") & ~F.col("has_legs"), F.lit("no_legs")),
         F.when(F.col("has_a") != F.col("has_b"), F.lit("one_sided")),
         F.when(F.col("bad_side"), F.lit("bad_side")),
         F.when(F.col("side_over_7"), F.lit("side_over_7")),

@@ -17,13 +17,13 @@ inputs commits a manifest equal to the last one.
 from __future__ import annotations
 
 import os
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterscope.config import SCOPE
 from rosterscope.operators import scoring, sheets
+from rosterscope.plans.versions import latest_run, new_run, read_manifest
 from rosterscope.storage import cut
 
 VERSION_COLUMNS = ("quote_upload_id", "stat_upload_id", "setting_id")
@@ -40,25 +40,9 @@ def input_versions(quote_sheets: DataFrame, stat_sheets: DataFrame,
     return q.join(s, list(SCOPE)).join(cfg, list(SCOPE), "left")
 
 
-def _latest_run(spark: SparkSession, table_dir: str) -> str | None:
-    manifest = os.path.join(table_dir, "manifest")
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(manifest)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    runs = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("run=") and fs.exists(done):
-            runs.append(name[len("run="):])
-    return max(runs) if runs else None
-
-
 def read_scored(spark: SparkSession, table_dir: str) -> DataFrame:
     """The committed table: rows of the runs named by the newest manifest."""
-    run = _latest_run(spark, table_dir)
+    run = latest_run(spark, table_dir)
     if run is None:
         raise FileNotFoundError(f"no committed manifest under {table_dir}")
     manifest = spark.read.parquet(os.path.join(table_dir, "manifest", f"run={run}"))
@@ -68,17 +52,10 @@ def read_scored(spark: SparkSession, table_dir: str) -> DataFrame:
             .select(*scoring.SETTINGS_SCORED_COLUMNS))
 
 
-def read_manifest(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    run = _latest_run(spark, table_dir)
-    if run is None:
-        return None
-    return spark.read.parquet(os.path.join(table_dir, "manifest", f"run={run}"))
-
-
 def refresh(spark: SparkSession, quote_sheets: DataFrame, stat_sheets: DataFrame,
             league_settings: DataFrame, table_dir: str, run: str | None = None) -> DataFrame:
     """Rescore changed scopes into ``table_dir`` and commit; return the committed table."""
-    run = run or f"r{time.time_ns():020d}"
+    run = run or new_run()
     versions = cut(input_versions(quote_sheets, stat_sheets, league_settings))
     previous = read_manifest(spark, table_dir)
     if previous is None:

@@ -42,9 +42,9 @@ def leaderboard_percentile(spark: SparkSession, root: str) -> DataFrame:
 def leaderboard_filtered(spark: SparkSession, root: str, roles=FILTERED_ROLES,
                          teams=FILTERED_TEAMS, min_appearances=FILTERED_MIN_APPEARANCES) -> DataFrame:
     """Leaderboard after role, club and appearance filters, applied after scoring."""
-    return reports.leaderboard(classic_scores(spark, root), roles=list(roles) if roles is not None
-                               else None, teams=list(teams) if teams is not None else None,
-                               min_appearances=min_appearances)
+    return reports.leaderboard(reports.filter_players(
+        classic_scores(spark, root), roles=None if roles is None else list(roles),
+        teams=None if teams is None else list(teams), min_appearances=min_appearances))
 
 
 def undervalued_players(spark: SparkSession, root: str) -> DataFrame:

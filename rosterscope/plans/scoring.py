@@ -1,7 +1,6 @@
 """Scoring jobs over a folder of league tables: ``job(spark, root) -> DataFrame``.
 
-Each job reads only the tables it needs, with explicit schemas, and returns a lazy
-DataFrame; ``write_*`` helpers persist results where a job's output feeds others.
+Each job reads only the tables it needs, with explicit schemas, and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -55,19 +54,7 @@ def score_players_league_settings(spark: SparkSession, root: str) -> DataFrame:
     return scoring.score_players_with_settings(t.quote_sheets, t.stat_sheets, t.league_settings)
 
 
-def write_scored(scored: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a scored table partitioned by season.
-
-    With ``mode="overwrite"`` only the seasons written are replaced (dynamic partition
-    overwrite); by default an existing table is kept.
-    """
-    (scored.write.mode(mode)
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("season").parquet(path))
-
-
 __all__ = [
     "SCOPE", "current_sheet_uploads", "join_sheets", "scoring_features", "score_players_classic",
     "score_players_percentile", "current_league_settings", "score_players_league_settings",
-    "write_scored",
 ]

@@ -236,6 +236,4 @@ def trade_acceptance_model(spark: SparkSession, root: str) -> DataFrame:
 
     t = Tables(spark, root)
     judged = judged_trades(t)
-    status = offer_ops.trade_status_current(t.offer_updates)
-    rows = reuse(model.examples(judged, t.trade_offers, status))
-    return model.fit_and_score(rows)
+    return model.fit_and_score(cut(model.examples(judged, t.trade_offers, t.league_rulings)))

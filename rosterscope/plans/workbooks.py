@@ -16,8 +16,6 @@ from rosterscope.sources import workbooks as wb
 from rosterscope.sources.tables import Tables
 from rosterscope.storage import reuse
 
-BINARY_FILE_SCHEMA = "path string, modification_time timestamp, length long, content binary"
-
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Binary-file listing of every ``.xlsx`` under ``folder`` (recursively)."""
@@ -54,7 +52,7 @@ def score_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     quotes = rows.where(F.col("kind") == "quotes")
     stats = rows.where(F.col("kind") == "stats")
     joined = sheets.join_sheets(quotes, stats, SCOPE)
-    scored = scoring.score_joined(joined, DEFAULT_CONFIG).select(*scoring.SCORED_COLUMNS)
+    scored = scoring.score_joined(joined, DEFAULT_CONFIG)
 
     reason = (F.when(~F.col("readable"), F.concat(F.lit("unreadable: "), F.col("reason")))
               .when(~F.col("ok"), F.concat(F.lit("missing columns: "),

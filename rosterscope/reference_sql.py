@@ -558,13 +558,15 @@ per AS (
             AND l.name IS NOT NULL AND l.name <> '') AS has_b,
     EXISTS (SELECT 1 FROM legs l WHERE l.trade_id = i.trade_id AND l.side NOT IN ('A', 'B'))
       AS bad_side,
+    EXISTS (SELECT 1 FROM legs l WHERE l.trade_id = i.trade_id AND l.name IS NOT NULL
+            AND l.name <> '') AS has_legs,
     i.trade_id IN (SELECT trade_id FROM slot_counts WHERE n_slots > 7) AS over_7,
     i.trade_id IN (SELECT trade_id FROM unknown) AS unknown_name
   FROM ids i),
 reasons AS (
   SELECT trade_id, n_leg_rows, list_sort(list_filter([
       CASE WHEN NOT has_offer THEN 'no_offer' END,
-      CASE WHEN has_offer AND NOT (has_a OR has_b) THEN 'no_legs' END,
+      CASE WHEN has_offer AND NOT has_legs THEN 'no_legs' END,
       CASE WHEN has_a <> has_b THEN 'one_sided' END,
       CASE WHEN bad_side THEN 'bad_side' END,
       CASE WHEN over_7 THEN 'side_over_7' END,

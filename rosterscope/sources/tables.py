@@ -42,6 +42,8 @@ SCHEMAS = {
     "offer_updates": _schema(
         ("update_id", _L), ("trade_id", _L), ("status", _S), ("changed_at", _TS),
         ("received_at", _TS)),
+    "league_rulings": _schema(
+        ("ruling_id", _L), ("trade_id", _L), ("status", _S), ("ruled_at", _TS)),
     "workbook_files": _schema(
         ("path", _S), ("modification_time", _TS), ("length", _L), ("content", _B)),
 }
@@ -50,7 +52,6 @@ SCHEMAS = {
 QUOTE_COLUMNS = ("name", "role", "team", "market_value", "quote")
 STAT_COLUMNS = ("name", "role", "team", "fantasy_avg", "appearances", "goals", "assists",
                 "yellows", "reds", "pens_saved", "pens_taken")
-SHEET_KEY_COLUMNS = ("upload_id", "league_id", "season", "source_file", "row_ord", "loaded_at")
 
 
 def table_path(root: str, name: str) -> str:

@@ -105,20 +105,22 @@ def _first_sheet_path(z: zipfile.ZipFile) -> tuple[str, str | None]:
 
 
 def _cell_value(c, shared: list):
+    """A cell's text or number; null when blank.  Dates and the like stay text."""
     kind = c.get("t")
     if kind == "inlineStr":
         node = c.find(f"{_NS}is")
-        return _text(node) if node is not None else None
+        return (_text(node) or None) if node is not None else None
     v = c.find(f"{_NS}v")
     if v is None or v.text is None:
         return None
     if kind == "s":
-        return shared[int(v.text)]
+        return shared[int(v.text)] or None
     if kind in ("str", "e"):
         return v.text
-    if kind == "b":
+    try:
         return float(v.text)
-    return float(v.text)
+    except ValueError:
+        return v.text
 
 
 def read_first_sheet(content: bytes) -> dict:
@@ -173,12 +175,15 @@ def _blank(value) -> bool:
 
 
 def parse_workbook(path: str, content: bytes) -> dict:
-    """One file's record: readable flag, reason, kind, headers and data rows."""
+    """One file's record: readable flag, reason, kind, headers and data rows.
+
+    Damaged, encrypted and foreign files fail in many ways (bad archives, compressed data,
+    XML, references), and none of them may stop the load: each is unreadable, with its reason.
+    """
     try:
         cells = read_first_sheet(content)
-    except (zipfile.BadZipFile, KeyError, ValueError, ElementTree.ParseError, EOFError,
-            IndexError, OSError) as exc:
-        return {"path": path, "readable": False, "reason": f"{type(exc).__name__}: {exc}"[:500],
+    except Exception as exc:
+        return {"path": path, "readable": False, "reason": f"{type(exc).__name__}: {exc}",
                 "kind": None, "headers": None, "rows": None}
     header_cells = cells.get(2, {})
     headers = {col: _convert(v, "string") for col, v in header_cells.items() if not _blank(v)}
@@ -243,15 +248,17 @@ def column_check(parsed: DataFrame) -> DataFrame:
     return out.withColumn("ok", F.col("readable") & F.coalesce(F.size("missing") == 0, F.lit(False)))
 
 
-def require_complete(check: DataFrame, sample: int = 20) -> None:
+def require_complete(check: DataFrame) -> None:
     """Fail a load when any workbook lacks required columns, naming every missing one.
 
-    Only the failing files are fetched, at most ``sample`` of them, to build the message.
+    Files that lack the same columns are counted together and one of them is named, so the
+    message covers all files and stays short.
     """
-    bad = (check.where(F.col("readable") & ~F.col("ok"))
-           .select("path", F.array_join("missing", ", ").alias("m")).limit(sample).collect())
+    bad = (check.where(F.col("readable") & ~F.col("ok")).groupBy("kind", "missing")
+           .agg(F.count(F.lit(1)).alias("n"), F.min("path").alias("path")).orderBy("path").collect())
     if bad:
-        detail = "; ".join(f"{r['path']}: missing {r['m']}" for r in bad)
+        detail = "; ".join(f"{', '.join(r['missing'])} in {r['n']} {r['kind']} files such as {r['path']}"
+                           for r in bad)
         raise ValueError(f"workbooks are missing required columns: {detail}")
 
 

@@ -31,21 +31,23 @@ def _scores(df):
     return {r["name"]: r["score"] for r in df.select("name", "score").collect()}
 
 
-@pytest.mark.parametrize("strategy", ["window", "bucketed"])
-def test_ties_share_average_rank_and_nulls_stay_null(spark, strategy):
+def test_ties_share_average_rank_and_nulls_stay_null(spark):
     df = spark.createDataFrame([(1, 10.0), (1, 20.0), (1, 20.0), (1, 30.0), (1, None)], "g int, v double")
-    got = ranking.with_pct_ranks(df, {"p": "v"}, ["g"], strategy=strategy).orderBy(
+    got = ranking.with_pct_ranks(df, {"p": "v"}, ["g"]).orderBy(
         F.col("v").asc_nulls_last()).collect()
     assert [r["p"] for r in got] == [0.25, 0.625, 0.625, 1.0, None]
 
 
-def test_bucketed_ranks_equal_window_ranks_with_hot_values(spark):
-    rows = [(g, None if v is None else float(v))
-            for g in range(3) for v in list(range(200)) + [7] * 300 + [None] * 5]
+def test_ranks_equal_those_of_pandas_for_any_numbers(spark):
+    odd = [0.0, -0.0, float("inf"), float("-inf"), 1e-300, -1e300, 2.0, 1.9999999999999998, 0.1 + 0.2, 0.3]
+    rows = [(g, None if v is None else float(v) * (1 - 2 * (g == 1)))
+            for g in range(3) for v in list(range(200)) + [7] * 300 + [None] * 5 + odd]
     df = spark.createDataFrame(rows, "g int, v double")
-    a = ranking.value_rank_lookup(df, ["g"], "v", strategy="window")
-    b = ranking.value_rank_lookup(df, ["g"], "v", strategy="bucketed", buckets=8)
-    assert sorted(a.collect()) == sorted(b.collect())
+    got = ranking.with_pct_ranks(df, {"p": "v", "q": "g"}, ["g"]).toPandas()
+    want = got.groupby("g")["v"].rank(pct=True)
+    assert len(got) == len(rows)
+    assert got["p"].isna().equals(want.isna())
+    assert (got["p"] - want).abs().max() < 1e-12
 
 
 def test_repeated_names_multiply_and_null_names_match(spark):
@@ -192,9 +194,12 @@ def test_directory_orders_by_code_point_with_nulls_last(spark):
     assert sorted(positions) == list(range(1, 9))
 
 
-def test_auto_ranks_bucket_large_groups_and_match_window(spark, monkeypatch):
-    rows = [(g, float(v % 97) if v % 11 else None) for g in range(2) for v in range(600)]
-    df = spark.createDataFrame(rows, "g int, v double")
-    want = sorted(ranking.value_rank_lookup(df, ["g"], "v", strategy="window").collect())
-    monkeypatch.setattr(ranking, "AUTO_GROUP_LIMIT", 10)
-    assert sorted(ranking.value_rank_lookup(df, ["g"], "v").collect()) == want
+def test_ranking_runs_no_job_while_the_query_is_built(spark):
+    df = spark.createDataFrame([(1, 1.0), (1, 2.0)], "g int, v double")
+    sc = spark.sparkContext
+    sc.setJobGroup("ranking", "building only")
+    try:
+        ranking.with_pct_ranks(df, {"p": "v"}, ["g"])
+        assert not sc.statusTracker().getJobIdsForGroup("ranking")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
