@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterscope.llm.tokens import release_encoders
 from rosterscope.storage import cut
 
 HASH_SEED = 42
@@ -49,6 +50,7 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
     """``simhash`` of a text column; a null text has no words."""
     @F.pandas_udf("long")
     def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        release_encoders()
         for texts in batches:
             yield pd.Series([simhash(t or b"", shingle) for t in texts], dtype="int64")
 

@@ -74,6 +74,11 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def release_encoders() -> None:
+    """Free what tokenizing left in a reused worker process, before other work on texts."""
+    encoder.cache_clear()
+
+
 TEXTS_PER_CALL = 500
 # Rows that Spark hands to a Python worker at once, where they hold whole texts.
 TEXTS_PER_BATCH = 1000

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterscope.llm.tokens import release_encoders
+
 GRAM_SIZES = (3, 4, 5, 6)
 BUCKETS = 1 << 22
 DIMENSIONS = 4
@@ -190,6 +192,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """Score of a text column; a null text is empty."""
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        release_encoders()
         for texts in batches:
             yield pd.Series(model.score(texts.fillna("").tolist()))
 
