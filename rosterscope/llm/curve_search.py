@@ -31,6 +31,8 @@ PROJECTED = 4
 KEY_BITS = 15
 BLOCK_VECTORS = 8192
 SAMPLE_QUERIES = 64
+# Vectors that every query is compared with first; finds below its k-th best there are not sent.
+FLOOR_VECTORS = 4096
 # Share of the sample's true neighbours that the windows must reach.
 RECALL = 0.95
 
@@ -100,8 +102,8 @@ def build_blocks(vectors: DataFrame, width: int, total: int, spread: float, seed
 def search_blocks(blocks: DataFrame, queries: DataFrame, width: int, k: int) -> DataFrame:
     """``query_id, vec_id, score`` of the ``k`` best for each query in each block it meets.
 
-    ``queries`` has ``ordering, block, q_ids, q_vectors``: packed queries and the block to
-    compare them with.
+    ``queries`` has ``ordering, block, q_ids, q_vectors, q_floors``: packed queries, the block
+    to compare them with and the lowest score of each that can still matter.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +112,7 @@ def search_blocks(blocks: DataFrame, queries: DataFrame, width: int, k: int) ->
                 points = np.frombuffer(row["vectors"]).reshape(-1, width)
                 asked = np.frombuffer(row["q_vectors"]).reshape(-1, width)
                 out = []
-                for query, about in zip(zip(own.tolist(), asked), asked @ points.T):
+                for *query, floor, about in zip(own.tolist(), asked, row["q_floors"], asked @ points.T):
                     near = np.arange(len(ids))
                     if len(ids) > k + 1:
                         # Rounding may reorder near-ties, so all of them are summed again.
@@ -119,13 +121,14 @@ def search_blocks(blocks: DataFrame, queries: DataFrame, width: int, k: int) ->
                     near = near[ids[near] != query[0]]
                     scores = inner_products(points[near], query[1])
                     best = np.lexsort((ids[near], -scores))[:k]
+                    best = best[scores[best] >= floor]
                     out.append((np.full(len(best), query[0]), ids[near][best], scores[best]))
                 if out:
                     yield pa.RecordBatch.from_pydict(dict(zip(
                         ("query_id", "vec_id", "score"), map(np.concatenate, zip(*out)))))
 
     return (blocks.select("ordering", "block", "ids", "vectors").join(queries, ["ordering", "block"])
-            .select("ids", "vectors", "q_ids", "q_vectors")
+            .select("ids", "vectors", "q_ids", "q_vectors", "q_floors")
             .mapInArrow(search, "query_id long, vec_id long, score double"))
 
 
@@ -138,7 +141,8 @@ def window_reach(blocks: DataFrame, vectors: DataFrame, width: int, k: int) -> i
     spark = blocks.sparkSession
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_QUERIES).select("id", "v").toArrow()
     packed = spark.createDataFrame([(0, sample["id"].to_pylist(), bytearray(
-        matrix(sample["v"], width).tobytes()))], "ordering int, q_ids array<long>, q_vectors binary")
+        matrix(sample["v"], width).tobytes()), [float("-inf")] * len(sample))],
+        "ordering int, q_ids array<long>, q_vectors binary, q_floors array<double>")
     everywhere = blocks.where("ordering = 0").select("ordering", "block").join(F.broadcast(packed), "ordering")
     truth = best_per_query(search_blocks(blocks, everywhere, width, k), k).toPandas()
     if truth.empty:
@@ -174,20 +178,31 @@ def nearest(vectors: DataFrame, queries: Column, k: int, key: str = "vec_id",
     blocks = cut(build_blocks(table, width, total, float(np.sqrt(mean / width)), seed))
     reach = window_reach(blocks, table, width, k)
 
+    first = table.orderBy(F.xxhash64("id"), "id").limit(FLOOR_VECTORS).select("id", "v").toArrow()
+    first_ids, first_vectors = first["id"].to_numpy(), matrix(first["v"], width)
+
+    def floors(ids: np.ndarray, points: np.ndarray) -> np.ndarray:
+        if len(first_ids) <= k:
+            return np.full(len(ids), -np.inf)
+        scores = np.where(ids[:, None] == first_ids, -np.inf, points @ first_vectors.T)
+        kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
+        return kth - 1e-9 * (1 + np.abs(kth))
+
     def pick_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 asked = np.array(row["is_query"], dtype=bool)
                 if asked.any():
+                    ids = np.array(row["ids"])[asked]
                     points = np.frombuffer(row["vectors"]).reshape(-1, width)[asked]
                     yield pa.RecordBatch.from_pydict({
                         "ordering": pa.array([row["ordering"]], pa.int32()),
                         "from": pa.array([row["block"]], pa.int32()),
-                        "q_ids": [np.array(row["ids"])[asked].tolist()],
+                        "q_ids": [ids.tolist()], "q_floors": [floors(ids, points).tolist()],
                         "q_vectors": pa.array([points.tobytes()], pa.binary())})
 
     asked = blocks.select("ordering", "block", "ids", "is_query", "vectors").mapInArrow(
-        pick_queries, "ordering int, from int, q_ids array<long>, q_vectors binary")
-    sent = asked.select("ordering", "q_ids", "q_vectors", F.explode(F.sequence(
+        pick_queries, "ordering int, from int, q_ids array<long>, q_floors array<double>, q_vectors binary")
+    sent = asked.select("ordering", "q_ids", "q_vectors", "q_floors", F.explode(F.sequence(
         F.col("from") - reach, F.col("from") + reach)).alias("block"))
     return best_per_query(search_blocks(blocks, sent, width, k), k)
