@@ -99,6 +99,20 @@ def build_blocks(vectors: DataFrame, width: int, total: int, spread: float, seed
     return blocks.join(numbers, ["ordering", "part", "number"]).drop("part", "number")
 
 
+def best_in_block(ids: np.ndarray, points: np.ndarray, own: int, query: np.ndarray,
+                  about: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of a query's ``k`` best; ``about`` holds all scores but for rounding."""
+    near = np.arange(len(ids))
+    if len(ids) > k + 1:
+        # Rounding may reorder near-ties, so all of them are summed again.
+        least = np.partition(about, -k - 1)[-k - 1]
+        near = np.flatnonzero(about >= least - 1e-12 * (1 + np.abs(about).max()))
+    near = near[ids[near] != own]
+    scores = inner_products(points[near], query)
+    best = np.lexsort((ids[near], -scores))[:k]
+    return ids[near][best], scores[best]
+
+
 def search_blocks(blocks: DataFrame, queries: DataFrame, width: int, k: int) -> DataFrame:
     """``query_id, vec_id, score`` of the ``k`` best for each query in each block it meets.
 
@@ -113,16 +127,9 @@ def search_blocks(blocks: DataFrame, queries: DataFrame, width: int, k: int) ->
                 asked = np.frombuffer(row["q_vectors"]).reshape(-1, width)
                 out = []
                 for *query, floor, about in zip(own.tolist(), asked, row["q_floors"], asked @ points.T):
-                    near = np.arange(len(ids))
-                    if len(ids) > k + 1:
-                        # Rounding may reorder near-ties, so all of them are summed again.
-                        least = np.partition(about, -k - 1)[-k - 1]
-                        near = np.flatnonzero(about >= least - 1e-12 * (1 + np.abs(about).max()))
-                    near = near[ids[near] != query[0]]
-                    scores = inner_products(points[near], query[1])
-                    best = np.lexsort((ids[near], -scores))[:k]
-                    best = best[scores[best] >= floor]
-                    out.append((np.full(len(best), query[0]), ids[near][best], scores[best]))
+                    found, scores = best_in_block(ids, points, *query, about, k)
+                    kept = scores >= floor
+                    out.append((np.full(kept.sum(), query[0]), found[kept], scores[kept]))
                 if out:
                     yield pa.RecordBatch.from_pydict(dict(zip(
                         ("query_id", "vec_id", "score"), map(np.concatenate, zip(*out)))))
@@ -188,6 +195,13 @@ def nearest(vectors: DataFrame, queries: Column, k: int, key: str = "vec_id",
         kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
         return kth - 1e-9 * (1 + np.abs(kth))
 
+    def compare_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, query in zip(batch["id"].to_pylist(), matrix(batch["v"], width)):
+                ids, scores = best_in_block(first_ids, first_vectors, own, query, first_vectors @ query, k)
+                yield pa.RecordBatch.from_pydict(
+                    {"query_id": np.full(len(ids), own), "vec_id": ids, "score": scores})
+
     def pick_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -205,4 +219,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int, key: str = "vec_id",
         pick_queries, "ordering int, from int, q_ids array<long>, q_floors array<double>, q_vectors binary")
     sent = asked.select("ordering", "q_ids", "q_vectors", "q_floors", F.explode(F.sequence(
         F.col("from") - reach, F.col("from") + reach)).alias("block"))
-    return best_per_query(search_blocks(blocks, sent, width, k), k)
+    # What the first comparison found stands too, so no query is left with fewer than k.
+    found = table.where("is_query").select("id", "v").mapInArrow(
+        compare_first, "query_id long, vec_id long, score double")
+    return best_per_query(found.unionByName(search_blocks(blocks, sent, width, k)), k)
