@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterscope.llm.tokens import release_encoders
+from rosterscope.llm.tokens import release_encoders, text_batches
 from rosterscope.storage import cut
 
 HASH_SEED = 42
@@ -51,7 +51,7 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
     @F.pandas_udf("long")
     def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         release_encoders()
-        for texts in batches:
+        for texts in text_batches(batches):
             yield pd.Series([simhash(t or b"", shingle) for t in texts], dtype="int64")
 
     return fingerprints(text.cast("binary"))

@@ -9,6 +9,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,13 +90,25 @@ def small_text_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
 
 
+def text_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The batches, each one's memory given back to the system once it is worked through.
+
+    Allocators otherwise keep what the longest texts needed for as long as the worker lives.
+    """
+    for texts in batches:
+        yield texts
+        del texts
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+
 def token_ids(text: Column, tokenizer: str, end_id: int | None = None) -> Column:
     """Binary column of a text's ids, followed by ``end_id``; a null text is empty."""
     tail = b"" if end_id is None else np.array([end_id], dtype=ID_TYPE).tobytes()
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in text_batches(batches):
             filled = texts.fillna("").tolist()
             yield pd.Series([ids + tail for k in range(0, len(filled), TEXTS_PER_CALL)
                              for ids in encoder(tokenizer).encode(filled[k:k + TEXTS_PER_CALL])],
@@ -108,7 +121,7 @@ def token_count(text: Column, tokenizer: str) -> Column:
     """Number of tokens of a text; a null text has none."""
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in text_batches(batches):
             filled = texts.fillna("").tolist()
             yield pd.Series([len(ids) // ID_BYTES
                              for k in range(0, len(filled), TEXTS_PER_CALL)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterscope.llm.tokens import release_encoders
+from rosterscope.llm.tokens import release_encoders, text_batches
 
 GRAM_SIZES = (3, 4, 5, 6)
 BUCKETS = 1 << 22
@@ -193,7 +193,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         release_encoders()
-        for texts in batches:
+        for texts in text_batches(batches):
             yield pd.Series(model.score(texts.fillna("").tolist()))
 
     return score(text)
