@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from rosterscope.config import DEFAULT_MAX_GAP_PCT, MAX_SLOTS_PER_SIDE, SCOPE
 from rosterscope.functions import is_blank, round_half_even
-from rosterscope.storage import cut, reuse
+from rosterscope.operators.ranking import ordered_offsets, value_bucket
+from rosterscope.storage import cut
 
 SIDES = ("A", "B")
 
@@ -47,35 +48,30 @@ def side_names(offers: DataFrame, legs: DataFrame, scope=SCOPE) -> DataFrame:
 def side_summary(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope=SCOPE) -> DataFrame:
     """One row per (trade, side value) of the legs, with everything trades are judged by.
 
-    The legs are read once: repeated rows collapse per (trade, side, slot) keeping their
-    copy count, and the distinct non-blank names of each side resolve against the
-    per-name totals of the offer's scope in a single many-to-one join.
+    The legs are read and dealt out by trade once: repeated rows collapse per (trade,
+    side, slot), slots collapse per name (all blank ones together), and names resolve
+    against the per-name totals of the offer's scope in a single many-to-one join.
 
     Columns: ``trade_id, side``, scope (null without an offer), ``leg_rows`` (repeats
     included), ``n_slots`` (distinct non-blank slots), ``n_names``, ``n_rows``,
     ``total_score``, ``mean_value`` and ``unknown`` (a name without a scored row).
     """
-    slots = (legs.groupBy("trade_id", "side", "slot")
+    slots = (legs.select("trade_id", "side", "slot", F.when(~is_blank("name"), F.col("name")).alias("name"))
+             .repartition("trade_id").groupBy("trade_id", "side", "slot")
              .agg(F.first("name").alias("name"), F.count(F.lit(1)).alias("_copies")))
-    slots = reuse(slots)
-    nonblank = ~is_blank("name")
-    per_slot = slots.groupBy("trade_id", "side").agg(
-        F.sum("_copies").alias("leg_rows"), F.count_if(nonblank).alias("n_slots"))
-    names = slots.where(nonblank).select("trade_id", "side", "name").distinct()
+    names = slots.groupBy("trade_id", "side", "name").agg(
+        F.sum("_copies").alias("_copies"), F.count("name").alias("_slots"))
     offer_scope = distinct_offers(offers).select("trade_id", *scope)
     resolved = (names.join(offer_scope, "trade_id", "left")
                 .join(name_totals(scored, scope), on=[*scope, "name"], how="left"))
-    per_name = resolved.groupBy("trade_id", "side").agg(
+    return resolved.groupBy("trade_id", "side").agg(
         *[F.first(c).alias(c) for c in scope],
-        F.count(F.lit(1)).alias("n_names"),
+        F.sum("_copies").alias("leg_rows"), F.sum("_slots").alias("n_slots"),
+        F.count("name").alias("n_names"),
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("n_rows"),
         F.coalesce(F.sum("_score_sum"), F.lit(0.0)).alias("total_score"),
         (F.sum("_value_sum") / F.sum("_value_n")).alias("mean_value"),
-        F.max(F.col("_rows").isNull()).alias("unknown"))
-    return per_slot.join(per_name, ["trade_id", "side"], "left").select(
-        "trade_id", "side", *scope, "leg_rows", "n_slots",
-        F.coalesce("n_names", F.lit(0)).cast("long").alias("n_names"), "n_rows", "total_score",
-        "mean_value", F.coalesce("unknown", F.lit(False)).alias("unknown"))
+        F.max(F.col("name").isNotNull() & F.col("_rows").isNull()).alias("unknown"))
 
 
 def trade_side_totals(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope=SCOPE,
@@ -126,24 +122,22 @@ def gap_pct_expr(a, b) -> F.Column:
 
 
 def evaluate_trades(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope=SCOPE,
-                    max_gap_pct=DEFAULT_MAX_GAP_PCT) -> DataFrame:
+                    max_gap_pct=DEFAULT_MAX_GAP_PCT, summary: DataFrame | None = None) -> DataFrame:
     """Judge every trade with an offer and non-blank legs on both sides.
 
     ``valid`` is ``gap_pct <= max_gap_pct`` (inclusive, unrounded) for well-formed trades
     and null otherwise.  ``max_gap_pct`` may be a Column, for a per-row threshold.
+    ``summary`` is the trades' ``side_summary``, where the caller has it already.
     """
-    summary = reuse(side_summary(offers, legs, scored, scope))
-    totals = trade_side_totals(offers, legs, scored, scope, summary)
-    sides = totals.groupBy("trade_id", *scope).agg(
-        *[F.max(F.when(F.col("side") == s, F.col("total_score"))).alias(f"total_{s.lower()}")
-          for s in SIDES],
-        *[F.max(F.when(F.col("side") == s, F.col("mean_value"))).alias(f"mean_value_{s.lower()}")
-          for s in SIDES],
-        F.count(F.lit(1)).alias("_n_sides"))
-    both = sides.where(F.col("_n_sides") == len(SIDES))
-    facts = summary.groupBy("trade_id").agg(
+    summary = side_summary(offers, legs, scored, scope) if summary is None else summary
+    named = F.col("side").isin(*SIDES) & (F.col("n_names") > 0) & F.col(scope[0]).isNotNull()
+    trades = summary.groupBy("trade_id").agg(
+        *[F.max(c).alias(c) for c in scope],
+        *[F.max(F.when(named & (F.col("side") == s), F.col(value))).alias(f"{name}_{s.lower()}")
+          for name, value in (("total", "total_score"), ("mean_value", "mean_value")) for s in SIDES],
+        F.count_if(named).alias("_n_sides"),
         (~F.max(F.col("n_slots") > MAX_SLOTS_PER_SIDE) & ~F.max("unknown")).alias("well_formed"))
-    judged = both.join(facts, on="trade_id", how="left")
+    judged = trades.where(F.col("_n_sides") == len(SIDES))
     limit = max_gap_pct if isinstance(max_gap_pct, F.Column) else F.lit(float(max_gap_pct))
     return judged.withColumn("gap_pct", gap_pct_expr("total_a", "total_b")).select(
         "trade_id", *scope, "total_a", "total_b", "mean_value_a", "mean_value_b", "gap_pct",
@@ -162,9 +156,10 @@ def trade_detail(offers: DataFrame, legs: DataFrame, scored: DataFrame, judged:
         round_half_even("score", 2).alias("score"), "market_value", "fantasy_avg")
 
 
-def quarantine(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope=SCOPE) -> DataFrame:
+def quarantine(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope=SCOPE,
+               summary: DataFrame | None = None) -> DataFrame:
     """Trades that cannot be judged fairly, with every reason that applies (sorted)."""
-    f = leg_facts(offers, legs, scored, scope)
+    f = leg_facts(offers, legs, scored, scope, summary)
     reasons = F.array_compact(F.array(
         F.when(~F.col("has_offer"), F.lit("no_offer")),
         F.when(F.col("has_offer") & ~F.col("has_legs"), F.lit("no_legs")),
@@ -225,22 +220,21 @@ def balancing_suggestions(offers: DataFrame, legs: DataFrame, scored: DataFrame,
     trades = trades.join(m, on="trade_id", how="left").withColumn("_m", F.coalesce("_m", F.lit(0)))
 
     cands = (name_totals(scored, scope).where(F.col("_score_sum") > 0)
-             .select(*scope, "name", F.col("_score_sum").alias("_c")))
-    # One ordered list per scope: candidates (kind 0) and trade markers at D (kind 1).
-    marks = trades.select(*scope, F.col("_d").alias("_c"), F.lit(1).alias("_kind"), "trade_id")
-    merged = cands.select(*scope, "_c", F.lit(0).alias("_kind"), F.lit(None).cast("long")
-                          .alias("trade_id"), "name").unionByName(
-        marks.withColumn("name", F.lit(None).cast("string")))
-    order_down = Window.partitionBy(*scope).orderBy("_c", "_kind", F.col("name").desc()) \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    order_up = Window.partitionBy(*scope).orderBy("_c", "_kind", F.col("name").asc()) \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    is_cand = (F.col("_kind") == 0).cast("long")
-    merged = cut(merged.withColumn("_idx_down", F.sum(is_cand).over(order_down))
-                 .withColumn("_idx_up", F.sum(is_cand).over(order_up)))
-    cand_idx = merged.where(F.col("_kind") == 0).select(*scope, "name", "_c", "_idx_down", "_idx_up")
-    pos = merged.where(F.col("_kind") == 1).select("trade_id", F.col("_idx_down").alias("_pos"))
-    trades = cut(trades.join(pos, on="trade_id"))
+             .select(*scope, "name", F.col("_score_sum").alias("_worth")))
+    # One ordered list per scope: candidates count 1, each distinct D marks its place with 0.
+    # Equal scores are listed by falling name below D and by rising name above it.
+    marks = trades.select(*scope, F.col("_d").alias("_worth")).distinct()
+    listed = cut(cands.withColumn("_one", F.lit(1)).unionByName(
+        marks.withColumns({"name": F.lit(None).cast("string"), "_one": F.lit(0)})))
+    for index, by_name in (("_idx_down", F.col("name").desc()), ("_idx_up", F.col("name").asc())):
+        listed = ordered_offsets(listed, scope, ["_worth", F.col("_one").desc(), by_name], "_one",
+                                 value_bucket(F.col("_worth")))
+        listed = cut(listed.withColumn(index, F.col("_below") + F.col("_one")).drop("_below", "_total"))
+    cand_idx = listed.where(F.col("_one") == 1).select(
+        *scope, "name", F.col("_worth").alias("_c"), "_idx_down", "_idx_up")
+    pos = listed.where(F.col("_one") == 0).select(
+        *scope, F.col("_worth").alias("_d"), F.col("_idx_down").alias("_pos"))
+    trades = cut(trades.join(pos, on=[*scope, "_d"]))
 
     below = (trades.withColumn("_idx_down", F.explode(F.sequence(
         F.greatest(F.col("_pos") - F.col("_m"), F.lit(1).cast("long")), F.col("_pos"))))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterscope.operators.trades import evaluate_trades, quarantine
+from rosterscope.operators.trades import evaluate_trades, quarantine, side_summary
 from rosterscope.sources import workbooks as wb
 from rosterscope.storage import reuse
 from rosterscope.streaming.sink import write_epoch
@@ -95,13 +95,18 @@ def start_trade_verdict_stream(offers: DataFrame, legs: DataFrame, scored: DataF
     """Judge offers as they arrive against static legs and scored players.
 
     Each offer is judged once (re-deliveries are dropped by ``trade_id``); verdicts are
-    upserted by ``trade_id`` and malformed arrivals go to the quarantine table.
+    upserted by ``trade_id`` and malformed arrivals go to the quarantine table.  Legs are
+    read within the range of arrived ids, so a table clustered by ``trade_id`` is read in part.
     """
     def batch(df, epoch_id):
         arrived = reuse(df)
-        trade_legs = legs.join(arrived.select("trade_id"), "trade_id", "left_semi")
-        write_epoch(evaluate_trades(arrived, trade_legs, scored), table_dir, epoch_id)
-        write_epoch(quarantine(arrived, trade_legs, scored), quarantine_dir, epoch_id)
+        low, high = arrived.agg(F.min("trade_id"), F.max("trade_id")).first()
+        trade_legs = legs.where(F.col("trade_id").between(F.lit(low), F.lit(high))).join(
+            arrived.select("trade_id"), "trade_id", "left_semi")
+        sides = reuse(side_summary(arrived, trade_legs, scored))
+        write_epoch(evaluate_trades(arrived, trade_legs, scored, summary=sides), table_dir, epoch_id)
+        write_epoch(quarantine(arrived, trade_legs, scored, summary=sides), quarantine_dir, epoch_id)
+        sides.unpersist()
         arrived.unpersist()
 
     return _start(offers.dropDuplicates(["trade_id"]), "append", batch, checkpoint_dir,

@@ -182,6 +182,22 @@ def test_trade_edge_cases(spark):
     assert reasons == {7: ["one_sided"], 8: ["unknown_name"], 9: ["side_over_7"]}
 
 
+def test_a_leg_on_an_unknown_side_is_still_a_leg(spark):
+    scored = scoring.score_players(*fx.sheets(spark))
+    offers, legs = fx.legs_for(spark, {1: ([], []), 2: ([], []), 3: ([""], [])})
+    legs = legs.union(spark.createDataFrame([(1, "C", 1, "p03")], legs.schema))
+    reasons = {r["trade_id"]: r["reasons"] for r in trades.quarantine(offers, legs, scored).collect()}
+    assert reasons == {1: ["bad_side"], 2: ["no_legs"], 3: ["no_legs"]}
+
+
+def test_players_without_appearances_pass_no_filter(spark):
+    q, s = fx.sheets(spark, stats=_replace(fx.GOLDEN_STATS, "p03", f3=None))
+    scored = scoring.score_players(q, s)
+    assert reports.leaderboard(scored).where("name = 'p03'").count() == 1
+    filtered = reports.leaderboard(reports.filter_players(scored))
+    assert filtered.where("name = 'p03'").count() == 0 and filtered.count() == 9
+
+
 def test_directory_orders_by_code_point_with_nulls_last(spark):
     names = ["b", "B", "a", "é", None, "a", "z", None]
     df = spark.createDataFrame([(1, 2024, n) for n in names],

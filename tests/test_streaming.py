@@ -6,8 +6,13 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from rosterscope.operators import scoring
 from rosterscope.sources.tables import SCHEMAS
 from rosterscope.streaming import jobs, sink
+from tests import fixtures as fx
+from tests.test_workbooks import QUOTES, STATS, make_xlsx
 
 T0 = dt.datetime(2024, 9, 1)
 
@@ -45,6 +50,35 @@ def test_status_stream_restart_with_late_and_repeated_updates(spark):
     assert got == {100: ("accepted", 3), 200: ("accepted", 2)}
 
 
+def test_verdict_stream_restart_judges_every_offer_once(spark, tmp_path):
+    landing, table, bad, ckpt = (str(tmp_path / d) for d in ("landing", "table", "bad", "ckpt"))
+    scored = scoring.score_players(*fx.sheets(spark))
+    offers, legs = fx.legs_for(spark, fx.GOLDEN_TRADES | {7: (["p03"], [])})
+    for name, ids in (("a", (1, 2, 7)), ("b", (2, 3, 4, 5, 6))):     # offer 2 is delivered twice
+        offers.where(F.col("trade_id").isin(*ids)).coalesce(1).write.parquet(f"{landing}/{name}")
+        stream = spark.readStream.schema(SCHEMAS["trade_offers"]).parquet(landing + "/*")
+        jobs.start_trade_verdict_stream(stream, legs, scored, table, bad, ckpt).awaitTermination()
+    judged = sink.read_appended(spark, table).select("trade_id", "valid").collect()
+    assert sorted(map(tuple, judged)) == [(t, e[-1]) for t, e in fx.GOLDEN_TRADES.items()]
+    refused = sink.read_appended(spark, bad).collect()
+    assert [(r["trade_id"], r["reasons"]) for r in refused] == [(7, ["one_sided"])]
+
+
+def test_workbook_stream_restart_reads_every_file_once(spark, tmp_path):
+    landing, table, bad, ckpt = (str(tmp_path / d) for d in ("landing", "table", "bad", "ckpt"))
+    quotes, stats = make_xlsx(QUOTES), make_xlsx(STATS)
+    loads = {"a": [("q.xlsx", quotes), ("broken.xlsx", b"made-up text, not a workbook")],
+             "b": [("q.xlsx", quotes), ("s.xlsx", stats)]}           # q.xlsx lands twice
+    for name, files in loads.items():
+        rows = [(path, T0, len(content), content) for path, content in files]
+        spark.createDataFrame(rows, SCHEMAS["workbook_files"]).coalesce(1).write.parquet(f"{landing}/{name}")
+        stream = spark.readStream.schema(SCHEMAS["workbook_files"]).parquet(landing + "/*")
+        jobs.start_workbook_ingest_stream(stream, table, bad, ckpt).awaitTermination()
+    found = sorted((r["path"], r["row_ord"]) for r in sink.read_appended(spark, table).collect())
+    assert found == [("q.xlsx", 1), ("q.xlsx", 3), ("s.xlsx", 1), ("s.xlsx", 2)]
+    assert [r["path"] for r in sink.read_appended(spark, bad).collect()] == ["broken.xlsx"]
+
+
 def test_daily_counts_count_redelivered_offers_once(spark):
     base = tempfile.mkdtemp(prefix="offer-stream-")
     landing, table, ckpt = (os.path.join(base, d) for d in ("landing", "table", "ckpt"))

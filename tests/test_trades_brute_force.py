@@ -22,7 +22,7 @@ def _league(spark, seed=7):
             name = f"n{i:02d}"
             for _ in range(1 if i % 7 else 2):       # some names have two scored rows
                 k += 1
-                score = None if i == 13 else float(rnd.choice([0, 50, 120, 120, 300, rnd.randint(1, 900)]))
+                score = None if i == 13 else float(rnd.choice([0, 50, 120, 120, 256, 256, 300, rnd.randint(1, 900)]))
                 rows.append((lg, 2024, k, k, name, "Att", "T", score, float(rnd.randint(1, 99))))
     scored = spark.createDataFrame(rows, SCORED)
     offers, legs = [], []

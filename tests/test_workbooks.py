@@ -39,6 +39,8 @@ def make_xlsx(rows, shared=True, second_sheet=True):
                 else:
                     cells.append(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">'
                                  f'{escape(v)}</t></is></c>')
+            elif isinstance(v, dt.date):
+                cells.append(f'<c r="{ref}" t="d"><v>{v.isoformat()}</v></c>')
             else:
                 cells.append(f'<c r="{ref}"><v>{v}</v></c>')
         cells_xml.append(f'<row r="{rn}">{"".join(cells)}</row>')
@@ -119,6 +121,36 @@ def test_scope_needs_one_good_file_of_each_kind(spark):
     assert "up/league=6/season=2024/q.xlsx" in reasons
 
 
+def damaged(content):
+    """The workbook with its first sheet's compressed data broken on purpose."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name))
+        sheet = new.getinfo("xl/worksheets/sheet1.xml")
+    broken = bytearray(out.getvalue())
+    broken[sheet.header_offset + 30 + len(sheet.filename)] = 0xFF
+    return bytes(broken)
+
+
+def encrypted(content):
+    """The workbook with all of its parts marked as encrypted."""
+    parts = content.split(b"PK\x01\x02")
+    return b"PK\x01\x02".join([parts[0], *[p[:4] + bytes([p[4] | 1]) + p[5:] for p in parts[1:]]])
+
+
+def test_damaged_and_encrypted_files_do_not_stop_the_others(spark):
+    quotes = [*QUOTES[:2], [1, "Att", "rossi", "", 15, 14, 60.5, dt.date(2024, 9, 1)]]
+    files = _files(spark, [("good.xlsx", make_xlsx(quotes)), ("damaged.xlsx", damaged(make_xlsx(quotes))),
+                           ("locked.xlsx", encrypted(make_xlsx(quotes)))])
+    rows = [(r["path"], r["name"], r["team"], r["quote"]) for r in jobs.ingest(files).collect()]
+    assert rows == [("good.xlsx", "rossi", None, 15.0)]
+    readable = {r["path"]: r["readable"] for r in jobs.check(files).collect()}
+    assert readable == {"good.xlsx": True, "damaged.xlsx": False, "locked.xlsx": False}
+    _, quarantine = jobs.score_workbooks(files)
+    assert {"damaged.xlsx", "locked.xlsx"} <= {r["path"] for r in quarantine.collect()}
+
+
 def test_parser_handles_rich_text_and_missing_cell_refs():
     content = make_xlsx(QUOTES)
     parsed = wb.parse_workbook("x", content)
