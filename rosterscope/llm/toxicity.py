@@ -57,7 +57,7 @@ def gram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(chars) < n:
             break
         # A blank may only be an n-gram's first or last character.
-        inner = inner[:-1] | (blank[1:len(blank) - n + 2] if n > 2 else False)
+        inner = inner[:-1] | (blank[n - 2:-1] if n > 2 else False)
         hashed = hashed[:-1] * np.uint32(0x01000193) + chars[n - 1:] * np.uint32(0x9E3779B1)
         if n in GRAM_SIZES:
             keep = np.flatnonzero(~inner)

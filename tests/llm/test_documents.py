@@ -165,6 +165,16 @@ def test_toxicity_is_learned_and_reaches_unseen_forms(spark):
     assert toxicity.score_toxicity(df.limit(0), toxicity.fit_from_labels(df.limit(0), labels)).count() == 0
 
 
+def test_ngrams_stay_within_words_and_texts():
+    texts = ["one two a b three", "", "x", "four  five\tsix", "sevens"]
+    grams = {(i, n, f" {word} "[k:k + n]) for i, text in enumerate(texts) for word in text.split()
+             for n in toxicity.GRAM_SIZES for k in range(len(word) + 3 - n)}
+    buckets, owner = toxicity.gram_buckets(texts)
+    assert Counter(owner.tolist()) == Counter(i for i, _, _ in grams)
+    alone = [sorted(toxicity.gram_buckets([t])[0].tolist()) for t in texts]
+    assert alone == [sorted(buckets[owner == i].tolist()) for i in range(len(texts))]
+
+
 def test_urls_follow_the_longest_rule_or_the_model(spark):
     cases = {"https://WWW.Example.ORG/en/12?x#y": ("www.example.org", "/en/12", "example.org/en/1", "block"),
              "http://example.org/es/a": ("example.org", "/es/a", "example.org/es/", "block"),
