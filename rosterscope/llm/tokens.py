@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 ID_TYPE = "<u4"
 ID_BYTES = 4
-# Words whose ids a worker remembers before it starts anew (about 100 MB).
-REMEMBERED_WORDS = 1 << 19
+# Words whose ids a worker remembers before it forgets those not in use (about 50 MB).
+REMEMBERED_WORDS = 1 << 18
 WORDS_PER_CALL = 2000
 
 
@@ -61,8 +61,7 @@ class TextEncoder:
         needed = set(chain.from_iterable(w[1:] for w in split if w))
         missing = needed.difference(self.words)
         if len(self.words) + len(missing) > REMEMBERED_WORDS:
-            self.words.clear()
-            missing = needed
+            self.words = {w: self.words[w] for w in needed.intersection(self.words)}
         self.learn(list(missing))
         return [self.ids(t) if w is None else
                 b"".join([self.ids(w[0]), *map(self.words.__getitem__, w[1:])])
@@ -80,7 +79,7 @@ def release_encoders() -> None:
     encoder.cache_clear()
 
 
-TEXTS_PER_CALL = 500
+TEXTS_PER_CALL = 200
 # Rows that Spark hands to a Python worker at once, where they hold whole texts.
 TEXTS_PER_BATCH = 1000
 
