@@ -37,8 +37,12 @@ SLACK = 1e-6
 
 
 def quantized(vector: Column, levels: int = 256) -> Column:
-    """Each component ``x`` as ``floor(levels * x)``."""
-    return F.transform(vector, lambda x: F.floor(x.cast("double") * levels).cast("double"))
+    """Each component ``x`` as ``floor(levels * x)``; null for a vector that is not usable.
+
+    ``floor`` turns NaN and infinity into ordinary numbers, so they are looked for before.
+    """
+    return F.when(usable(vector), F.transform(
+        vector, lambda x: F.floor(x.cast("double") * levels).cast("double")))
 
 
 def lengthened(vectors: np.ndarray, square: float) -> np.ndarray:

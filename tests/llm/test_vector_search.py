@@ -57,6 +57,15 @@ def test_exact_search_equals_brute_force(spark, clustered, monkeypatch):
     assert found == brute_force(clustered, lambda i: i % 5 == 0, 5)
 
 
+def test_quantizing_keeps_unusable_vectors_out(spark):
+    vectors = {0: [0.5, 0.25], 1: [0.25, -0.5], 2: [0.126, 0.5]}
+    whole = {i: np.floor(np.array(v) * 256).tolist() for i, v in vectors.items()}
+    # Made up for the test: each would be a best result if its bad component became a number.
+    vectors |= {3: [9.0, float("nan")], 4: [9.0, float("inf")], 5: [float("-inf"), 9.0], 6: [9.0, None], 7: None}
+    df = table(spark, vectors).withColumn("vector", exact_search.quantized(F.col("vector")))
+    assert results(exact_search.top_k(df, F.lit(True), 2)) == brute_force(whole, lambda i: True, 2)
+
+
 def test_pages_skip_leaves_that_cannot_matter(monkeypatch):
     monkeypatch.setattr(exact_search, "LEAF_VECTORS", 10)
     rng = np.random.default_rng(0)
