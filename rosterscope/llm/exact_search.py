@@ -10,12 +10,16 @@ a node can hold, so most distances that cannot matter are never computed.
 Spark holds the pages as rows.  A block of queries goes to the routing vectors whose ball
 it may need and meets their pages in a join; each query then visits a page's leaves from
 the nearest on, until none can beat its k-th best.
+
+Doubles cannot hold inner products of vectors with very large components exactly.  Those
+vectors stay outside the tree: blocks of them are compared with every query in integers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from io import BytesIO
+from operator import mul
 
 import numpy as np
 import pandas as pd
@@ -32,6 +36,9 @@ ROUTING_VECTORS = 1024
 QUERIES_PER_BLOCK = 1024
 # Inner products stay exact in doubles while components stay below this.
 LARGEST = 1 << 20
+LARGE_BLOCK_VECTORS = 1024
+# Room for any sum of products of two doubles.
+SORTABLE_BYTES = 264
 # Distances are rounded, scores are not: bounds give way by this much.
 SLACK = 1e-6
 
@@ -41,8 +48,11 @@ def quantized(vector: Column, levels: int = 256) -> Column:
 
     ``floor`` turns NaN and infinity into ordinary numbers, so they are looked for before.
     """
-    return F.when(usable(vector), F.transform(
-        vector, lambda x: F.floor(x.cast("double") * levels).cast("double")))
+    def whole(x: Column) -> Column:
+        # From 2**53 on every double is whole, and soon too large for floor's result.
+        return F.when(F.abs(x) < 2.0 ** 53, F.floor(x).cast("double")).otherwise(x)
+
+    return F.when(usable(vector), F.transform(vector, lambda x: whole(x.cast("double") * levels)))
 
 
 def lengthened(vectors: np.ndarray, square: float) -> np.ndarray:
@@ -112,26 +122,116 @@ def search_page(page: dict, query: np.ndarray, own: int, to_center: float, k: in
     return ids, scores
 
 
+def sortable(score: int) -> bytes:
+    """Bytes that sort as the whole numbers do that they stand for."""
+    return (score + (1 << 8 * SORTABLE_BYTES - 1)).to_bytes(SORTABLE_BYTES, "big")
+
+
+def as_double(score: int) -> float:
+    """The nearest double, infinity beyond the largest."""
+    try:
+        return float(score)
+    except OverflowError:
+        return float("inf") if score > 0 else float("-inf")
+
+
+def best_in_integers(ids: np.ndarray, vectors: np.ndarray, own: int, query: np.ndarray,
+                     k: int) -> list[tuple[int, int]]:
+    """Score and id of the query's ``k`` best, whatever the size of the components."""
+    near = np.flatnonzero(ids != own)
+    if len(near) > k:
+        # Doubles tell which may be among the best; only those are summed in integers.
+        others = vectors[near] / max(np.abs(vectors).max(), 1)
+        asked = query / max(np.abs(query).max(), 1)
+        about = others @ asked
+        error = (len(query) + 4) * np.finfo(float).eps * (np.abs(others) @ np.abs(asked)) + 1e-300
+        near = near[about + error >= np.partition(about - error, -k)[-k]]
+    whole = [int(x) for x in query.tolist()]
+    scores = [sum(map(mul, whole, map(int, row))) for row in vectors[near].tolist()]
+    return sorted(zip(scores, ids[near].tolist()), key=lambda x: (-x[0], x[1]))[:k]
+
+
+def search_large(table: DataFrame, width: int, k: int) -> DataFrame:
+    """``query_id, vec_id, exact, score`` of the best pairs in which a vector is ``large``.
+
+    ``exact`` sorts as the exact score does; ``score`` is the nearest double.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), LARGE_BLOCK_VECTORS):
+                batch = whole.slice(at, LARGE_BLOCK_VECTORS)
+                ids, points = batch["id"].to_numpy(), matrix(batch["v"], width)
+                asked, large = (batch[n].to_numpy(zero_copy_only=False) for n in ("is_query", "large"))
+                for kind in np.unique(large):
+                    for role, rows in (("vectors", large == kind), ("queries", (large == kind) & asked)):
+                        if rows.any():
+                            yield pa.RecordBatch.from_pydict({
+                                "role": [role], "large": [bool(kind)], "ids": [ids[rows].tobytes()],
+                                "points": [points[rows].tobytes()]})
+
+    blocks = cut(table.select("id", "v", "is_query", "large").mapInArrow(
+        pack, "role string, large boolean, ids binary, points binary"))
+    asked = blocks.where("role = 'queries'").select(
+        F.col("large").alias("q_large"), F.col("ids").alias("q_ids"), F.col("points").alias("q"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids, points = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["points"])
+                points, queries = points.reshape(-1, width), np.frombuffer(row["q"]).reshape(-1, width)
+                found = [(own, i, sortable(score), as_double(score))
+                         for own, query in zip(np.frombuffer(row["q_ids"], np.int64).tolist(), queries)
+                         for score, i in best_in_integers(ids, points, own, query, k)]
+                if found:
+                    yield pa.RecordBatch.from_pydict(
+                        dict(zip(("query_id", "vec_id", "exact", "score"), map(list, zip(*found)))))
+
+    return (blocks.where("role = 'vectors'").join(asked, F.col("large") | F.col("q_large"))
+            .select("ids", "points", "q_ids", "q")
+            .mapInArrow(search, "query_id long, vec_id long, exact binary, score double"))
+
+
 def top_k(vectors: DataFrame, queries: Column, k: int, key: str = "vec_id",
           vector: str = "vector") -> DataFrame:
     """Each query's ``k`` vectors of highest inner product: ``query_id, rank, vec_id, score``.
 
     ``queries`` is a condition on ``vectors``; a query is never its own result.  Ties go
-    to the smaller key.  Vectors that are null, empty, hold a component that is null or
-    not finite or reaches 2**20, or have a null key, take no part; shorter ones count as
-    filled with zeros.  Components must be whole numbers for scores to be exact.  With
-    fewer than ``k`` other vectors all are returned; an empty table gives no rows.
+    to the smaller key.  Vectors that are null, empty or hold a component that is null or
+    not finite, and null keys, take no part; shorter ones count as filled with zeros.
+    Components must be whole numbers for ranks to be exact; scores are then exact up to
+    2**53 and the nearest double above.  With fewer than ``k`` other vectors all are
+    returned; an empty table gives no rows.
     """
     spark = vectors.sparkSession
-    within = F.forall(vector, lambda x: F.abs(x) < LARGEST)
-    table = cut(vectors.where(usable(F.col(vector)) & within & F.col(key).isNotNull()).select(
+    table = cut(vectors.where(usable(F.col(vector)) & F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"),
         F.coalesce(queries, F.lit(False)).alias("is_query")))
-    square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
-    width, longest, total = table.agg(F.max(F.size("v")), F.max(square), F.count("*")).first()
-    if not total:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-
+    table = table.withColumn("large", F.exists("v", lambda x: F.abs(x) >= LARGEST))
+    square = F.when(~F.col("large"), F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
+    width, longest, total, large = table.agg(
+        F.max(F.size("v")), F.max(square), F.count(square), F.count_if("large")).first()
+    if not total and not large:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+
+    score = F.col("score").cast("double")
+    if total:
+        found = search_tree(table.where(~F.col("large")), width, longest, total, k)
+        if not large:
+            return found.withColumn("score", score)
+    pairs = search_large(table, width, k)
+    if total:
+        exact = F.udf(lambda score: sortable(score), "binary")("score")
+        pairs = pairs.unionByName(found.select("query_id", "vec_id", exact.alias("exact"), score.alias("score")))
+    ranked = best_per_query(pairs.select("query_id", "vec_id", F.struct("exact", "score").alias("score")), k)
+    return ranked.withColumn("score", F.col("score.score"))
+
+
+def search_tree(table: DataFrame, width: int, longest: float, total: int, k: int) -> DataFrame:
+    """``query_id, rank, vec_id, score`` of each query's ``k`` best among ``id, v, is_query``.
+
+    There are ``total`` vectors of up to ``width`` components, the greatest squared length
+    being ``longest``.
+    """
     count = min(ROUTING_VECTORS, -(-total // PAGE_VECTORS) * 4)
     sample = table.orderBy(F.xxhash64("id"), "id").limit(ROUTING_VECTORS).select("id", "v").toArrow()
     sample_ids = sample["id"].to_numpy()

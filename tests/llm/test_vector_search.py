@@ -66,6 +66,28 @@ def test_quantizing_keeps_unusable_vectors_out(spark):
     assert results(exact_search.top_k(df, F.lit(True), 2)) == brute_force(whole, lambda i: True, 2)
 
 
+def test_exact_search_keeps_vectors_with_large_components(spark, monkeypatch):
+    monkeypatch.setattr(exact_search, "LARGE_BLOCK_VECTORS", 16)
+    rng = np.random.default_rng(8)
+    vectors = {i: rng.integers(-300, 300, 4).astype(float).tolist() for i in range(80)}
+    # Near 2**60, so that scores differ by less than a double can tell; some are beyond any long.
+    vectors |= {i: [2.0 ** 60, -(2.0 ** 60), float(i % 7), 1.0] for i in range(80, 120)}
+    vectors |= {120: [2.0 ** 20, 0.0, 0.0, 0.0], 121: [0.0, 3e38, 0.0, -3e38], 122: [1e300] * 4}
+    whole = {i: [int(x) for x in v] for i, v in vectors.items()}
+    found = results(exact_search.top_k(table(spark, vectors), F.col("vec_id") % 3 == 0, 6))
+    for q in range(0, 123, 3):
+        scores = {i: sum(a * b for a, b in zip(whole[q], v)) for i, v in whole.items() if i != q}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:6]
+        assert [i for i, _ in found.pop(q)] == best
+    assert not found
+
+
+def test_quantizing_large_components(spark):
+    df = table(spark, {0: [5000.3, -1e30, 2.0 ** 60, -0.001]})
+    assert df.select(exact_search.quantized(F.col("vector"))).first()[0] == [
+        1280076.0, -256e30, 2.0 ** 68, -1.0]
+
+
 def test_pages_skip_leaves_that_cannot_matter(monkeypatch):
     monkeypatch.setattr(exact_search, "LEAF_VECTORS", 10)
     rng = np.random.default_rng(0)
