@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterscope.llm.curves import hilbert_keys
-from rosterscope.llm.vectors import best_per_query, matrix, usable
+from rosterscope.llm.vectors import best_per_query, matrix, one_per_key, usable
 from rosterscope.storage import cut
 
 ORDERINGS = 4
@@ -170,13 +170,15 @@ def nearest(vectors: DataFrame, queries: Column, k: int, key: str = "vec_id",
     ``queries`` is a condition on ``vectors``; a query is never its own result.  Ties go to
     the smaller key.  Vectors that are null, zero, empty or hold a component that is null
     or not finite, and null keys, take no part; shorter ones count as filled with zeros.
+    Rows that repeat a key count once, with the smallest of their vectors if they differ.
     With fewer than ``k`` other vectors all are returned; an empty table gives no rows.
     """
     spark = vectors.sparkSession
     v = F.col(vector)
-    table = cut(vectors.where(usable(v) & F.exists(v, lambda x: x != 0) & F.col(key).isNotNull()).select(
+    good = usable(v) & F.exists(v, lambda x: x != 0) & F.col(key).isNotNull()
+    table = one_per_key(cut(vectors.where(good).select(
         F.col(key).cast("long").alias("id"), v.cast("array<double>").alias("v"),
-        F.coalesce(queries, F.lit(False)).alias("is_query")))
+        F.coalesce(queries, F.lit(False)).alias("is_query"))))
     square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
     width, mean, total = table.agg(F.max(F.size("v")), F.avg(square), F.count("*")).first()
     if not total:

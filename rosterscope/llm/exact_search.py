@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterscope.llm.vectors import best_per_query, matrix, usable
+from rosterscope.llm.vectors import best_per_query, matrix, one_per_key, usable
 from rosterscope.storage import cut
 
 PAGE_VECTORS = 4096
@@ -198,14 +198,15 @@ def top_k(vectors: DataFrame, queries: Column, k: int, key: str = "vec_id",
     ``queries`` is a condition on ``vectors``; a query is never its own result.  Ties go
     to the smaller key.  Vectors that are null, empty or hold a component that is null or
     not finite, and null keys, take no part; shorter ones count as filled with zeros.
+    Rows that repeat a key count once, with the smallest of their vectors if they differ.
     Components must be whole numbers for ranks to be exact; scores are then exact up to
     2**53 and the nearest double above.  With fewer than ``k`` other vectors all are
     returned; an empty table gives no rows.
     """
     spark = vectors.sparkSession
-    table = cut(vectors.where(usable(F.col(vector)) & F.col(key).isNotNull()).select(
+    table = one_per_key(cut(vectors.where(usable(F.col(vector)) & F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"),
-        F.coalesce(queries, F.lit(False)).alias("is_query")))
+        F.coalesce(queries, F.lit(False)).alias("is_query"))))
     table = table.withColumn("large", F.exists("v", lambda x: F.abs(x) >= LARGEST))
     square = F.when(~F.col("large"), F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
     width, longest, total, large = table.agg(

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterscope.storage import cut
+
 
 def usable(vector: Column) -> Column:
     """Whether a vector has components and all of them are finite numbers."""
@@ -15,6 +17,19 @@ def usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & finite, F.lit(False))
 
 
+def one_per_key(table: DataFrame) -> DataFrame:
+    """``id, v, is_query`` with one row per ``id``: its smallest ``v``, a query if any row was.
+
+    Ids are counted without their vectors; only rows of repeated ids are grouped.
+    """
+    repeated = cut(table.groupBy("id").count().where("count > 1").select("id"))
+    if repeated.isEmpty():
+        return table
+    merged = table.join(repeated, "id", "left_semi").groupBy("id").agg(
+        F.min("v").alias("v"), F.bool_or("is_query").alias("is_query"))
+    return cut(table.join(repeated, "id", "left_anti").unionByName(merged))
+
+
 def matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """Rows of a list column as doubles, filled with zeros up to ``width``."""
     if isinstance(vectors, pa.ChunkedArray):

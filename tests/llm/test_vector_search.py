@@ -141,6 +141,19 @@ def test_few_and_no_vectors(spark, search):
     assert search(table(spark, few).limit(0), F.lit(True), 5).count() == 0
 
 
+@pytest.mark.parametrize("search", [exact_search.top_k, curve_search.nearest])
+def test_repeated_rows_take_no_places(spark, search):
+    rng = np.random.default_rng(3)
+    vectors = {i: rng.integers(-99, 99, 4).astype(float).tolist() for i in range(60)}
+    df = table(spark, vectors)
+    repeated = df.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("vec_id") % 7 + 1))).drop("copy")
+    assert results(search(repeated, F.col("vec_id") % 4 == 0, 5)) == brute_force(
+        vectors, lambda i: i % 4 == 0, 5)
+    differing = df.unionByName(df.withColumn("vector", F.transform("vector", lambda x: x + 1)))
+    assert results(search(differing, F.col("vec_id") % 4 == 0, 5)) == brute_force(
+        vectors, lambda i: i % 4 == 0, 5)
+
+
 @pytest.mark.parametrize("dims,bits", [(1, 5), (2, 4), (3, 3), (4, 2)])
 def test_hilbert_keys_visit_neighbouring_cells(dims, bits):
     cells = np.array(list(itertools.product(range(1 << bits), repeat=dims)))
