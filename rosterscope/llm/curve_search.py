@@ -31,7 +31,8 @@ PROJECTED = 4
 KEY_BITS = 15
 BLOCK_VECTORS = 8192
 SAMPLE_QUERIES = 64
-# Vectors that every query is compared with first; finds below its k-th best there are not sent.
+# Vectors that every query is compared with first, only to learn a score that its k best reach:
+# other blocks than those around its own send no finds below it.
 FLOOR_VECTORS = 4096
 # Share of the sample's true neighbours that the windows must reach.
 RECALL = 0.95
@@ -139,6 +140,22 @@ def search_blocks(blocks: DataFrame, queries: DataFrame, width: int, k: int) ->
             .mapInArrow(search, "query_id long, vec_id long, score double"))
 
 
+def home_reach(blocks: DataFrame, k: int) -> np.ndarray:
+    """Blocks on either side of each block of ordering 0 that with it hold over ``k`` vectors.
+
+    Mostly none; a block at the end of a partition can be small.
+    """
+    sizes = blocks.where("ordering = 0").select("block", F.size("ids").alias("n")).toPandas()
+    ends = np.concatenate([[0], sizes.sort_values("block")["n"].cumsum()])
+    at, homes = np.arange(len(sizes)), np.zeros(len(sizes), dtype=np.int64)
+    wanted = min(k + 1, ends[-1])
+    while True:
+        held = ends[np.minimum(at + homes + 1, len(sizes))] - ends[np.maximum(at - homes, 0)]
+        if (held >= wanted).all():
+            return homes
+        homes[held < wanted] += 1
+
+
 def window_reach(blocks: DataFrame, vectors: DataFrame, width: int, k: int) -> int:
     """Blocks to search on either side of a query's own to reach ``RECALL``.
 
@@ -146,7 +163,9 @@ def window_reach(blocks: DataFrame, vectors: DataFrame, width: int, k: int) -> i
     all blocks of one ordering; what counts is how near they are in their best ordering.
     """
     spark = blocks.sparkSession
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_QUERIES).select("id", "v").toArrow()
+    # Not the hash that orders equal keys: copies of a vector would all come from their first block.
+    sample = (vectors.orderBy(F.xxhash64("id", F.lit("sample")), "id").limit(SAMPLE_QUERIES)
+              .select("id", "v").toArrow())
     packed = spark.createDataFrame([(0, sample["id"].to_pylist(), bytearray(
         matrix(sample["v"], width).tobytes()), [float("-inf")] * len(sample))],
         "ordering int, q_ids array<long>, q_vectors binary, q_floors array<double>")
@@ -185,7 +204,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int, key: str = "vec_id",
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
     blocks = cut(build_blocks(table, width, total, float(np.sqrt(mean / width)), seed))
-    reach = window_reach(blocks, table, width, k)
+    reach, homes = window_reach(blocks, table, width, k), home_reach(blocks, k)
 
     first = table.orderBy(F.xxhash64("id"), "id").limit(FLOOR_VECTORS).select("id", "v").toArrow()
     first_ids, first_vectors = first["id"].to_numpy(), matrix(first["v"], width)
@@ -197,13 +216,6 @@ def nearest(vectors: DataFrame, queries: Column, k: int, key: str = "vec_id",
         kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
         return kth - 1e-9 * (1 + np.abs(kth))
 
-    def compare_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for own, query in zip(batch["id"].to_pylist(), matrix(batch["v"], width)):
-                ids, scores = best_in_block(first_ids, first_vectors, own, query, first_vectors @ query, k)
-                yield pa.RecordBatch.from_pydict(
-                    {"query_id": np.full(len(ids), own), "vec_id": ids, "score": scores})
-
     def pick_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -214,14 +226,18 @@ def nearest(vectors: DataFrame, queries: Column, k: int, key: str = "vec_id",
                     yield pa.RecordBatch.from_pydict({
                         "ordering": pa.array([row["ordering"]], pa.int32()),
                         "from": pa.array([row["block"]], pa.int32()),
+                        # All finds around a query's own block stand, so none is left with fewer than k.
+                        "home": pa.array([-1 if row["ordering"] else homes[row["block"]]], pa.int32()),
                         "q_ids": [ids.tolist()], "q_floors": [floors(ids, points).tolist()],
                         "q_vectors": pa.array([points.tobytes()], pa.binary())})
 
     asked = blocks.select("ordering", "block", "ids", "is_query", "vectors").mapInArrow(
-        pick_queries, "ordering int, from int, q_ids array<long>, q_floors array<double>, q_vectors binary")
-    sent = asked.select("ordering", "q_ids", "q_vectors", "q_floors", F.explode(F.sequence(
-        F.col("from") - reach, F.col("from") + reach)).alias("block"))
-    # What the first comparison found stands too, so no query is left with fewer than k.
-    found = table.where("is_query").select("id", "v").mapInArrow(
-        compare_first, "query_id long, vec_id long, score double")
-    return best_per_query(found.unionByName(search_blocks(blocks, sent, width, k)), k)
+        pick_queries, "ordering int, from int, home int, q_ids array<long>, q_floors array<double>, "
+                      "q_vectors binary")
+    around = F.greatest(F.lit(reach), "home")
+    at_home = F.abs(F.col("block") - F.col("from")) <= F.col("home")
+    no_floors = F.transform("q_floors", lambda _: F.lit(float("-inf")))
+    sent = asked.withColumn("block", F.explode(F.sequence(F.col("from") - around, F.col("from") + around))).select(
+        "ordering", "block", "q_ids", "q_vectors",
+        F.when(at_home, no_floors).otherwise(F.col("q_floors")).alias("q_floors"))
+    return best_per_query(search_blocks(blocks, sent, width, k), k)

@@ -114,6 +114,7 @@ def test_pages_skip_leaves_that_cannot_matter(monkeypatch):
 
 def test_nearest_found_are_the_true_ones_in_clusters(spark, clustered, monkeypatch):
     monkeypatch.setattr(curve_search, "BLOCK_VECTORS", 50)
+    monkeypatch.setattr(curve_search, "FLOOR_VECTORS", 20)
     found = results(curve_search.nearest(table(spark, clustered), F.col("vec_id") % 5 == 0, 5))
     zero = {i: v for i, v in clustered.items() if not v or any(v)}
     true = brute_force(zero, lambda i: i % 5 == 0, 5)
@@ -124,6 +125,7 @@ def test_nearest_found_are_the_true_ones_in_clusters(spark, clustered, monkeypat
 
 def test_nearest_reach_nine_tenths_without_structure(spark, monkeypatch):
     monkeypatch.setattr(curve_search, "BLOCK_VECTORS", 100)
+    monkeypatch.setattr(curve_search, "FLOOR_VECTORS", 40)
     rng = np.random.default_rng(1)
     vectors = {i: v.tolist() for i, v in enumerate(rng.normal(size=(1500, 24)))}
     found = results(curve_search.nearest(table(spark, vectors), F.col("vec_id") % 20 == 0, 20))
@@ -133,6 +135,20 @@ def test_nearest_reach_nine_tenths_without_structure(spark, monkeypatch):
     assert all(s == pytest.approx(float(np.dot(vectors[q], vectors[i]))) for q in found for i, s in found[q])
 
 
+@pytest.mark.parametrize("size", [7, 100])
+def test_all_nearest_come_from_blocks_of_the_curve(spark, monkeypatch, size):
+    """Without neighbouring blocks most true neighbours are missed, yet ``k`` are found."""
+    monkeypatch.setattr(curve_search, "BLOCK_VECTORS", size)
+    monkeypatch.setattr(curve_search, "window_reach", lambda *_: 0)
+    rng = np.random.default_rng(1)
+    vectors = {i: v.tolist() for i, v in enumerate(rng.normal(size=(1500, 24)))}
+    found = results(curve_search.nearest(table(spark, vectors), F.col("vec_id") % 20 == 0, 20))
+    true = brute_force(vectors, lambda i: i % 20 == 0, 20)
+    assert {q: len(f) for q, f in found.items()} == dict.fromkeys(true, 20)
+    hits = sum(len({i for i, _ in found[q]} & {i for i, _ in true[q]}) for q in true)
+    assert hits < 0.7 * 20 * len(true)
+
+
 @pytest.mark.parametrize("search", [exact_search.top_k, curve_search.nearest])
 def test_few_and_no_vectors(spark, search):
     few = {0: [1.0, 2.0], 3: [2.0, 1.0], 4: [2.0, 1.0]}
