@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterscope.llm import (curve_search, exact_search, mixing, near_copies, packing, sharding,
-                             token_counts, token_files, toxicity, url_filter)
+from rosterscope.llm import (chat, curve_search, exact_search, hard_negatives, mixing, near_copies, packing,
+                             ranked_search, sharding, token_counts, token_files, toxicity, url_filter)
 from rosterscope.llm.tokens import small_text_batches
 from rosterscope.storage import cut, new_run_dir
 
@@ -44,11 +44,19 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(digests)
 
 
+def as_long(score: Column) -> Column:
+    """A whole double as a long; beyond the longs' range the nearest of them."""
+    end = 2.0 ** 63
+    return (F.when(score >= end, F.lit(2 ** 63 - 1)).when(score < -end, F.lit(-2 ** 63))
+            .otherwise(score.try_cast("long")))
+
+
 def search_exactly(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth quantized vector."""
     vectors = read(spark, folder, "embeddings").select(
         "vec_id", exact_search.quantized(F.col("embedding")).alias("vector"))
-    return exact_search.top_k(vectors, F.col("vec_id") % 50 == 0, 5)
+    found = exact_search.top_k(vectors, F.col("vec_id") % 50 == 0, 5)
+    return found.withColumn("score", as_long(F.col("score")))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -111,3 +119,20 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
     return mixing.mix_sources(docs, SHARDS).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "parts")
+
+
+def mine_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth of the ``vec_id, embedding, label`` rows, quantized."""
+    rows = vectors.select("vec_id", "label", exact_search.quantized(F.col("embedding")).alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def rank_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that best match each benchmark item."""
+    return ranked_search.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def digest_chats(turns: DataFrame) -> DataFrame:
+    """Formats ``conv_id, turn, role, text`` rows and digests what the results hold."""
+    rows = turns.withColumn("content", chat.text_part(F.col("text")))
+    return chat.conversation_digests(chat.format_conversations(rows))
