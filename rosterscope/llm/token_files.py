@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rosterscope.llm.id_codes import IdCode, encode_ids
 from rosterscope.llm.running import running_totals
-from rosterscope.llm.tokens import ID_BYTES, ID_TYPE, TEXTS_PER_CALL, encoder
+from rosterscope.llm.tokens import ID_BYTES, ID_TYPE, encoder
 
 SEGMENT_IDS = 1 << 20
 FILE_SCHEMA = ("part long, segment long, n_ids long, doc_ids array<long>, "
@@ -50,15 +50,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 [pa.array([v], kind) for v, kind in zip(row, schema.types)], schema=schema)
 
         for batch in batches:
-            for k in range(0, len(batch), TEXTS_PER_CALL):
-                doc_keys, texts = (c.to_pylist() for c in batch.slice(k, TEXTS_PER_CALL).columns)
-                for doc, found in zip(doc_keys, encoder(tokenizer).encode([t or "" for t in texts])):
-                    keys.append(doc)
-                    ids.append(found + end)
-                    waiting += len(ids[-1]) // ID_BYTES
-                    if waiting >= SEGMENT_IDS:
-                        yield segment()
-                        keys, ids, waiting, number = [], [], 0, number + 1
+            doc_keys, texts = (c.to_pylist() for c in batch.columns)
+            for doc, found in zip(doc_keys, encoder(tokenizer).encode([t or "" for t in texts])):
+                keys.append(doc)
+                ids.append(found + end)
+                waiting += len(ids[-1]) // ID_BYTES
+                if waiting >= SEGMENT_IDS:
+                    yield segment()
+                    keys, ids, waiting, number = [], [], 0, number + 1
         if ids:
             yield segment()
 

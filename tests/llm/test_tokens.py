@@ -31,7 +31,6 @@ def expected(tokenizer):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
     return [plain.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
