@@ -130,18 +130,18 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, bits: int = 2, key: str
                      text: str = "text") -> DataFrame:
     """Keep one document of each group: that with the smallest key.
 
-    Of equal keys in a group one row stays; null keys stand behind all others.  Columns
-    stay as they are.
+    Of equal keys in a group one row stays; null keys stand behind all others.  A text without
+    words, null or empty, is a copy of all such texts.  Columns stay as they are, whatever
+    their names; an empty table stays empty.  The rows are stored once with their fingerprints.
     """
-    prints = cut(docs.select(key, fingerprint(F.col(text), shingle).alias("fingerprint")))
-    table = component_table(prints, bits, key)
+    rows = cut(docs.select(F.struct(*docs.columns).alias("row"),
+                           fingerprint(F.col(text), shingle).alias("fingerprint")))
+    table = component_table(rows.select(F.col(f"row.{key}").alias(key), "fingerprint"), bits, key)
     first = F.struct(F.col("first").isNull().alias("n"), F.col("first"), F.col("fingerprint"))
     kept = table.groupBy("root").agg(F.min(first).alias("k")).select(
-        F.col("k.fingerprint").alias("_print"), F.coalesce("k.first", F.lit(0)).alias("_first"),
-        F.col("k.n").alias("_none"))
-    own = ["_print", "_first", "_none"]
-    rows = docs.withColumns({"_print": fingerprint(F.col(text), shingle),
-                             "_first": F.coalesce(key, F.lit(0)), "_none": F.col(key).isNull()})
-    once = F.row_number().over(Window.partitionBy(*own).orderBy(F.xxhash64(text)))
-    return (rows.join(kept, own, "left_semi").withColumn("_nth", once).where("_nth = 1")
-            .select(*docs.columns))
+        "k.fingerprint", F.coalesce("k.first", F.lit(0)).alias("first"), F.col("k.n").alias("none"))
+    own = ["fingerprint", "first", "none"]
+    rows = rows.withColumns({"first": F.coalesce(F.col(f"row.{key}"), F.lit(0)),
+                             "none": F.col(f"row.{key}").isNull()})
+    once = F.row_number().over(Window.partitionBy(*own).orderBy(F.xxhash64(f"row.{text}")))
+    return rows.join(kept, own, "left_semi").withColumn("nth", once).where("nth = 1").select("row.*")
