@@ -17,24 +17,29 @@ from rosterscope.storage import cut
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier does not reject."""
+    """Documents that the toxicity classifier does not reject; null and empty texts stay."""
     small_text_batches(spark)
-    scored = docs.withColumn("_toxic", toxicity.toxicity_score(
-        F.col("text"), toxicity_model(spark, sf_dir, docs)))
-    return scored.where(F.col("_toxic") < toxicity.THRESHOLD).select(*docs.columns)
+    score = toxicity.toxicity_score(F.col("text"), toxicity_model(spark, sf_dir, docs))
+    return docs.where(score < toxicity.THRESHOLD)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies; texts without words form one group."""
     small_text_batches(spark)
     return near_copies.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix's documents: some sources' more than once, others' only in part."""
-    sized = docs.withColumn("size", mixing.word_count(F.col("text")))
-    mixed = mixing.mixed_texts(mixing.mix_sources(sized))
-    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """The mix's documents: some sources' more than once, others' only in part.
+
+    Documents without words are in no part of the mix.  ``n_chars`` is that of the text taken.
+    """
+    own = ("doc_id", "text", "source")
+    others = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in own])
+    sized = docs.select(*own, others.alias("others"), mixing.word_count(F.col("text")).alias("size"))
+    taken = {**{c: F.col(c) for c in own}, "n_chars": F.length("text").cast("long")}
+    return mixing.mixed_texts(mixing.mix_sources(sized)).select(
+        *[taken.get(c, F.col("others").getField(c)).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
