@@ -68,6 +68,9 @@ INGEST_COLUMNS = ("path", "row_ord", "kind", "name", "role", "team", "quote", "m
                   "appearances", "fantasy_avg", "goals", "assists", "yellows", "reds",
                   "pens_saved", "pens_taken")
 
+# Rows a sheet can have.
+LAST_ROW = 1 << 20
+
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 
@@ -139,6 +142,8 @@ def read_first_sheet(content: bytes) -> dict:
     next_row = 1
     for r in data.iter(f"{_NS}row"):
         rnum = int(r.get("r")) if r.get("r") else next_row
+        if not 1 <= rnum <= LAST_ROW:
+            raise ValueError(f"no sheet has a row {rnum}")
         next_row = rnum + 1
         cells, next_col = {}, 1
         for c in r.iter(f"{_NS}c"):
@@ -166,7 +171,7 @@ def _convert(value, kind):
         except ValueError:
             return None
     if kind == "long":
-        return int(value) if value == value and value not in (float("inf"), float("-inf")) else None
+        return int(value) if abs(value) < 2.0 ** 63 else None
     return float(value)
 
 
@@ -179,12 +184,16 @@ def parse_workbook(path: str, content: bytes) -> dict:
 
     Damaged, encrypted and foreign files fail in many ways (bad archives, compressed data,
     XML, references), and none of them may stop the load: each is unreadable, with its reason.
+    A cell that its column cannot hold, such as a count beyond any whole number, is null.
     """
     try:
-        cells = read_first_sheet(content)
+        return {"path": path, "readable": True, "reason": None, **_sheet_record(read_first_sheet(content))}
     except Exception as exc:
         return {"path": path, "readable": False, "reason": f"{type(exc).__name__}: {exc}",
                 "kind": None, "headers": None, "rows": None}
+
+
+def _sheet_record(cells: dict) -> dict:
     header_cells = cells.get(2, {})
     headers = {col: _convert(v, "string") for col, v in header_cells.items() if not _blank(v)}
     ordered = [headers[c] for c in sorted(headers)]
@@ -202,8 +211,7 @@ def parse_workbook(path: str, content: bytes) -> dict:
             col = positions.get(header)
             rec[name] = _convert(row.get(col), ckind) if col is not None else None
         out.append(rec)
-    return {"path": path, "readable": True, "reason": None, "kind": kind, "headers": ordered,
-            "rows": out}
+    return {"kind": kind, "headers": ordered, "rows": out}
 
 
 def _parse_batches(batches):

@@ -156,3 +156,29 @@ def test_parser_handles_rich_text_and_missing_cell_refs():
     parsed = wb.parse_workbook("x", content)
     assert parsed["readable"] and parsed["headers"][:3] == ["Id", "R", "Nome"]
     assert [r["row_ord"] for r in parsed["rows"]] == [1, 3]
+
+
+def test_no_cell_value_stops_a_load(spark):
+    head = ["Nome", "R", "Squadra", "Fm", "Pv", "Gf", "Ass", "Amm", "Esp", "Rp", "Rc"]
+    odd = [["t"], head, ["a", "Por", "X", "1e999", 1e20, "-1e300", "nan", "1,5", "inf", " 7 ", 2.9], [1e20, "Por"]]
+    good = [["t"], head, ["b", "Por", "X", 6.5, 3, 1, 0, 0, 0, 0, 0]]
+    listing = [("odd.xlsx", make_xlsx(odd)), ("good.xlsx", make_xlsx(good)), ("far.xlsx", with_row(make_xlsx(good), 10 ** 30))]
+    files = spark.createDataFrame([(p, None, len(c), bytearray(c)) for p, c in listing], SCHEMAS["workbook_files"])
+    rows = {(r.path, r.row_ord): r for r in jobs.ingest(files).collect()}
+    assert set(rows) == {("odd.xlsx", 1), ("odd.xlsx", 2), ("good.xlsx", 1)}
+    r = rows["odd.xlsx", 1]
+    assert r.fantasy_avg == float("inf") and r.pens_saved == 7 and r.pens_taken == 2
+    assert [r.appearances, r.goals, r.assists, r.yellows, r.reds] == [None] * 5
+    assert rows["odd.xlsx", 2].name == str(10 ** 20) and rows["good.xlsx", 1].appearances == 3
+    assert {r.path: r.readable for r in jobs.check(files).collect()} == {
+        "odd.xlsx": True, "good.xlsx": True, "far.xlsx": False}
+
+
+def with_row(content, number):
+    """The workbook with its last row moved to ``number``."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            part = old.read(name)
+            new.writestr(name, part.replace(b'<row r="3"', f'<row r="{number}"'.encode()) if "sheet1" in name else part)
+    return out.getvalue()
