@@ -96,3 +96,14 @@ def fit_and_score(rows: DataFrame, max_iter: int = 20, max_depth: int = 4) -> Da
     train.unpersist()
     return scored.select("trade_id", *SCOPE, F.col("label").cast("boolean").alias("label"), "holdout",
                          "p_accept", (F.col("p_accept") >= 0.5).alias("predicted"))
+
+
+def calibration(scored: DataFrame) -> DataFrame:
+    """Predicted against observed acceptance of held-out, ruled offers per league-season."""
+    held = scored.where(F.col("holdout") & F.col("label").isNotNull())
+    rates = held.groupBy(*SCOPE).agg(
+        F.count(F.lit(1)).alias("n_offers"), F.count_if("label").alias("n_accepted"),
+        F.avg("p_accept").alias("predicted_rate"))
+    observed = F.col("n_accepted") / F.col("n_offers")
+    return rates.select(*SCOPE, "n_offers", "n_accepted", observed.alias("observed_rate"), "predicted_rate",
+                        (F.col("predicted_rate") - observed).alias("rate_gap"))

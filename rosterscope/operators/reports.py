@@ -260,3 +260,24 @@ def value_ratios(scored: DataFrame, scope=SCOPE) -> DataFrame:
     return with_value_ratio(scored).select(
         *scope, "quote_row_ord", "stat_row_ord", "name", "role", "team", "score",
         "market_value", "value_ratio")
+
+
+def league_reports(scored: DataFrame, tables: dict[str, DataFrame], scope=SCOPE) -> DataFrame:
+    """One row per scope that sums up its published report ``tables``.
+
+    ``scored`` has the ``mode`` each scope was scored in.  Names come in the order of their
+    report, null and repeated ones included.  Whether roles are comparable is only judged in
+    percentile mode.
+    """
+    def names(table: str) -> DataFrame:
+        ordered = F.sort_array(F.collect_list(F.struct("position", "name")))
+        return tables[table].groupBy(*scope).agg(F.transform(ordered, lambda x: x["name"]).alias(table))
+
+    summary = scored.groupBy(*scope).agg(
+        F.max("mode").alias("mode"), F.count(F.lit(1)).alias("n_rows"), F.avg("score").alias("mean_score"),
+        F.max("score").alias("max_score"), F.min("score").alias("min_score"), best_row_name().alias("best_name"))
+    return (summary.join(names("leaderboard"), list(scope)).join(names("undervalued_players"), list(scope))
+            .join(tables["role_comparability"].select(*scope, "comparable"), list(scope), "left")
+            .select(*scope, "mode", "n_rows", "mean_score", "max_score", "min_score", "best_name",
+                    F.col("leaderboard").alias("top_names"), F.col("undervalued_players").alias("undervalued_names"),
+                    "comparable"))

@@ -113,13 +113,13 @@ def with_features(joined: DataFrame, weights=None, scope=SCOPE) -> DataFrame:
     """Add every scoring ingredient to joined sheet rows.
 
     ``weights`` are Columns (or floats) in weight order; the default is the standard
-    0.30 / 0.25 / 0.20 / 0.15 / 0.10.
+    0.30 / 0.25 / 0.20 / 0.15 / 0.10.  The joined rows are stored first, as ranks and
+    per-role extremes each read them again.
     """
     scope = list(scope)
     weights = _lit_weights(DEFAULT_CONFIG) if weights is None else [
         w if isinstance(w, Column) else F.lit(float(w)) for w in weights]
-    df = with_pct_ranks(joined, PCT_COLUMNS, scope)
-    df = df.withColumn("bonus_raw", bonus_expr())
+    df = with_pct_ranks(cut(joined.withColumn("bonus_raw", bonus_expr())), PCT_COLUMNS, scope)
     df = with_minmax_norm(df, "bonus_raw", [*scope, "role"], "bonus_norm")
     df = df.withColumn("bonus_norm", F.when(F.col("role").isNull(), F.lit(0.0))
                        .otherwise(F.col("bonus_norm")))
@@ -170,7 +170,7 @@ def score_joined(joined: DataFrame, config: ScoringConfig = DEFAULT_CONFIG, scop
     if config.mode == "classic":
         df = df.withColumn("score", classic_score_expr(_lit_scales(config), F.lit(float(config.other_scale))))
     else:
-        df = with_percentile_score(df, scope).withColumnRenamed("_pscore", "score")
+        df = with_percentile_score(cut(df), scope).withColumnRenamed("_pscore", "score")
     return cut(df.select(*SCORED_COLUMNS))
 
 
@@ -224,9 +224,13 @@ def with_scope_settings(df: DataFrame, settings: DataFrame, scope=SCOPE) -> Data
 
 
 def score_with_settings(joined: DataFrame, settings: DataFrame, scope=SCOPE) -> DataFrame:
-    """Score joined rows, each scope under its own current settings."""
-    df = with_scope_settings(joined, settings, scope)
-    df = with_features(df, [F.col(c) for c in WEIGHT_COLUMNS], scope)
+    """Score joined rows, each scope under its own current settings.
+
+    Ranks and bonuses do not depend on settings, so these are attached to the finished
+    features.
+    """
+    df = with_scope_settings(with_features(joined, scope=scope), settings, scope)
+    df = cut(df.withColumn("base_score", base_score_expr([F.col(c) for c in WEIGHT_COLUMNS])))
     scales = {code: F.col(col).cast("double") for code, col in SCALE_COLUMNS.items()}
     df = df.withColumn("_cscore", classic_score_expr(scales, F.lit(float(OTHER_ROLE_SCALE))))
     df = with_percentile_score(df, scope, only=F.col("mode") == F.lit("percentile"))

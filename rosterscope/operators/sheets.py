@@ -220,3 +220,26 @@ def sheet_revision_diff(quote_sheets: DataFrame, scope=SCOPE) -> DataFrame:
     return (diff.withColumn("change", change).where(F.col("change").isNotNull())
             .select(*scope, "name", "change", "old_quote", "new_quote", "old_market_value",
                     "new_market_value"))
+
+
+def player_value_trend(quote_sheets: DataFrame, scope=SCOPE) -> DataFrame:
+    """Market value in a season's first and last price list, per name found in either.
+
+    Uploads between the two do not count, and a scope with a single upload has no trend.  A
+    name on several rows of an upload uses the first of them.
+    """
+    upload = F.struct("loaded_at", "upload_id")
+    ends = (upload_summary(quote_sheets, scope).groupBy(*scope)
+            .agg(F.min(upload).alias("first"), F.max(upload).alias("last"))
+            .where(F.col("first") != F.col("last"))
+            .select(F.explode(F.array(
+                F.struct("first.upload_id", F.lit(True).alias("is_first")),
+                F.struct("last.upload_id", F.lit(False).alias("is_first")))).alias("e")).select("e.*"))
+
+    def value(is_first: bool):
+        rows = F.when(F.col("is_first") == is_first, F.col("row_ord"))
+        return F.min_by(nan_to_null("market_value"), rows)
+
+    return (quote_sheets.where(F.col("name").isNotNull()).join(ends, "upload_id").groupBy(*scope, "name")
+            .agg(value(True).alias("first_value"), value(False).alias("last_value"))
+            .withColumn("change", F.col("last_value") - F.col("first_value")))

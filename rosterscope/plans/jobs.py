@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rosterscope.config import DEFAULT_CONFIG, PERCENTILE_CONFIG, SCOPE
 from rosterscope.operators import offers as offer_ops
 from rosterscope.operators import scoring, sheets, trades
+from rosterscope.plans import reports as report_plans
 from rosterscope.plans import trades as trade_plans
 from rosterscope.plans import workbooks as workbook_plans
 from rosterscope.plans.versions import replace_scopes, replace_table
@@ -75,6 +76,13 @@ def write_current_settings(spark: SparkSession, root: str, output: str, scopes=N
     return replace_scopes(settings, output, chosen)
 
 
+def write_league_reports(spark: SparkSession, root: str, output: str, scopes=None) -> DataFrame:
+    """Publish every report of ``scopes`` (all when empty) under each league's settings."""
+    t, chosen = Tables(spark, root), _chosen(spark, scopes)
+    return report_plans.publish_reports(_only(t.quote_sheets, chosen), _only(t.stat_sheets, chosen),
+                                        _only(t.league_settings, chosen), output, chosen)
+
+
 def write_trade_verdicts(spark: SparkSession, root: str, output: str) -> None:
     """Score players, then write verdicts keyed by trade and the quarantined trades."""
     t = Tables(spark, root)
@@ -115,6 +123,7 @@ SCOPED_JOBS = {
     "scored_league_settings": write_scored_league_settings,
     "current_sheets": write_current_sheets,
     "current_settings": write_current_settings,
+    "league_reports": write_league_reports,
 }
 TABLE_JOBS = {
     "trade_verdicts": write_trade_verdicts,

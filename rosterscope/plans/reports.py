@@ -7,10 +7,13 @@ reads the unfiltered scored table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterscope.config import DEFAULT_CONFIG, PERCENTILE_CONFIG
-from rosterscope.operators import reports, scoring, sheets
+from rosterscope.operators import insight, reports, scoring, sheets, swaps
+from rosterscope.plans.versions import publish_scopes, read_scopes
 from rosterscope.sources.tables import Tables
+from rosterscope.storage import cut, new_run_dir
 
 # Filters of the filtered leaderboard job: defenders and midfielders with at least
 # 20 appearances, any club.
@@ -186,3 +189,52 @@ def approx_requested_players(spark: SparkSession, root: str) -> DataFrame:
     from rosterscope.operators import approx
 
     return approx.heavy_names(Tables(spark, root).trade_legs)
+
+
+def best_fair_swaps(spark: SparkSession, root: str) -> DataFrame:
+    """Every player's fair one-for-one trade that brings in the most score per price."""
+    return swaps.best_fair_swaps(classic_scores(spark, root))
+
+
+def weight_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """How far each scoring weight, at every slider position, moves the leaderboard."""
+    t = Tables(spark, root)
+    return insight.weight_sensitivity(scoring.scoring_features(t.quote_sheets, t.stat_sheets))
+
+
+def score_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well scores, against market values alone, foretell next season's ratings."""
+    return insight.score_backtest(classic_scores(spark, root))
+
+
+def player_value_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each player's market value from a season's first to its last price list."""
+    return sheets.player_value_trend(Tables(spark, root).quote_sheets)
+
+
+def publish_reports(quote_sheets: DataFrame, stat_sheets: DataFrame, league_settings: DataFrame,
+                    output: str, scopes: DataFrame | None = None) -> DataFrame:
+    """Publish every report of each league-season, scored under its own current settings.
+
+    All tables under ``output`` change together: a run that stops early changes none.
+    ``scopes`` names the league-seasons that the inputs are limited to; all others keep their
+    published rows.  Returns the summary of every published league-season.
+    """
+    scored = scoring.score_players_with_settings(quote_sheets, stat_sheets, league_settings)
+    tables = {
+        "leaderboard": reports.leaderboard(scored),
+        "undervalued_players": reports.undervalued(scored),
+        "league_summary": reports.league_summary(scored),
+        "role_stats": reports.role_stats(scored),
+        "score_distribution": reports.score_distribution(scored),
+        "role_comparability": reports.role_comparability(scored.where(F.col("mode") == "percentile")),
+    }
+    tables = {name: cut(df) for name, df in tables.items()}
+    publish_scopes({**tables, "league_reports": reports.league_reports(scored, tables)}, scored, output, scopes)
+    return read_scopes(scored.sparkSession, output, "league_reports")
+
+
+def publish_league_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes all league-seasons' reports to a new folder and returns their summary."""
+    t = Tables(spark, root)
+    return publish_reports(t.quote_sheets, t.stat_sheets, t.league_settings, new_run_dir(spark, "league-reports"))

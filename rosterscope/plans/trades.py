@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterscope.config import DEFAULT_CONFIG, SCOPE
 from rosterscope.operators import offers as offer_ops
-from rosterscope.operators import scoring, trades
+from rosterscope.operators import repairs, scoring, trades
 from rosterscope.sources.tables import Tables
 from rosterscope.storage import cut, reuse
 
@@ -237,3 +237,16 @@ def trade_acceptance_model(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     judged = judged_trades(t)
     return model.fit_and_score(cut(model.examples(judged, t.trade_offers, t.league_rulings)))
+
+
+def suggest_name_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """The closest spelling that would match, for names that no sheet or player has."""
+    t = Tables(spark, root)
+    return repairs.suggest_name_repairs(t.quote_sheets, t.stat_sheets, t.trade_offers, t.trade_legs, _classic(t))
+
+
+def trade_acceptance_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted against observed acceptance of held-out offers per league-season."""
+    from rosterscope.operators import model
+
+    return model.calibration(trade_acceptance_model(spark, root))

@@ -75,19 +75,41 @@ def replace_scopes(df: DataFrame, table_dir: str, scopes: DataFrame | None = Non
     spark, run = df.sparkSession, new_run()
     data = os.path.join(table_dir, "data", f"run={run}")
     df.write.partitionBy("season").parquet(data)
-    live = (spark.read.schema(df.schema).parquet(data).select(*SCOPE).distinct()
-            .withColumn(LIVE_RUN, F.lit(run)))
-    previous = read_manifest(spark, table_dir)
+    written = spark.read.schema(df.schema).parquet(data).select(*SCOPE).distinct()
+    commit_scopes(written, table_dir, run, scopes)
+    return read_scopes(spark, table_dir)
+
+
+def commit_scopes(written: DataFrame, table_dir: str, run: str, scopes: DataFrame | None) -> None:
+    """Make ``run``'s rows the live ones of the league-seasons in ``written``."""
+    live = written.withColumn(LIVE_RUN, F.lit(run))
+    previous = read_manifest(written.sparkSession, table_dir)
     if scopes is not None and previous is not None:
         live = live.unionByName(previous.join(scopes.select(*SCOPE), list(SCOPE), "left_anti"))
     live.write.parquet(os.path.join(table_dir, "manifest", f"run={run}"))
-    return read_scopes(spark, table_dir)
 
 
-def read_scopes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The committed rows of a table written by ``replace_scopes``."""
+def publish_scopes(tables: dict[str, DataFrame], written: DataFrame, folder: str,
+                   scopes: DataFrame | None = None) -> None:
+    """Commit the rows that several tables under ``folder`` have for whole league-seasons.
+
+    All tables share one manifest, so readers see either all of a run's tables or none of
+    them.  ``written`` names the league-seasons that now have rows; ``scopes`` is as for
+    ``replace_scopes``.
+    """
+    run = new_run()
+    for name, df in tables.items():
+        df.write.parquet(os.path.join(folder, name, "data", f"run={run}"))
+    commit_scopes(written.select(*SCOPE).distinct(), folder, run, scopes)
+
+
+def read_scopes(spark: SparkSession, table_dir: str, table: str = "") -> DataFrame:
+    """The committed rows of a table written by ``replace_scopes``.
+
+    ``table`` names one of those that ``publish_scopes`` wrote under the folder.
+    """
     manifest = read_manifest(spark, table_dir)
     if manifest is None:
         raise FileNotFoundError(f"no committed manifest under {table_dir}")
-    rows = spark.read.parquet(os.path.join(table_dir, "data")).withColumnRenamed("run", LIVE_RUN)
+    rows = spark.read.parquet(os.path.join(table_dir, table, "data")).withColumnRenamed("run", LIVE_RUN)
     return rows.join(manifest, [*SCOPE, LIVE_RUN], "left_semi").drop(LIVE_RUN)

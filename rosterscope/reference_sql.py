@@ -734,3 +734,68 @@ ALL.update({
     "evaluate_trades_league_settings": EVALUATE_TRADES_LEAGUE_SETTINGS,
     "trade_gap_threshold_sweep": TRADE_GAP_THRESHOLD_SWEEP,
 })
+
+PLAYER_VALUE_TREND = """
+WITH uploads AS (
+  SELECT league_id, season, upload_id,
+         row_number() OVER (PARTITION BY league_id, season ORDER BY max(loaded_at), upload_id) AS i,
+         row_number() OVER (PARTITION BY league_id, season ORDER BY max(loaded_at) DESC, upload_id DESC) AS j
+  FROM quote_sheets GROUP BY league_id, season, upload_id),
+rows AS (
+  SELECT q.league_id, q.season, q.name, u.i = 1 AS is_first,
+         CASE WHEN lower(CAST(q.market_value AS VARCHAR)) LIKE '%nan' THEN NULL ELSE q.market_value END AS value
+  FROM quote_sheets q JOIN uploads u USING (upload_id)
+  WHERE q.name IS NOT NULL AND (u.i = 1) <> (u.j = 1)
+  QUALIFY row_number() OVER (PARTITION BY upload_id, q.name ORDER BY q.row_ord) = 1),
+ends AS (
+  SELECT league_id, season, name, max(value) FILTER (WHERE is_first) AS first_value,
+         max(value) FILTER (WHERE NOT is_first) AS last_value
+  FROM rows GROUP BY league_id, season, name)
+SELECT *, last_value - first_value AS change FROM ends
+"""
+
+BEST_FAIR_SWAPS = _with(SCORING_CTES, """
+players AS MATERIALIZED (
+  SELECT league_id, season, name, sum(score) AS total, avg(market_value) AS price
+  FROM classic WHERE name <> '' GROUP BY league_id, season, name
+  HAVING sum(score) > 0 AND avg(market_value) > 0)
+""") + """
+SELECT a.league_id, a.season, a.name, a.total, a.price, b.name AS swap_name, b.total AS swap_total,
+       b.price AS swap_price, abs(a.total - b.total) / ((a.total + b.total) / 2e0) * 100e0 AS gap_pct
+FROM players a LEFT JOIN players b
+  ON a.league_id = b.league_id AND a.season = b.season AND a.name <> b.name
+     AND abs(a.total - b.total) / ((a.total + b.total) / 2e0) * 100e0 <= 10e0
+QUALIFY row_number() OVER (PARTITION BY a.league_id, a.season, a.name
+                           ORDER BY b.total / b.price DESC NULLS LAST, b.name) = 1
+"""
+
+WEIGHT_SENSITIVITY = _with(SCORING_CTES, """
+tried AS (
+  SELECT c.league_id, c.season, c.quote_row_ord, c.stat_row_ord, c.name, w.weight, p.weight_pct,
+    CASE WHEN role IS NULL THEN 0e0 ELSE (
+      CASE WHEN weight = 'value' THEN weight_pct / 100e0 ELSE 0.30e0 END * pct_value
+      + CASE WHEN weight = 'avg' THEN weight_pct / 100e0 ELSE 0.25e0 END * pct_avg
+      + CASE WHEN weight = 'quote' THEN weight_pct / 100e0 ELSE 0.20e0 END * pct_quote
+      + CASE WHEN weight = 'apps' THEN weight_pct / 100e0 ELSE 0.15e0 END * pct_apps
+      + CASE WHEN weight = 'bonus' THEN weight_pct / 100e0 ELSE 0.10e0 END * bonus_norm)
+      * (CASE role WHEN 'Por' THEN 600e0 WHEN 'Dif' THEN 700e0 WHEN 'Cen' THEN 800e0
+                   WHEN 'Att' THEN 900e0 ELSE 750e0 END) * continuity END AS moved,
+    row_number() OVER (PARTITION BY c.league_id, c.season, weight, weight_pct
+                       ORDER BY c.score DESC NULLS LAST, c.quote_row_ord, c.stat_row_ord) <= 100 AS kept
+  FROM classic c, (SELECT unnest(['value', 'avg', 'quote', 'apps', 'bonus']) AS weight) w,
+       (SELECT CAST(i * 5 AS INTEGER) AS weight_pct FROM range(0, 21) t(i)) p),
+boards AS (
+  SELECT *, row_number() OVER (PARTITION BY league_id, season, weight, weight_pct
+                               ORDER BY moved DESC NULLS LAST, quote_row_ord, stat_row_ord) AS place
+  FROM tried)
+""") + """
+SELECT league_id, season, weight, weight_pct, count(*) AS n_top, count(*) FILTER (WHERE kept) AS n_kept,
+       max(name) FILTER (WHERE place = 1) AS best_name
+FROM boards WHERE place <= 100 GROUP BY league_id, season, weight, weight_pct
+"""
+
+ALL.update({
+    "player_value_trend": PLAYER_VALUE_TREND,
+    "best_fair_swaps": BEST_FAIR_SWAPS,
+    "weight_sensitivity": WEIGHT_SENSITIVITY,
+})

@@ -63,3 +63,10 @@ def test_filters_reach_the_scan(spark, data_dir):
     df = reports.leaderboard_filtered(spark, os.path.join(data_dir, "sf0.001"))
     pushed = [line for line in _formatted(df).splitlines() if line.startswith("PushedFilters:")]
     assert any("GreaterThanOrEqual(appearances,20)" in p and "In(role" in p for p in pushed)
+
+
+def test_sheets_are_joined_once(spark, data_dir):
+    plan = _formatted(scoring.scoring_features(spark, os.path.join(data_dir, "sf0.001")))
+    scans = [line for line in plan.splitlines() if line.startswith("Location: ")]
+    assert 0 < len(scans) <= 8
+    assert not any("_sheets.parquet" in line for line in scans)

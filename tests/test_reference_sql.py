@@ -57,6 +57,9 @@ JOBS = {
     "score_players_league_settings": scoring.score_players_league_settings,
     "evaluate_trades_league_settings": trades.evaluate_trades_league_settings,
     "trade_gap_threshold_sweep": trades.trade_gap_threshold_sweep,
+    "player_value_trend": reports.player_value_trend,
+    "best_fair_swaps": reports.best_fair_swaps,
+    "weight_sensitivity": reports.weight_sensitivity,
 }
 
 
