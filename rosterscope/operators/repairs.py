@@ -52,8 +52,11 @@ def nearest_names(lost: DataFrame, known: DataFrame, by: list[str]) -> DataFrame
     asked = cut(lost.select(*by, folded(F.col("name")).alias("asked")).distinct())
     best = F.min(F.struct("distance", "suggestion")).alias("best")
 
-    rests = [df.withColumn("rest", F.explode(shortened(F.col(name)))) for df, name in ((asked, "asked"), (known, "known"))]
-    near = cut(rests[0].join(rests[1], [*by, "rest"])
+    # Hashes are enough to meet by, as the distance is checked.  Each name has a hundred rests or
+    # so, which Spark does not expect, so it must not copy them to every task.
+    rests = [df.withColumn("rest", F.explode(F.transform(shortened(F.col(name)), lambda rest: F.xxhash64(rest))))
+             for df, name in ((asked, "asked"), (known, "known"))]
+    near = cut(rests[0].join(rests[1].hint("merge"), [*by, "rest"])
                .withColumn("distance", F.levenshtein("asked", "known")).where(F.col("distance") <= NEAR_EDITS)
                .groupBy(*by, "asked").agg(best))
 
