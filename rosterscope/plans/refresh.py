@@ -29,15 +29,20 @@ from rosterscope.storage import cut
 VERSION_COLUMNS = ("quote_upload_id", "stat_upload_id", "setting_id")
 
 
-def input_versions(quote_sheets: DataFrame, stat_sheets: DataFrame,
-                   league_settings: DataFrame) -> DataFrame:
-    """Per scope with both sheets: its current uploads and settings version (or null)."""
+def sheet_versions(quote_sheets: DataFrame, stat_sheets: DataFrame) -> DataFrame:
+    """Per scope with both sheets: its current uploads."""
     q = sheets.current_uploads(quote_sheets, "quotes").select(
         *SCOPE, F.col("upload_id").alias("quote_upload_id"))
     s = sheets.current_uploads(stat_sheets, "stats").select(
         *SCOPE, F.col("upload_id").alias("stat_upload_id"))
+    return q.join(s, list(SCOPE))
+
+
+def input_versions(quote_sheets: DataFrame, stat_sheets: DataFrame,
+                   league_settings: DataFrame) -> DataFrame:
+    """Per scope with both sheets: its current uploads and settings version (or null)."""
     cfg = scoring.current_settings(league_settings).select(*SCOPE, "setting_id")
-    return q.join(s, list(SCOPE)).join(cfg, list(SCOPE), "left")
+    return sheet_versions(quote_sheets, stat_sheets).join(cfg, list(SCOPE), "left")
 
 
 def read_scored(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterscope.config import DEFAULT_CONFIG, PERCENTILE_CONFIG
-from rosterscope.operators import insight, reports, scoring, sheets, swaps
+from rosterscope.operators import insight, misfiling, reports, scoring, sheets, swaps, weights
 from rosterscope.plans.versions import publish_scopes, read_scopes
 from rosterscope.sources.tables import Tables
 from rosterscope.storage import cut, new_run_dir
@@ -212,6 +212,19 @@ def player_value_trend(spark: SparkSession, root: str) -> DataFrame:
     return sheets.player_value_trend(Tables(spark, root).quote_sheets)
 
 
+def recommend_weights(spark: SparkSession, root: str) -> DataFrame:
+    """The weights whose scores would have foretold each league's later ratings best."""
+    t = Tables(spark, root)
+    features = scoring.with_features(sheets.join_current_sheets(t.quote_sheets, t.stat_sheets))
+    return weights.recommend_weights(cut(features))
+
+
+def find_misfiled_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """Uploads with the season that their players fit best."""
+    t = Tables(spark, root)
+    return misfiling.find_misfiled_sheets(t.quote_sheets, t.stat_sheets)
+
+
 def publish_reports(quote_sheets: DataFrame, stat_sheets: DataFrame, league_settings: DataFrame,
                     output: str, scopes: DataFrame | None = None) -> DataFrame:
     """Publish every report of each league-season, scored under its own current settings.

@@ -799,3 +799,37 @@ ALL.update({
     "best_fair_swaps": BEST_FAIR_SWAPS,
     "weight_sensitivity": WEIGHT_SENSITIVITY,
 })
+
+FIND_MISFILED_SHEETS = """
+WITH rows AS (
+  SELECT 'quotes' AS kind, upload_id, league_id, season, name FROM quote_sheets
+  UNION ALL SELECT 'stats', upload_id, league_id, season, name FROM stat_sheets),
+names AS (SELECT DISTINCT kind, upload_id, league_id, season, name FROM rows WHERE name IS NOT NULL),
+leagues AS (SELECT DISTINCT kind, season, league_id FROM rows),
+shares AS (
+  SELECT u.kind, u.upload_id, u.name, l.season AS in_season,
+         avg(CASE WHEN EXISTS (SELECT 1 FROM names o WHERE o.kind = u.kind AND o.season = l.season
+                                 AND o.league_id = l.league_id AND o.name = u.name) THEN 1.0 ELSE 0.0 END) AS share
+  FROM names u JOIN leagues l ON l.kind = u.kind AND l.league_id <> u.league_id
+  GROUP BY ALL),
+matches AS (
+  SELECT kind, upload_id, in_season, avg(share) AS match FROM shares GROUP BY ALL),
+uploads AS (
+  SELECT kind, upload_id, min(league_id) AS league_id, min(season) AS season, count(DISTINCT name) AS n_names
+  FROM names GROUP BY kind, upload_id),
+best AS (SELECT kind, upload_id, max(match) AS best_match FROM matches GROUP BY ALL),
+picked AS (
+  SELECT m.kind, m.upload_id, m.in_season, b.best_match,
+         row_number() OVER (PARTITION BY m.kind, m.upload_id
+                            ORDER BY m.in_season = u.season DESC, m.in_season DESC) AS i
+  FROM matches m JOIN best b USING (kind, upload_id) JOIN uploads u USING (kind, upload_id)
+  WHERE m.match >= b.best_match - 1e-9)
+SELECT u.kind, u.upload_id, u.league_id, u.season, u.n_names, o.match AS own_match,
+       p.in_season AS best_season, p.best_match,
+       CASE WHEN o.match IS NOT NULL THEN p.in_season <> u.season END AS misfiled
+FROM uploads u
+LEFT JOIN matches o ON o.kind = u.kind AND o.upload_id = u.upload_id AND o.in_season = u.season
+LEFT JOIN picked p ON p.kind = u.kind AND p.upload_id = u.upload_id AND p.i = 1
+"""
+
+ALL.update({"find_misfiled_sheets": FIND_MISFILED_SHEETS})

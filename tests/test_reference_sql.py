@@ -60,6 +60,7 @@ JOBS = {
     "player_value_trend": reports.player_value_trend,
     "best_fair_swaps": reports.best_fair_swaps,
     "weight_sensitivity": reports.weight_sensitivity,
+    "find_misfiled_sheets": reports.find_misfiled_sheets,
 }
 
 
