@@ -235,7 +235,8 @@ def score_with_settings(joined: DataFrame, settings: DataFrame, scope=SCOPE) ->
     df = df.withColumn("_cscore", classic_score_expr(scales, F.lit(float(OTHER_ROLE_SCALE))))
     df = with_percentile_score(df, scope, only=F.col("mode") == F.lit("percentile"))
     score = F.when(F.col("mode") == F.lit("percentile"), F.col("_pscore")).otherwise(F.col("_cscore"))
-    return cut(df.withColumn("score", score).select(*SETTINGS_SCORED_COLUMNS))
+    columns = dict.fromkeys([*scope, *SETTINGS_SCORED_COLUMNS])
+    return cut(df.withColumn("score", score).select(*columns))
 
 
 SETTINGS_SCORED_COLUMNS = ("league_id", "season", "quote_row_ord", "stat_row_ord", "name", "role",

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from rosterscope.config import DEFAULT_CONFIG, SCOPE
 from rosterscope.operators import offers as offer_ops
-from rosterscope.operators import repairs, scoring, trades
+from rosterscope.operators import history, holdings, repairs, scoring, trades
+from rosterscope.plans.versions import replace_table
 from rosterscope.sources.tables import Tables
-from rosterscope.storage import cut, reuse
+from rosterscope.storage import cut, new_run_dir, reuse
 
 
 def _classic(t: Tables) -> DataFrame:
@@ -250,3 +251,22 @@ def trade_acceptance_calibration(spark: SparkSession, root: str) -> DataFrame:
     from rosterscope.operators import model
 
     return model.calibration(trade_acceptance_model(spark, root))
+
+
+def judge_trades_at_proposal(spark: SparkSession, root: str) -> DataFrame:
+    """Verdicts under the sheets and settings in force when each offer was made."""
+    t = Tables(spark, root)
+    return history.judge_trades_at_proposal(t.trade_offers, t.trade_legs, t.quote_sheets, t.stat_sheets,
+                                            t.league_settings)
+
+
+def replay_trades(t: Tables, output: str) -> DataFrame:
+    """Accepted trades replayed in order; ``output`` gets the final holder of each moved player."""
+    replayed = cut(holdings.replay_trades(holdings.accepted_trades(t.trade_offers, t.trade_legs, t.offer_updates)))
+    replace_table(holdings.final_holders(replayed), output)
+    return replayed.select("trade_id", *SCOPE, "accepted_at", "applied", "missing_names")
+
+
+def replay_accepted_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Which accepted trades gave away only players that their team held."""
+    return replay_trades(Tables(spark, root), new_run_dir(spark, "player-holders"))

@@ -25,7 +25,7 @@ from rosterscope.streaming.sink import write_epoch
 DAY_MICROS = 86_400_000_000
 
 
-def _start(df: DataFrame, mode: str, batch_fn, checkpoint_dir: str, available_now: bool,
+def start(df: DataFrame, mode: str, batch_fn, checkpoint_dir: str, available_now: bool,
            name: str | None) -> StreamingQuery:
     writer = (df.writeStream.outputMode(mode).foreachBatch(batch_fn)
               .option("checkpointLocation", checkpoint_dir))
@@ -58,7 +58,7 @@ def start_trade_status_stream(updates: DataFrame, table_dir: str, checkpoint_dir
     def batch(df, epoch_id):
         write_epoch(df, table_dir, epoch_id)
 
-    return _start(current_status_updates(updates), "update", batch, checkpoint_dir,
+    return start(current_status_updates(updates), "update", batch, checkpoint_dir,
                   available_now, name)
 
 
@@ -82,7 +82,7 @@ def start_daily_offer_counts_stream(offers: DataFrame, table_dir: str, checkpoin
     def batch(df, epoch_id):
         write_epoch(df, table_dir, epoch_id)
 
-    return _start(daily_offer_counts(offers), "update", batch, checkpoint_dir, available_now,
+    return start(daily_offer_counts(offers), "update", batch, checkpoint_dir, available_now,
                   name)
 
 
@@ -109,7 +109,7 @@ def start_trade_verdict_stream(offers: DataFrame, legs: DataFrame, scored: DataF
         sides.unpersist()
         arrived.unpersist()
 
-    return _start(offers.dropDuplicates(["trade_id"]), "append", batch, checkpoint_dir,
+    return start(offers.dropDuplicates(["trade_id"]), "append", batch, checkpoint_dir,
                   available_now, name)
 
 
@@ -130,5 +130,5 @@ def start_workbook_ingest_stream(files: DataFrame, table_dir: str, quarantine_di
                     epoch_id)
         parsed.unpersist()
 
-    return _start(files.dropDuplicates(["path"]), "append", batch, checkpoint_dir,
+    return start(files.dropDuplicates(["path"]), "append", batch, checkpoint_dir,
                   available_now, name)
