@@ -1,109 +1,81 @@
-"""Follows every trade offer from proposal to its end, and forgets a season once it is over."""
+"""Follows every trade offer from proposal to its end, and forgets a season once it is over.
 
-from __future__ import annotations
+A season closes on 1 June, 00:00 UTC, of the year after it started; whatever arrives later no
+longer counts.  An answer does not know its offer's season, but it counts exactly if the year
+(from one 1 June to the next) in which it arrived is not after that season's.  So the stream
+gathers each offer's events per such year, drops a year's state when both feeds have passed its
+end, and readers put the years of an offer together.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rosterscope.streaming.jobs import start
-from rosterscope.streaming.sink import write_epoch
+from rosterscope.streaming.jobs import DAY_MICROS, start
+from rosterscope.streaming.sink import read_latest, write_epoch
 
 FINAL = ("accepted", "rejected", "withdrawn")
 LAPSED = "lapsed"
 HOUR_MICROS = 3_600_000_000
-# How far arrivals may be out of order within a feed.
-DISORDER = "1 hour"
-
-STATE = ("league_id long, season int, proposed long, closes long, "
-         "update_ids array<long>, statuses array<string>, changed array<long>, received array<long>")
-RESULT = ("trade_id long, league_id long, season int, proposed long, n_updates long, first_answer long, "
-          "outcome string")
 
 
 def _first_of_june(year: Column) -> Column:
-    return F.unix_micros(F.make_timestamp(year, *map(F.lit, (6, 1, 0, 0, 0, "UTC"))))
+    return F.make_timestamp(year, *map(F.lit, (6, 1, 0, 0, 0, "UTC")))
 
 
-def offer_events(offers: DataFrame, updates: DataFrame) -> DataFrame:
-    """Both feeds in one, without offers that arrive after their season has closed.
+def _year_end(at: str) -> Column:
+    """The first 1 June after ``at``."""
+    year = F.year(F.date_from_unix_date(F.floor(F.unix_micros(at) / F.lit(DAY_MICROS)).cast("int")))
+    return F.when(F.col(at) < _first_of_june(year), _first_of_june(year)).otherwise(_first_of_june(year + 1))
 
-    ``closes`` is when an event may be forgotten.  An update does not know its season; without
-    an offer it is kept for more than a year, longer than any season lasts.
-    """
-    received = F.unix_micros("received_at")
-    closes = _first_of_june(F.col("season") + 1)
-    made = offers.withWatermark("received_at", DISORDER).where(received < closes).select(
-        "trade_id", "received_at", received.alias("received"), closes.alias("closes"), "league_id", "season",
-        F.unix_micros("proposed_at").alias("proposed"), F.lit(None).cast("long").alias("update_id"),
-        F.lit(None).cast("string").alias("status"), F.lit(None).cast("long").alias("changed"))
-    answered = updates.withWatermark("received_at", DISORDER).select(
-        "trade_id", "received_at", received.alias("received"),
-        _first_of_june(F.year("received_at") + 2).alias("closes"), F.lit(None).cast("long").alias("league_id"),
-        F.lit(None).cast("int").alias("season"), F.lit(None).cast("long").alias("proposed"), "update_id", "status",
-        F.unix_micros("changed_at").alias("changed"))
-    return made.unionByName(answered)
-
-
-def follow_offer(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Adds new events to what is known of one offer; gives its row once the offer is there."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    league_id, season, proposed, closes, *answers = state.get if state.exists else (None, None, None, 0, [], [], [], [])
-    known = {update_id: rest for update_id, *rest in zip(*answers)}
-    for batch in events:
-        for event in batch.itertuples(index=False):
-            if not pd.isna(event.update_id):
-                known[int(event.update_id)] = [event.status, int(event.changed), int(event.received)]
-                if league_id is None:
-                    closes = max(closes, int(event.closes))
-            elif league_id is None:
-                league_id, season = int(event.league_id), int(event.season)
-                proposed, closes = int(event.proposed), int(event.closes)
-    if league_id is not None:
-        known = {update_id: rest for update_id, rest in known.items() if rest[-1] < closes}
-    columns = [list(column) for column in zip(*known.values())] or [[], [], []]
-    state.update((league_id, season, proposed, closes, list(known), *columns))
-    state.setTimeoutTimestamp(max(closes // 1000, state.getCurrentWatermarkMs() + 1))
-    if league_id is not None:
-        last = max(((changed, update_id, status) for update_id, (status, changed, _) in known.items()), default=None)
-        outcome = last[-1] if last and last[-1] in FINAL else LAPSED
-        yield pd.DataFrame({
-            "trade_id": [key[0]], "league_id": [league_id], "season": [season], "proposed": [proposed],
-            "n_updates": [len(known)], "first_answer": [min(columns[1], default=proposed)],
-            "outcome": [outcome]})
-
-
-def offer_lifecycles(offers: DataFrame, updates: DataFrame) -> DataFrame:
-    """Streaming table of offers: answers so far, hours to the first one, and the outcome.
-
-    The outcome is that of the latest answer by its own time, or ``lapsed`` if that leaves the
-    offer open: what the offer comes to if nothing more arrives before its season closes, on
-    1 June.  Later arrivals are ignored.  Repeated deliveries count once, and either feed may
-    be ahead of the other.
+
+def offer_years(offers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Streaming table of what arrived about each offer in each year: the offer and its answers.
+
+    Feeds come in order of ``received_at``; either may be ahead of the other, as a year's state
+    stays until both are past it.  Repeated deliveries count once.
     """
-    rows = offer_events(offers, updates).groupBy("trade_id").applyInPandasWithState(
-        follow_offer, RESULT, STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    answered = F.col("n_updates") > 0
-    return rows.select(
-        "trade_id", "league_id", "season", F.timestamp_micros("proposed").alias("proposed_at"), "n_updates",
-        F.when(answered, F.timestamp_micros("first_answer")).alias("first_answer_at"),
-        F.when(answered, (F.col("first_answer") - F.col("proposed")) / HOUR_MICROS).alias("hours_to_answer"), "outcome")
+    offer = F.struct("league_id", "season", "proposed_at")
+    answer = F.struct("changed_at", "update_id", "status")
+
+    def events(feed: DataFrame, made: Column, answered: Column) -> DataFrame:
+        return (feed.select("trade_id", _year_end("received_at").alias("year_end"), made.alias("offer"),
+                            answered.alias("answer")).withWatermark("year_end", "1 second"))
+
+    no_offer = F.lit(None).cast("struct<league_id: bigint, season: int, proposed_at: timestamp>")
+    no_answer = F.lit(None).cast("struct<changed_at: timestamp, update_id: bigint, status: string>")
+    return (events(offers, offer, no_answer).unionByName(events(updates, no_offer, answer))
+            .groupBy("trade_id", "year_end").agg(F.max("offer").alias("offer"), F.collect_set("answer").alias("answers")))
 
 
 def start_offer_lifecycle_stream(offers: DataFrame, updates: DataFrame, table_dir: str, checkpoint_dir: str,
                                  available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Keep the table of offer lifecycles (key ``trade_id``) up to date from both feeds.
-
-    Feeds come in order of ``received_at``.  Once both have passed a season's end, its offers
-    leave the stream's state; their rows stay in the table.
-    """
+    """Keep the table that ``read_offer_lifecycles`` reads up to date from both feeds."""
     def batch(df, epoch_id):
         write_epoch(df, table_dir, epoch_id)
 
-    return start(offer_lifecycles(offers, updates), "update", batch, checkpoint_dir, available_now, name)
+    return start(offer_years(offers, updates), "update", batch, checkpoint_dir, available_now, name)
+
+
+def read_offer_lifecycles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per offer: number of answers, hours to the first one, and the outcome.
+
+    The outcome is the status of the latest answer by its own time, or ``lapsed`` if that leaves
+    the offer open: what the offer comes to if nothing more arrives before its season closes.
+    """
+    years = read_latest(spark, table_dir, ["trade_id", "year_end"])
+    closes = _first_of_june(F.col("offer.season") + 1)
+    counted = F.filter("years", lambda year: year["year_end"] <= F.col("closes"))
+    found = (years.groupBy("trade_id")
+             .agg(F.max(F.when(F.col("year_end") <= closes, F.col("offer"))).alias("offer"),
+                  F.collect_list(F.struct("year_end", "answers")).alias("years"))
+             .where(F.col("offer").isNotNull()).withColumn("closes", closes)
+             .withColumn("answers", F.flatten(F.transform(counted, lambda year: year["answers"]))))
+    status = F.array_max("answers")["status"]
+    first = F.array_min("answers")["changed_at"]
+    return found.select(
+        "trade_id", "offer.*", F.size("answers").cast("long").alias("n_updates"), first.alias("first_answer_at"),
+        ((F.unix_micros(first) - F.unix_micros("offer.proposed_at")) / HOUR_MICROS).alias("hours_to_answer"),
+        F.when(status.isin(*FINAL), status).otherwise(LAPSED).alias("outcome"))

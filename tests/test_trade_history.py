@@ -14,7 +14,7 @@ from rosterscope.operators.history import judge_trades_at_proposal
 from rosterscope.plans import trades as plans
 from rosterscope.plans.versions import read_table_version
 from rosterscope.sources.tables import SCHEMAS, Tables
-from rosterscope.streaming import lifecycle, sink
+from rosterscope.streaming import lifecycle
 from tests import fixtures as fx
 
 DAY = dt.timedelta(days=1)
@@ -116,7 +116,7 @@ def test_lifecycles_survive_restarts_and_forget_closed_seasons(spark, tmp_path):
         query.awaitTermination()
         kept.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
     rows = {r["trade_id"]: (r["n_updates"], r["hours_to_answer"], r["outcome"])
-            for r in sink.read_latest(spark, table, ["trade_id"]).collect()}
+            for r in lifecycle.read_offer_lifecycles(spark, table).collect()}
     assert rows == {1: (2, 0.0, "lapsed"), 2: (0, None, "lapsed"), 3: (1, 24.0, "rejected"),
                     5: (1, 24.0, "withdrawn"), 6: (1, 24.0, "accepted")}
     assert kept[1] == 3 and kept[-1] == 1
