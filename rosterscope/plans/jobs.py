@@ -103,6 +103,17 @@ def write_offer_status(spark: SparkSession, root: str, output: str) -> DataFrame
     return replace_table(offer_ops.trade_status_current(Tables(spark, root).offer_updates), output)
 
 
+def write_proposal_verdicts(spark: SparkSession, root: str, output: str) -> DataFrame:
+    """Write verdicts under the sheets and settings in force at each proposal, keyed by trade."""
+    return replace_table(trade_plans.judge_trades_at_proposal(spark, root), output)
+
+
+def write_player_holders(spark: SparkSession, root: str, output: str) -> None:
+    """Replay accepted trades; write them and the team that holds each moved player."""
+    replayed = trade_plans.replay_trades(Tables(spark, root), os.path.join(output, "holders"))
+    replace_table(replayed, os.path.join(output, "trades"))
+
+
 def write_workbook_rows(spark: SparkSession, folder: str, output: str, strict: bool = False) -> None:
     """Parse a landing folder's workbooks into rows, and set unreadable files aside.
 
@@ -129,6 +140,8 @@ TABLE_JOBS = {
     "trade_verdicts": write_trade_verdicts,
     "league_verdicts": write_league_verdicts,
     "offer_status": write_offer_status,
+    "proposal_verdicts": write_proposal_verdicts,
+    "player_holders": write_player_holders,
     "workbook_rows": write_workbook_rows,
 }
 
