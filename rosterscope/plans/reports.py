@@ -207,6 +207,13 @@ def score_backtest(spark: SparkSession, root: str) -> DataFrame:
     return insight.score_backtest(classic_scores(spark, root))
 
 
+def forecast_player_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Every player's rating in the league's next season, with its forecast."""
+    from rosterscope.operators import forecast
+
+    return forecast.forecast_ratings(classic_scores(spark, root))
+
+
 def player_value_trend(spark: SparkSession, root: str) -> DataFrame:
     """Change of each player's market value from a season's first to its last price list."""
     return sheets.player_value_trend(Tables(spark, root).quote_sheets)

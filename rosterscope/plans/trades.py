@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterscope.config import DEFAULT_CONFIG, SCOPE
 from rosterscope.operators import offers as offer_ops
-from rosterscope.operators import history, holdings, repairs, scoring, trades
+from rosterscope.operators import history, holdings, repairs, revealed, scoring, trades
 from rosterscope.plans.versions import replace_table
 from rosterscope.sources.tables import Tables
 from rosterscope.storage import cut, new_run_dir, reuse
@@ -270,3 +270,12 @@ def replay_trades(t: Tables, output: str) -> DataFrame:
 def replay_accepted_trades(spark: SparkSession, root: str) -> DataFrame:
     """Which accepted trades gave away only players that their team held."""
     return replay_trades(Tables(spark, root), new_run_dir(spark, "player-holders"))
+
+
+def revealed_player_values(spark: SparkSession, root: str) -> DataFrame:
+    """What managers pay for each player, by the trades that their leagues accepted."""
+    t = Tables(spark, root)
+    scored = _classic(t)
+    judged = trades.evaluate_trades(t.trade_offers, t.trade_legs, scored)
+    status = offer_ops.trade_status_current(t.offer_updates)
+    return revealed.revealed_values(revealed.paid_players(t.trade_offers, t.trade_legs, scored, judged, status))
