@@ -37,6 +37,8 @@ QUERIES_PER_BLOCK = 1024
 # Inner products stay exact in doubles while components stay below this.
 LARGEST = 1 << 20
 LARGE_BLOCK_VECTORS = 1024
+# Pages, or blocks of vectors, that one copy of a query block meets: no join key has more.
+PAGES_PER_KEY = 16
 # Room for any sum of products of two doubles.
 SORTABLE_BYTES = 264
 # Distances are rounded, scores are not: bounds give way by this much.
@@ -171,8 +173,13 @@ def search_large(table: DataFrame, width: int, k: int) -> DataFrame:
 
     blocks = cut(table.select("id", "v", "is_query", "large").mapInArrow(
         pack, "role string, large boolean, ids binary, points binary"))
-    asked = blocks.where("role = 'queries'").select(
-        F.col("large").alias("q_large"), F.col("ids").alias("q_ids"), F.col("points").alias("q"))
+    # Large queries meet all vectors, the others only large ones.
+    parts = -(-blocks.where("role = 'vectors'").count() // PAGES_PER_KEY)
+    met = F.when(F.col("large"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    asked = (blocks.where("role = 'queries'")
+             .select(F.explode(met).alias("large"), F.col("ids").alias("q_ids"), F.col("points").alias("q"))
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    held = blocks.where("role = 'vectors'").withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +193,7 @@ def search_large(table: DataFrame, width: int, k: int) -> DataFrame:
                     yield pa.RecordBatch.from_pydict(
                         dict(zip(("query_id", "vec_id", "exact", "score"), map(list, zip(*found)))))
 
-    return (blocks.where("role = 'vectors'").join(asked, F.col("large") | F.col("q_large"))
+    return (held.join(asked, ["large", "part"])
             .select("ids", "points", "q_ids", "q")
             .mapInArrow(search, "query_id long, vec_id long, exact binary, score double"))
 
@@ -262,11 +269,12 @@ def search_tree(table: DataFrame, width: int, longest: float, total: int, k: int
         page = build_page(rows["id"].to_numpy(), lengthened(matrix(rows["v"], width), longest),
                           routing[route])
         return pa.table({"route": pa.array([route], pa.int32()),
+                         "part": pa.array([rows["page"][0].as_py() // PAGES_PER_KEY], pa.int32()),
                          "page": pa.array([stored(page)], pa.binary())})
 
     packed = cut(routed.select("id", "v", "route", page_number.alias("page"))
                  .groupBy("route", "page").applyInArrow(
-                     pack_page, "route int, page binary"))
+                     pack_page, "route int, part int, page binary"))
 
     def route_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -289,8 +297,10 @@ def search_tree(table: DataFrame, width: int, longest: float, total: int, k: int
                              **{n: pa.array([np.ascontiguousarray(p).tobytes()], pa.binary())
                                 for n, p in zip(("q_ids", "q", "q_away", "q_reach"), parts)}})
 
-    sent = routed.where("is_query").select("id", "v").mapInArrow(
+    last_part = F.floor((page_count - 1) / PAGES_PER_KEY).cast("int")
+    sent = (routed.where("is_query").select("id", "v").mapInArrow(
         route_queries, "route int, q_ids binary, q binary, q_away binary, q_reach binary")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), last_part))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -305,5 +315,6 @@ def search_tree(table: DataFrame, width: int, longest: float, total: int, k: int
                     "vec_id": np.concatenate([ids for ids, _ in found]),
                     "score": np.concatenate([scores for _, scores in found]).astype(np.int64)})
 
-    found = packed.join(sent, "route").mapInArrow(search, "query_id long, vec_id long, score long")
+    found = packed.join(sent, ["route", "part"]).select("page", "q_ids", "q", "q_away", "q_reach").mapInArrow(
+        search, "query_id long, vec_id long, score long")
     return best_per_query(found, k)

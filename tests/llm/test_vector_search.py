@@ -53,6 +53,7 @@ def test_exact_search_equals_brute_force(spark, clustered, monkeypatch):
     monkeypatch.setattr(exact_search, "LEAF_VECTORS", 8)
     monkeypatch.setattr(exact_search, "ROUTING_VECTORS", 40)
     monkeypatch.setattr(exact_search, "QUERIES_PER_BLOCK", 16)
+    monkeypatch.setattr(exact_search, "PAGES_PER_KEY", 2)
     found = results(exact_search.top_k(table(spark, clustered), F.col("vec_id") % 5 == 0, 5))
     assert found == brute_force(clustered, lambda i: i % 5 == 0, 5)
 
@@ -68,6 +69,7 @@ def test_quantizing_keeps_unusable_vectors_out(spark):
 
 def test_exact_search_keeps_vectors_with_large_components(spark, monkeypatch):
     monkeypatch.setattr(exact_search, "LARGE_BLOCK_VECTORS", 16)
+    monkeypatch.setattr(exact_search, "PAGES_PER_KEY", 2)
     rng = np.random.default_rng(8)
     vectors = {i: rng.integers(-300, 300, 4).astype(float).tolist() for i in range(80)}
     # Near 2**60, so that scores differ by less than a double can tell; some are beyond any long.
