@@ -7,13 +7,14 @@ a ``binaryFile`` folder, a message bus) and writes a keyed table through
 resumes after the last committed micro-batch; a replayed batch overwrites its own epoch
 folder, so nothing is lost or counted twice.
 
-No watermark drops late rows: duplicates are removed with exact streaming state, and
-results never depend on arrival order, so a late row lands where it belongs.
+Duplicates are removed with exact streaming state, and results never depend on arrival
+order, so a late row lands where it belongs.  Only trade verdicts forget: an offer that comes
+after all offers of a whole later year (from 1 June to 1 June) is dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +24,18 @@ from rosterscope.storage import reuse
 from rosterscope.streaming.sink import write_epoch
 
 DAY_MICROS = 86_400_000_000
+# Room for a whole year between the newest offer and one that is still to be judged.
+VERDICT_LATENESS = "400 days"
+
+
+def first_of_june(year: Column) -> Column:
+    return F.make_timestamp(year, *map(F.lit, (6, 1, 0, 0, 0, "UTC")))
+
+
+def year_end(at: str) -> Column:
+    """The first 1 June after ``at``."""
+    year = F.year(F.date_from_unix_date(F.floor(F.unix_micros(at) / F.lit(DAY_MICROS)).cast("int")))
+    return F.when(F.col(at) < first_of_june(year), first_of_june(year)).otherwise(first_of_june(year + 1))
 
 
 def start(df: DataFrame, mode: str, batch_fn, checkpoint_dir: str, available_now: bool,
@@ -94,12 +107,13 @@ def start_trade_verdict_stream(offers: DataFrame, legs: DataFrame, scored: DataF
                                name: str | None = None) -> StreamingQuery:
     """Judge offers as they arrive against static legs and scored players.
 
-    Each offer is judged once (re-deliveries are dropped by ``trade_id``); verdicts are
-    upserted by ``trade_id`` and malformed arrivals go to the quarantine table.  Legs are
+    Offers that arrive again in the same year are dropped, and state keeps two years' offers at
+    most.  One that comes again later is judged again, but verdicts and the malformed offers of the
+    quarantine table are upserted by ``trade_id``, so each trade still has one.  Legs are
     read within the range of arrived ids, so a table clustered by ``trade_id`` is read in part.
     """
     def batch(df, epoch_id):
-        arrived = reuse(df)
+        arrived = reuse(df.dropDuplicates(["trade_id"]))
         low, high = arrived.agg(F.min("trade_id"), F.max("trade_id")).first()
         trade_legs = legs.where(F.col("trade_id").between(F.lit(low), F.lit(high))).join(
             arrived.select("trade_id"), "trade_id", "left_semi")
@@ -109,8 +123,9 @@ def start_trade_verdict_stream(offers: DataFrame, legs: DataFrame, scored: DataF
         sides.unpersist()
         arrived.unpersist()
 
-    return start(offers.dropDuplicates(["trade_id"]), "append", batch, checkpoint_dir,
-                  available_now, name)
+    yearly = (offers.withColumn("year_end", year_end("received_at")).withWatermark("year_end", VERDICT_LATENESS)
+              .dropDuplicates(["trade_id", "year_end"]).drop("year_end"))
+    return start(yearly, "append", batch, checkpoint_dir, available_now, name)
 
 
 # --- workbook ingest ------------------------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterscope.streaming.jobs import DAY_MICROS, start
+from rosterscope.streaming.jobs import first_of_june, start, year_end
 from rosterscope.streaming.sink import read_latest, write_epoch
 
 FINAL = ("accepted", "rejected", "withdrawn")
@@ -21,16 +21,6 @@ LAPSED = "lapsed"
 HOUR_MICROS = 3_600_000_000
 
 
-def _first_of_june(year: Column) -> Column:
-    return F.make_timestamp(year, *map(F.lit, (6, 1, 0, 0, 0, "UTC")))
-
-
-def _year_end(at: str) -> Column:
-    """The first 1 June after ``at``."""
-    year = F.year(F.date_from_unix_date(F.floor(F.unix_micros(at) / F.lit(DAY_MICROS)).cast("int")))
-    return F.when(F.col(at) < _first_of_june(year), _first_of_june(year)).otherwise(_first_of_june(year + 1))
-
-
 def offer_years(offers: DataFrame, updates: DataFrame) -> DataFrame:
     """Streaming table of what arrived about each offer in each year: the offer and its answers.
 
@@ -41,7 +31,7 @@ def offer_years(offers: DataFrame, updates: DataFrame) -> DataFrame:
     answer = F.struct("changed_at", "update_id", "status")
 
     def events(feed: DataFrame, made: Column, answered: Column) -> DataFrame:
-        return (feed.select("trade_id", _year_end("received_at").alias("year_end"), made.alias("offer"),
+        return (feed.select("trade_id", year_end("received_at").alias("year_end"), made.alias("offer"),
                             answered.alias("answer")).withWatermark("year_end", "1 second"))
 
     no_offer = F.lit(None).cast("struct<league_id: bigint, season: int, proposed_at: timestamp>")
@@ -66,7 +56,7 @@ def read_offer_lifecycles(spark: SparkSession, table_dir: str) -> DataFrame:
     the offer open: what the offer comes to if nothing more arrives before its season closes.
     """
     years = read_latest(spark, table_dir, ["trade_id", "year_end"])
-    closes = _first_of_june(F.col("offer.season") + 1)
+    closes = first_of_june(F.col("offer.season") + 1)
     counted = F.filter("years", lambda year: year["year_end"] <= F.col("closes"))
     found = (years.groupBy("trade_id")
              .agg(F.max(F.when(F.col("year_end") <= closes, F.col("offer"))).alias("offer"),

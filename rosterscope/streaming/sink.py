@@ -3,8 +3,7 @@
 Each micro-batch writes its changed rows to ``<table>/epoch=<batch id>`` with overwrite,
 so a batch replayed after a restart rewrites the same folder instead of appending a
 second copy.  The table's current content is, per key, the row of the highest epoch:
-that is the upsert, resolved when the table is read.  ``compact`` folds the epochs
-into one snapshot when the log grows long.
+that is the upsert, resolved when the table is read.
 """
 
 from __future__ import annotations
@@ -48,9 +47,3 @@ def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
     """All rows of an append-only epoch log (replays already overwrote their folder)."""
     log = spark.read.parquet(table_dir)
     return log.drop(EPOCH) if EPOCH in log.columns else log
-
-
-def compact(spark: SparkSession, table_dir: str, key, snapshot_dir: str) -> DataFrame:
-    """Write the current table (latest row per key) as a new snapshot and return it."""
-    read_latest(spark, table_dir, key).write.mode("errorifexists").parquet(snapshot_dir)
-    return spark.read.parquet(snapshot_dir)

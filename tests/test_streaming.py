@@ -64,6 +64,25 @@ def test_verdict_stream_restart_judges_every_offer_once(spark, tmp_path):
     assert [(r["trade_id"], r["reasons"]) for r in refused] == [(7, ["one_sided"])]
 
 
+def test_verdict_stream_forgets_past_years_but_keeps_one_verdict_per_trade(spark, tmp_path):
+    landing, table, bad, ckpt = (str(tmp_path / d) for d in ("landing", "table", "bad", "ckpt"))
+    scored = scoring.score_players(*fx.sheets(spark))
+    offers, legs = fx.legs_for(spark, fx.GOLDEN_TRADES)
+    remembered = []
+    # Offer 2 comes again after two years, offer 1 in the year in which it first came.
+    for year, ids in ((2024, (1, 2, 3)), (2024, (1, 4)), (2026, (2, 5)), (2026, (5, 6))):
+        name = f"{landing}/{len(remembered)}"
+        (offers.where(F.col("trade_id").isin(*ids)).withColumn("received_at", F.lit(dt.datetime(year, 9, 1)))
+         .coalesce(1).write.parquet(name))
+        stream = spark.readStream.schema(SCHEMAS["trade_offers"]).parquet(landing + "/*")
+        query = jobs.start_trade_verdict_stream(stream, legs, scored, table, bad, ckpt)
+        query.awaitTermination()
+        remembered.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    assert remembered[:2] == [3, 4] and remembered[-1] == 3
+    judged = sink.read_latest(spark, table, ["trade_id"]).select("trade_id", "valid").collect()
+    assert sorted(map(tuple, judged)) == [(t, e[-1]) for t, e in fx.GOLDEN_TRADES.items()]
+
+
 def test_workbook_stream_restart_reads_every_file_once(spark, tmp_path):
     landing, table, bad, ckpt = (str(tmp_path / d) for d in ("landing", "table", "bad", "ckpt"))
     quotes, stats = make_xlsx(QUOTES), make_xlsx(STATS)
