@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 
+from rosterscope import reference_sql
 from rosterscope.operators.forecast import forecast_ratings
 from rosterscope.operators.revealed import revealed_values
+from rosterscope.plans.trades import revealed_player_values
+from tests.helpers import duckdb_rows
 
 PAID = "trade_id long, season int, name string, sign double, score double"
 SCORED = ("league_id long, season int, name string, fantasy_avg double, appearances double, "
           "market_value double, quote double")
 
+# The players of accepted, well-formed trades, written apart from the Spark operators.
+PAID_SQL = f"""
+WITH judged AS ({reference_sql.ALL['evaluate_trades']}),
+status AS ({reference_sql.ALL['trade_status_current']}),
+totals AS (SELECT league_id, season, name, sum(score) AS score
+           FROM ({reference_sql.ALL['score_players_classic']}) GROUP BY ALL),
+picked AS (SELECT trade_id, name, sum(CASE side WHEN 'A' THEN 1.0 ELSE -1.0 END) AS sign
+           FROM (SELECT DISTINCT trade_id, side, name FROM trade_legs
+                 WHERE side IN ('A', 'B') AND trim(name) <> '')
+           GROUP BY ALL HAVING count(*) = 1)
+SELECT trade_id, season, name, sign::DOUBLE AS sign, coalesce(score, 0) AS score
+FROM picked JOIN judged USING (trade_id) JOIN status USING (trade_id) LEFT JOIN totals USING (league_id, season, name)
+WHERE well_formed AND status = 'accepted'
+"""
+
 
 def solved(paid: pd.DataFrame) -> pd.Series:
     """The least-squares values, from one dense system with an equation per trade and per pick."""
@@ -44,6 +64,17 @@ def test_revealed_values_solve_the_balance_of_all_trades(spark):
         assert np.allclose(found["mean_score"], by_player.mean())
 
 
+def test_accepted_trades_of_all_leagues_reveal_values(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    paid = duckdb_rows(folder, PAID_SQL)
+    found = revealed_player_values(spark, folder).toPandas().set_index(["season", "name"]).sort_index()
+    by_player = paid.groupby(["season", "name"])["score"]
+    assert len(found) > 100 and found.index.equals(by_player.size().index)
+    assert (found["n_trades"] == by_player.size()).all()
+    assert np.allclose(found["mean_score"], by_player.mean())
+    assert (found["revealed_value"] - solved(paid)).abs().max() < 0.01
+
+
 def test_no_trades_or_worthless_players_reveal_nothing(spark):
     assert revealed_values(spark.createDataFrame([], PAID)).count() == 0
     row = revealed_values(spark.createDataFrame([(1, 2020, "a", 1.0, 0.0)], PAID)).first()
