@@ -1,7 +1,8 @@
-"""Exact ranks, normalisation and top-k that stay distributed inside a hot group.
+"""Exact ranks, normalisation and top-k per group.
 
-A window partitioned by scope puts a whole scope into one task, and a global window
-puts everything into one.  The rank operators here never sort a group in one task:
+``with_pct_ranks`` and ``with_minmax_norm`` rank rows by windows within their groups, for many
+groups of ordinary size.  The other rank operators also take a few groups of any size, which
+they never sort in one task:
 
 1. collapse rows to distinct values with a multiplicity ``k`` (map-side partial
    aggregation, so a hot value costs nothing);
@@ -15,6 +16,8 @@ The buckets only decide which values share a task; the result is exact whatever
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,22 +60,20 @@ def value_bucket(x: Column) -> Column:
             .cast("long"))
 
 
-def value_rank_lookup(df: DataFrame, by, value: str, weight: str | None = None) -> DataFrame:
+def value_rank_lookup(df: DataFrame, by, value: str) -> DataFrame:
     """Average-rank percentile of every distinct non-null numeric ``value`` per group.
 
     Returns ``by..., value, n_below, n_equal, n_total, pct`` with
     ``pct = (n_below + (n_equal + 1) / 2) / n_total``: the pandas ``rank(pct=True)``
-    rule, where ties share their average rank and nulls leave the denominator.  A row
-    counts ``weight`` times (once by default).
+    rule, where ties share their average rank and nulls leave the denominator.
 
     Rows are first collapsed to distinct values with their counts, with map-side
     partial aggregation, so a value held by a third of the rows costs one row; sums then
     run inside value buckets and over bucket totals.
     """
     by = list(by)
-    times = F.lit(1) if weight is None else F.col(weight)
     d = (df.where(F.col(value).isNotNull())
-         .groupBy(*by, value).agg(F.sum(times).alias("n_equal")))
+         .groupBy(*by, value).agg(F.count(F.lit(1)).alias("n_equal")))
     out = ordered_offsets(d, by, value, "n_equal", value_bucket(F.col(value).cast("double")))
     return out.select(
         *by, value,
@@ -87,37 +88,43 @@ def value_rank_lookup(df: DataFrame, by, value: str, weight: str | None = None)
 def with_pct_ranks(df: DataFrame, columns: dict, by) -> DataFrame:
     """Add exact average-rank percentiles: ``columns`` maps output name -> input column.
 
-    Rows with equal measures get equal percentiles, so each distinct combination of them
-    is ranked once: it is unpivoted into a narrow table, ranked per (group, measure),
-    put together again and joined to the rows by the measures themselves.  A null input
-    gives a null percentile.
+    Ties share their average rank and nulls leave the denominator, as in pandas
+    ``rank(pct=True)``.  A null input or a null group gives a null percentile.
+
+    Made for many groups of ordinary size, such as league-seasons: all measures are ranked
+    where the rows of a group already lie, after at most one shuffle, and no row is copied
+    per measure.  Groups that outgrow a task's memory are sorted on disk.
     """
     by = list(by)
-    df = df.withColumn("_v", F.array(*[F.col(c).cast("double") for c in columns.values()]))
-    tuples = df.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_k"))
-    long = (tuples.select(*by, "_v", "_k", F.posexplode("_v").alias("_measure", "_value"))
-            .where(F.col("_value").isNotNull()))
-    lookup = value_rank_lookup(long, [*by, "_measure"], "_value", "_k")
-    ranks = (long.join(lookup.select(*by, "_measure", "_value", "pct"), [*by, "_measure", "_value"])
-             .groupBy(*by, "_v").agg(*[
-                 F.max(F.when(F.col("_measure") == i, F.col("pct"))).alias(name)
-                 for i, name in enumerate(columns)]))
-    return df.join(ranks, [*by, "_v"], "left").drop("_v")
+    known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in by])
+    for name, src in columns.items():
+        df = df.withColumn("_value", F.col(src).cast("double"))
+        ordered = Window.partitionBy(*by).orderBy(F.col("_value").asc_nulls_first())
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        df = df.withColumns({
+            "_rank": F.rank().over(ordered),
+            "_up_to": F.count("_value").over(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_total": F.count("_value").over(whole),
+            "_rows": F.count(F.lit(1)).over(whole)})
+        below = F.col("_rank") - 1 - (F.col("_rows") - F.col("_total"))
+        pct = (below + (F.col("_up_to") - below + F.lit(1)) / F.lit(2.0)) / F.col("_total")
+        df = df.withColumn(name, F.when(known & F.col("_value").isNotNull(), pct))
+    return df.drop("_value", "_rank", "_up_to", "_total", "_rows")
 
 
 def with_minmax_norm(df: DataFrame, value: str, by, out: str) -> DataFrame:
     """``(x - min) / (max - min)`` within each group, over non-null values.
 
     Every row of a group gets 0 when its non-null values are all equal or absent, even
-    a row whose own value is null; otherwise a null value stays null.  The per-group
-    extremes come from a grouped aggregate joined back, not a whole-group window.
+    a row whose own value is null; otherwise a null value stays null.  Rows of a null group
+    get 0.
     """
     by = list(by)
-    ext = df.groupBy(*by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    x = F.col(value)
-    return (df.join(ext, on=by, how="left")
-            .withColumn(out, F.when(F.col("_hi").isNull() | (F.col("_hi") == F.col("_lo")), F.lit(0.0))
-                        .otherwise((x - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))))
+    group = Window.partitionBy(*by)
+    known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in by])
+    x, lo, hi = F.col(value), F.col("_lo"), F.col("_hi")
+    return (df.withColumns({"_lo": F.min(value).over(group), "_hi": F.max(value).over(group)})
+            .withColumn(out, F.when(~known | hi.isNull() | (hi == lo), F.lit(0.0)).otherwise((x - lo) / (hi - lo)))
             .drop("_lo", "_hi"))
 
 

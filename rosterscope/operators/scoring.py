@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterscope.config import (
@@ -113,13 +113,13 @@ def with_features(joined: DataFrame, weights=None, scope=SCOPE) -> DataFrame:
     """Add every scoring ingredient to joined sheet rows.
 
     ``weights`` are Columns (or floats) in weight order; the default is the standard
-    0.30 / 0.25 / 0.20 / 0.15 / 0.10.  The joined rows are stored first, as ranks and
-    per-role extremes each read them again.
+    0.30 / 0.25 / 0.20 / 0.15 / 0.10.  Everything is computed where the joined rows of a
+    scope lie; none are shuffled again.
     """
     scope = list(scope)
     weights = _lit_weights(DEFAULT_CONFIG) if weights is None else [
         w if isinstance(w, Column) else F.lit(float(w)) for w in weights]
-    df = with_pct_ranks(cut(joined.withColumn("bonus_raw", bonus_expr())), PCT_COLUMNS, scope)
+    df = with_pct_ranks(joined.withColumn("bonus_raw", bonus_expr()), PCT_COLUMNS, scope)
     df = with_minmax_norm(df, "bonus_raw", [*scope, "role"], "bonus_norm")
     df = df.withColumn("bonus_norm", F.when(F.col("role").isNull(), F.lit(0.0))
                        .otherwise(F.col("bonus_norm")))
@@ -144,8 +144,7 @@ def with_percentile_score(df: DataFrame, scope=SCOPE, only: Column | None = None
     keep = F.col("role").isNotNull() if only is None else (F.col("role").isNotNull() & only)
     df = df.withColumn("_x", F.when(keep, x))
     df = with_pct_ranks(df, {"_r": "_x"}, [*scope, "role"])
-    sizes = (df.where(keep).groupBy(*scope, "role").agg(F.count(F.lit(1)).alias("_role_rows")))
-    df = df.join(sizes, on=[*scope, "role"], how="left")
+    df = df.withColumn("_role_rows", F.count_if(keep).over(Window.partitionBy(*scope, "role")))
     score = (F.when(F.col("role").isNull(), F.lit(0.0))
              .when(F.col("_role_rows") == 1, F.lit(SINGLETON_SCORE))
              .when(F.col("_x").isNotNull(),
@@ -154,9 +153,9 @@ def with_percentile_score(df: DataFrame, scope=SCOPE, only: Column | None = None
 
 
 def scoring_features(quote_sheets: DataFrame, stat_sheets: DataFrame, scope=SCOPE) -> DataFrame:
-    """Every scoring ingredient per matched row of the current sheets, default weights."""
+    """Every scoring ingredient per matched row of the current sheets, default weights (stored)."""
     joined = join_current_sheets(quote_sheets, stat_sheets, scope)
-    return with_features(joined, scope=scope).select(*FEATURE_COLUMNS)
+    return cut(with_features(joined, scope=scope).select(*FEATURE_COLUMNS))
 
 
 def score_joined(joined: DataFrame, config: ScoringConfig = DEFAULT_CONFIG, scope=SCOPE) -> DataFrame:
@@ -170,7 +169,7 @@ def score_joined(joined: DataFrame, config: ScoringConfig = DEFAULT_CONFIG, scop
     if config.mode == "classic":
         df = df.withColumn("score", classic_score_expr(_lit_scales(config), F.lit(float(config.other_scale))))
     else:
-        df = with_percentile_score(cut(df), scope).withColumnRenamed("_pscore", "score")
+        df = with_percentile_score(df, scope).withColumnRenamed("_pscore", "score")
     return cut(df.select(*SCORED_COLUMNS))
 
 
@@ -230,7 +229,7 @@ def score_with_settings(joined: DataFrame, settings: DataFrame, scope=SCOPE) ->
     features.
     """
     df = with_scope_settings(with_features(joined, scope=scope), settings, scope)
-    df = cut(df.withColumn("base_score", base_score_expr([F.col(c) for c in WEIGHT_COLUMNS])))
+    df = df.withColumn("base_score", base_score_expr([F.col(c) for c in WEIGHT_COLUMNS]))
     scales = {code: F.col(col).cast("double") for code, col in SCALE_COLUMNS.items()}
     df = df.withColumn("_cscore", classic_score_expr(scales, F.lit(float(OTHER_ROLE_SCALE))))
     df = with_percentile_score(df, scope, only=F.col("mode") == F.lit("percentile"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rosterscope.config import ROLES, SCOPE
 from rosterscope.functions import nan_to_null, null_safe_on
 from rosterscope.sources.tables import QUOTE_COLUMNS, STAT_COLUMNS, require_columns
+from rosterscope.storage import cut
 
 QUOTE_MEASURES = ("quote", "market_value")
 STAT_MEASURES = ("appearances", "fantasy_avg", "goals", "assists", "yellows", "reds",
@@ -53,10 +54,10 @@ def current_upload_ids(sheets: DataFrame, scope=SCOPE) -> DataFrame:
 def current_rows(sheets: DataFrame, scope=SCOPE) -> DataFrame:
     """Keep only the rows of each scope's current upload (a semi-join on upload id).
 
-    One row per scope survives the id pick, so the semi-join's build side is tiny next
-    to the sheet rows and Spark broadcasts it when it is small enough.
+    One id per scope is picked and stored first: Spark then knows how few there are and
+    sends them to the rows, which it would otherwise shuffle for this join alone.
     """
-    return sheets.join(current_upload_ids(sheets, scope), on="upload_id", how="left_semi")
+    return sheets.join(cut(current_upload_ids(sheets, scope)), on="upload_id", how="left_semi")
 
 
 def current_sheet_uploads(quote_sheets: DataFrame, stat_sheets: DataFrame, scope=SCOPE) -> DataFrame:
