@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterscope.config import DEFAULT_CONFIG, LEADERBOARD_SIZE, SCOPE
@@ -24,9 +24,8 @@ def weight_sensitivity(features: DataFrame, k: int = LEADERBOARD_SIZE, scope=SCO
     and ``weight_pct`` (0, 5, ..., 100), all other weights at their defaults: ``n_top`` rows
     in the leaderboard, ``n_kept`` of them also in the default one, and the ``best_name``.
 
-    A score is linear in each weight, so it lies between those at 0 and at 100 percent.  Once
-    ``k`` rows are known, a row that stays below all of them at both ends cannot enter any of
-    the leaderboards in between; only the other rows are scored at every position.
+    A score is linear in each weight, so its values at 0 and at 100 percent tell all others.  Rows
+    that score below each of ``k`` known rows at a position are left out before they are sorted.
     """
     scope, defaults = list(scope), DEFAULT_CONFIG.weights
     scales = {role: F.lit(float(v)) for role, v in DEFAULT_CONFIG.scales.items()}
@@ -40,25 +39,29 @@ def weight_sensitivity(features: DataFrame, k: int = LEADERBOARD_SIZE, scope=SCO
     order = [F.col("score").desc_nulls_last(), *row_order()]
     ends = F.array(*[F.array(*[score([F.lit(end) if i == j else w for i, w in enumerate(fixed)])
                                for end in (0.0, 1.0)]) for j in range(len(WEIGHTS))])
-    rows = cut(features.withColumns({"score": score(fixed), "ends": ends}))
-    top = cut(top_k_per_group(rows, scope, order, k).select(*scope, "quote_row_ord", "stat_row_ord", "ends"))
-
-    # Nothing below this enters; without k scored rows everything may.
-    floors = top.groupBy(*scope).agg(*[
-        F.when(F.count(F.col("ends")[j][0] + F.col("ends")[j][1]) == k, F.min(F.array_min(F.col("ends")[j])))
-        .alias(f"floor_{j}") for j in range(len(WEIGHTS))])
-    entering = F.array_compact(F.array(*[
-        F.when(F.coalesce(F.array_max(F.col("ends")[j]) >= F.col(f"floor_{j}") - SLACK * F.abs(f"floor_{j}"),
-                          F.col(f"floor_{j}").isNull()), F.lit(j)) for j in range(len(WEIGHTS))]))
+    # Dealt out by scope once; every leaderboard below is made where its rows lie.
+    rows = features.repartition(*scope).withColumns({"score": score(fixed), "ends": ends})
+    place = F.row_number().over(Window.partitionBy(*scope).orderBy(*order))
+    rows = rows.withColumn("kept", place <= k)
+
+    # The lowest of the default top k at both ends of a slider.  In between, all of them stay above
+    # the straight line from one to the other, and so does whatever enters the top k there.
+    group = Window.partitionBy(*scope)
+    floors = [[F.min(F.when(F.col("kept"), F.col("ends")[j][end])).over(group) for end in (0, 1)]
+              for j in range(len(WEIGHTS))]
+    complete = F.count(F.when(F.col("kept"), F.col("ends")[0][0] + F.col("ends")[0][1])).over(group) == k
+    rows = rows.withColumn("floors", F.when(complete, F.array(*[F.array(*pair) for pair in floors])))
     moved = [F.when(F.col("j") == i, F.col("weight_pct") / 100.0).otherwise(w) for i, w in enumerate(fixed)]
-    tried = (rows.drop("score").join(floors, scope).withColumn("j", F.explode(entering))
+    low, high = F.get(F.col("floors"), F.col("j"))[0], F.get(F.col("floors"), F.col("j"))[1]
+    floor = low + (high - low) * F.col("weight_pct") / 100.0
+    tried = (rows.drop("score", "ends").withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(len(WEIGHTS) - 1))))
              .withColumn("weight_pct", F.explode(F.sequence(F.lit(0), F.lit(100), F.lit(STEP_PCT))))
-             .select(*scope, "j", "weight_pct", "name", "quote_row_ord", "stat_row_ord", score(moved).alias("score")))
+             .withColumns({"score": score(moved), "floor": floor})
+             .where(F.col("floor").isNull() | (F.col("score") >= F.col("floor") - SLACK * F.abs("floor")))
+             .select(*scope, "j", "weight_pct", "name", "quote_row_ord", "stat_row_ord", "kept", "score"))
     boards = top_k_per_group(tried, [*scope, "j", "weight_pct"], order, k)
-    default = top.select(*scope, "quote_row_ord", "stat_row_ord", F.lit(True).alias("kept"))
-    return (boards.join(default, [*scope, "quote_row_ord", "stat_row_ord"], "left")
-            .groupBy(*scope, "j", "weight_pct")
-            .agg(F.count(F.lit(1)).alias("n_top"), F.count("kept").alias("n_kept"),
+    return (boards.groupBy(*scope, "j", "weight_pct")
+            .agg(F.count(F.lit(1)).alias("n_top"), F.count_if("kept").alias("n_kept"),
                  F.max(F.when(F.col("position") == 1, F.col("name"))).alias("best_name"))
             .select(*scope, F.get(F.array(*map(F.lit, WEIGHTS)), F.col("j")).alias("weight"), "weight_pct",
                     "n_top", "n_kept", "best_name"))

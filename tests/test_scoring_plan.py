@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rosterscope.config import DEFAULT_CONFIG, PERCENTILE_CONFIG
-from rosterscope.operators import ranking, scoring, sheets
+from rosterscope.operators import insight, ranking, scoring, sheets
 from tests import fixtures as fx
 
 
@@ -26,3 +26,8 @@ def test_rows_of_a_null_group_get_no_rank_and_no_spread(spark):
     out = ranking.with_minmax_norm(ranking.with_pct_ranks(df, {"p": "v"}, ["g"]), "v", ["g"], "norm")
     got = sorted((r["g"] or "", r["v"], r["p"], r["norm"]) for r in out.collect())
     assert got == [("", 1.0, None, 0.0), ("", 3.0, None, 0.0), ("a", 1.0, 0.5, 0.0), ("a", 3.0, 1.0, 1.0)]
+
+
+def test_weight_sensitivity_deals_out_its_rows_once(spark):
+    features = scoring.scoring_features(*fx.sheets(spark))
+    assert _shuffles(insight.weight_sensitivity(features)) == 1
