@@ -64,14 +64,18 @@ def side_summary(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope=SC
     offer_scope = distinct_offers(offers).select("trade_id", *scope)
     resolved = (names.join(offer_scope, "trade_id", "left")
                 .join(name_totals(scored, scope), on=[*scope, "name"], how="left"))
-    return resolved.groupBy("trade_id", "side").agg(
+    # Back to their trades once, without the names; sides and trades are then summed in place.
+    found = resolved.select(
+        "trade_id", "side", *scope, "_copies", "_slots", F.col("name").isNotNull().alias("_named"),
+        "_rows", "_score_sum", "_value_sum", "_value_n").repartition("trade_id")
+    return found.groupBy("trade_id", "side").agg(
         *[F.first(c).alias(c) for c in scope],
         F.sum("_copies").alias("leg_rows"), F.sum("_slots").alias("n_slots"),
-        F.count("name").alias("n_names"),
+        F.count_if("_named").alias("n_names"),
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("n_rows"),
         F.coalesce(F.sum("_score_sum"), F.lit(0.0)).alias("total_score"),
         (F.sum("_value_sum") / F.sum("_value_n")).alias("mean_value"),
-        F.max(F.col("name").isNotNull() & F.col("_rows").isNull()).alias("unknown"))
+        F.max(F.col("_named") & F.col("_rows").isNull()).alias("unknown"))
 
 
 def trade_side_totals(offers: DataFrame, legs: DataFrame, scored: DataFrame, scope=SCOPE,

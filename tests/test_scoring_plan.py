@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rosterscope.config import DEFAULT_CONFIG, PERCENTILE_CONFIG
-from rosterscope.operators import insight, ranking, scoring, sheets
+from rosterscope.operators import insight, ranking, scoring, sheets, trades
 from tests import fixtures as fx
 
 
@@ -31,3 +31,10 @@ def test_rows_of_a_null_group_get_no_rank_and_no_spread(spark):
 def test_weight_sensitivity_deals_out_its_rows_once(spark):
     features = scoring.scoring_features(*fx.sheets(spark))
     assert _shuffles(insight.weight_sensitivity(features)) == 1
+
+
+def test_sides_and_trades_are_summed_after_one_shuffle(spark):
+    scored = scoring.score_players(*fx.sheets(spark))
+    offers, legs = fx.legs_for(spark, fx.GOLDEN_TRADES)
+    summary = trades.side_summary(offers, legs, scored)
+    assert _shuffles(trades.evaluate_trades(offers, legs, scored, summary=summary)) == _shuffles(summary)
