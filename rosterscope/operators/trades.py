@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from rosterscope.config import DEFAULT_MAX_GAP_PCT, MAX_SLOTS_PER_SIDE, SCOPE
 from rosterscope.functions import is_blank, round_half_even
-from rosterscope.operators.ranking import ordered_offsets, value_bucket
 from rosterscope.storage import cut
 
 SIDES = ("A", "B")
@@ -207,54 +206,47 @@ def balancing_suggestions(offers: DataFrame, legs: DataFrame, scored: DataFrame,
     it falls while ``c <= D`` and rises after.  So the best candidate is among the
     nearest values at or below ``D`` and just above it.  A trade names at most ``m``
     distinct players, so the ``m + 1`` nearest candidates on each side always include the
-    best one that the trade does not already name; only those are joined, by position.
+    best one that the trade does not already name; only those are compared.
     """
-    unfair = judged.where(F.col("well_formed") & ~F.col("valid"))
+    scope = list(scope)
     light_is_a = F.col("total_a") < F.col("total_b")
-    trades = unfair.select(
-        "trade_id", *scope,
-        F.when(light_is_a, F.lit("A")).otherwise(F.lit("B")).alias("light_side"),
-        F.least("total_a", "total_b").alias("_light"),
-        F.greatest("total_a", "total_b").alias("_heavy"))
-    trades = trades.withColumn("_d", F.col("_heavy") - F.col("_light"))
-    trades = cut(trades)
-    named = cut(side_names(offers, legs, scope).select("trade_id", "name").distinct()
-                .join(trades.select("trade_id"), "trade_id", "left_semi"))
-    m = named.groupBy("trade_id").agg(F.count(F.lit(1)).alias("_m"))
-    trades = trades.join(m, on="trade_id", how="left").withColumn("_m", F.coalesce("_m", F.lit(0)))
-
+    named = (legs.where(~is_blank("name") & F.col("side").isin(*SIDES))
+             .groupBy("trade_id").agg(F.collect_set("name").alias("_named")))
+    trades = cut(judged.where(F.col("well_formed") & ~F.col("valid")).join(named, "trade_id", "left").select(
+        "trade_id", *scope, F.when(light_is_a, F.lit("A")).otherwise(F.lit("B")).alias("light_side"),
+        F.least("total_a", "total_b").alias("_light"), F.greatest("total_a", "total_b").alias("_heavy"),
+        F.coalesce("_named", F.array().cast("array<string>")).alias("_named")))
+    m = trades.agg(F.max(F.size("_named"))).first()[0] or 0
+
+    # Candidates and trades, each at its D, in one order per scope.  They are dealt out by scope
+    # once; all that follows is done where they lie.
     cands = (name_totals(scored, scope).where(F.col("_score_sum") > 0)
-             .select(*scope, "name", F.col("_score_sum").alias("_worth")))
-    # One ordered list per scope: candidates count 1, each distinct D marks its place with 0.
-    # Equal scores are listed by falling name below D and by rising name above it.
-    marks = trades.select(*scope, F.col("_d").alias("_worth")).distinct()
-    listed = cut(cands.withColumn("_one", F.lit(1)).unionByName(
-        marks.withColumns({"name": F.lit(None).cast("string"), "_one": F.lit(0)})))
-    for index, by_name in (("_idx_down", F.col("name").desc()), ("_idx_up", F.col("name").asc())):
-        listed = ordered_offsets(listed, scope, ["_worth", F.col("_one").desc(), by_name], "_one",
-                                 value_bucket(F.col("_worth")))
-        listed = cut(listed.withColumn(index, F.col("_below") + F.col("_one")).drop("_below", "_total"))
-    cand_idx = listed.where(F.col("_one") == 1).select(
-        *scope, "name", F.col("_worth").alias("_c"), "_idx_down", "_idx_up")
-    pos = listed.where(F.col("_one") == 0).select(
-        *scope, F.col("_worth").alias("_d"), F.col("_idx_down").alias("_pos"))
-    trades = cut(trades.join(pos, on=[*scope, "_d"]))
-
-    below = (trades.withColumn("_idx_down", F.explode(F.sequence(
-        F.greatest(F.col("_pos") - F.col("_m"), F.lit(1).cast("long")), F.col("_pos"))))
-        .where(F.col("_pos") >= 1)
-        .join(cand_idx.drop("_idx_up"), on=[*scope, "_idx_down"]))
-    above = (trades.withColumn("_idx_up", F.explode(F.sequence(
-        F.col("_pos") + 1, F.col("_pos") + F.col("_m") + 1)))
-        .join(cand_idx.drop("_idx_down"), on=[*scope, "_idx_up"]))
-    cols = ["trade_id", "name", "_c", "_light", "_heavy"]
-    options = below.select(*cols).unionByName(above.select(*cols))
-    options = options.join(named, on=["trade_id", "name"], how="left_anti")
-    options = options.withColumn("_gap", gap_pct_expr(F.col("_light") + F.col("_c"), F.col("_heavy")))
-    best = options.groupBy("trade_id").agg(
-        F.min_by(F.struct("name", "_c", "_gap"), F.struct("_gap", "name")).alias("_b"))
-    return (trades.select("trade_id", "light_side")
-            .join(best, on="trade_id", how="left")
+             .select(*scope, "name", F.col("_score_sum").alias("_worth"), F.lit(True).alias("_cand")))
+    listed = (trades.withColumns({"_worth": F.col("_heavy") - F.col("_light"), "_cand": F.lit(False)})
+              .unionByName(cands, allowMissingColumns=True).repartition(*scope))
+
+    # A candidate lists itself and the m next ones away from D; a trade takes the lists of its two
+    # neighbours.  Of equal scores, the name that comes first is nearer to D on both sides.
+    down, up = F.col("name").desc(), F.col("name").asc()
+    option = F.when(F.col("_cand"), F.struct("name", F.col("_worth").alias("worth")))
+    alike = Window.partitionBy(*scope, "_cand")
+    here = Window.partitionBy(*scope)
+    for side, away, towards in (
+            ("_below", alike.orderBy("_worth", down).rowsBetween(-m, 0),
+             here.orderBy("_worth", F.col("_cand").desc(), down)),
+            ("_above", alike.orderBy("_worth", up).rowsBetween(0, m),
+             here.orderBy(F.col("_worth").desc(), F.col("_cand").asc(), down))):
+        nearest = F.when(F.col("_cand"), F.collect_list(option).over(away))
+        listed = listed.withColumn(side, nearest)
+        listed = listed.withColumn(side, F.last(side, ignorenulls=True).over(
+            towards.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    none = F.array().cast("array<struct<name:string,worth:double>>")
+    options = F.filter(F.concat(F.coalesce("_below", none), F.coalesce("_above", none)),
+                       lambda c: ~F.array_contains("_named", c["name"]))
+    best = F.array_min(F.transform(options, lambda c: F.struct(
+        gap_pct_expr(F.col("_light") + c["worth"], F.col("_heavy")).alias("gap"), c["name"].alias("name"),
+        c["worth"].alias("worth"))))
+    return (listed.where(~F.col("_cand")).withColumn("_b", best)
             .select("trade_id", "light_side", F.col("_b.name").alias("best_name"),
-                    F.col("_b._c").alias("added_score"), F.col("_b._gap").alias("new_gap_pct"),
-                    (F.col("_b._gap") <= F.lit(float(max_gap_pct))).alias("new_valid")))
+                    F.col("_b.worth").alias("added_score"), F.col("_b.gap").alias("new_gap_pct"),
+                    (F.col("_b.gap") <= F.lit(float(max_gap_pct))).alias("new_valid")))
