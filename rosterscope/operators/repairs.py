@@ -1,8 +1,8 @@
 """Suggests the closest known spelling for names that match nothing.
 
 Names are compared without outer spaces and case.  Most lost names are a slip or two away
-from the right one, and such pairs are found without comparing names at all: if two names
-are at most two edits apart, taking up to two characters out of each gives a common rest.
+from the right one, and such pairs are found without comparing names at all: two edits leave
+one third of the right name whole, near its old place in the lost one.
 Only names without so close a spelling are compared with their scope's known names, block by
 block, and a comparison ends as soon as it cannot beat the best one so far.
 """
@@ -18,7 +18,7 @@ from rosterscope.operators.sheets import unmatched_rows
 from rosterscope.operators.trades import distinct_offers
 from rosterscope.storage import cut
 
-# Edits that are bridged by taking characters out, and known names compared at once.
+# Edits that leave a part of a name whole, and known names compared at once.
 NEAR_EDITS = 2
 NAMES_PER_BLOCK = 256
 
@@ -28,17 +28,37 @@ def folded(name: Column) -> Column:
     return F.lower(F.trim(name))
 
 
-def shortened(name: Column, edits: int = NEAR_EDITS) -> Column:
-    """The name and everything left of it after taking out up to ``edits`` characters."""
-    def one_less(text: Column) -> Column:
-        places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text)))
-        rests = F.transform(places, lambda i: F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1)))
-        return F.coalesce(rests, F.array().cast("array<string>"))
+def _part_ends(length: Column) -> list[Column]:
+    """Where each of a name's ``NEAR_EDITS + 1`` parts of about equal length ends."""
+    return [F.floor(length * i / (NEAR_EDITS + 1)).cast("int") for i in range(NEAR_EDITS + 2)]
 
-    found = [F.array(name)]
-    for _ in range(edits):
-        found.append(F.array_distinct(F.flatten(F.transform(found[-1], one_less))))
-    return F.array_distinct(F.flatten(F.array(*found)))
+
+def known_parts(name: Column) -> Column:
+    """A key for each part of a known name: its length, the part's number and its text."""
+    length = F.length(name)
+    ends = _part_ends(length)
+    return F.array(*[F.xxhash64(length, F.lit(i), F.substr(name, start + 1, end - start))
+                     for i, (start, end) in enumerate(zip(ends, ends[1:]))])
+
+
+def possible_parts(name: Column) -> Column:
+    """The keys that any known name at most ``NEAR_EDITS`` edits away has one of.
+
+    So few edits leave one of its parts whole.  Of the whole parts, one has at most as many edits
+    before it as there are parts before it, and at most as many behind it as there are parts
+    behind it, so it has moved no further than that from either end.
+    """
+    keys = []
+    for longer in range(-NEAR_EDITS, NEAR_EDITS + 1):
+        length = F.length(name) - longer
+        ends = _part_ends(length)
+        for i, (start, end) in enumerate(zip(ends, ends[1:])):
+            behind = NEAR_EDITS - i
+            for moved in range(max(-i, longer - behind), min(i, longer + behind) + 1):
+                at = start + moved
+                fits = (length >= 0) & (at >= 0) & (end + moved <= F.length(name))
+                keys.append(F.when(fits, F.xxhash64(length, F.lit(i), F.substr(name, at + 1, end - start))))
+    return F.array_distinct(F.array_compact(F.array(*keys)))
 
 
 def nearest_names(lost: DataFrame, known: DataFrame, by: list[str]) -> DataFrame:
@@ -52,11 +72,10 @@ def nearest_names(lost: DataFrame, known: DataFrame, by: list[str]) -> DataFrame
     asked = cut(lost.select(*by, folded(F.col("name")).alias("asked")).distinct())
     best = F.min(F.struct("distance", "suggestion")).alias("best")
 
-    # Hashes are enough to meet by, as the distance is checked.  Each name has a hundred rests or
-    # so, which Spark does not expect, so it must not copy them to every task.
-    rests = [df.withColumn("rest", F.explode(F.transform(shortened(F.col(name)), lambda rest: F.xxhash64(rest))))
-             for df, name in ((asked, "asked"), (known, "known"))]
-    near = cut(rests[0].join(rests[1].hint("merge"), [*by, "rest"])
+    # Hashes are enough to meet by, as the distance is checked.  Each name has several parts, which
+    # Spark does not expect, so it must not copy them to every task.
+    near = cut(asked.withColumn("part", F.explode(possible_parts(F.col("asked"))))
+               .join(known.withColumn("part", F.explode(known_parts(F.col("known")))).hint("merge"), [*by, "part"])
                .withColumn("distance", F.levenshtein("asked", "known")).where(F.col("distance") <= NEAR_EDITS)
                .groupBy(*by, "asked").agg(best))
 

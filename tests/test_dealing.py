@@ -19,3 +19,10 @@ def test_balancing_deals_out_candidates_and_trades_once(spark):
     judged = trades.evaluate_trades(offers, legs, scored)
     # One more to sum up each name's rows.
     assert _shuffles(trades.balancing_suggestions(offers, legs, scored, judged)) == 2
+
+
+def test_a_lost_name_is_looked_up_by_few_keys(spark):
+    name = F.lit("a rather long name of a player")
+    row = spark.range(1).select(F.size(repairs.possible_parts(name)).alias("asked"),
+                                F.size(repairs.known_parts(name)).alias("known")).first()
+    assert (row.asked, row.known) == (19, 3)
