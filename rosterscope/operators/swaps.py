@@ -8,13 +8,13 @@ so every player looks at a few dozen of them, however many partners they hold.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterscope.config import DEFAULT_MAX_GAP_PCT, SCOPE
-from rosterscope.operators.ranking import ordered_offsets, value_bucket
 from rosterscope.operators.trades import gap_pct_expr, name_totals
-from rosterscope.storage import cut
 
 
 def covering_blocks(first: Column, end: Column, size: Column) -> Column:
@@ -43,38 +43,47 @@ def best_fair_swaps(scored: DataFrame, max_gap_pct: float = DEFAULT_MAX_GAP_PCT,
     Without a fair partner the ``swap_`` columns and ``gap_pct`` are null.
     """
     scope = list(scope)
-    players = (name_totals(scored, scope).where(F.col("name") != "")
+    known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in scope])
+    # Dealt out by scope once; everything below is done where a scope's players lie.
+    players = (name_totals(scored.select(*scope, "name", "score", "market_value").repartition(*scope), scope)
+               .where(known & (F.col("name") != ""))
                .select(*scope, "name", F.col("_score_sum").alias("total"),
                        (F.col("_value_sum") / F.col("_value_n")).alias("price"))
                .where((F.col("total") > 0) & (F.col("price") > 0)))
     reach = (200 + max_gap_pct) / (200 - max_gap_pct) if max_gap_pct < 200 else float("inf")
-    players = cut(players.withColumns({"low": F.col("total") / reach, "high": F.col("total") * reach}))
 
     # Totals and the ends of all fair ranges in one order: a low end stands before an equal
     # total, a high end behind it, so the totals counted before an end give its place.
-    points = players.select(*scope, "name", F.explode(F.array(*[
-        F.struct(F.col(c).alias("value"), F.lit(kind).alias("kind"), F.lit(int(c == "total")).alias("one"))
-        for kind, c in enumerate(("low", "total", "high"))])).alias("p")).select(*scope, "name", "p.*")
-    placed = cut(ordered_offsets(cut(points), scope, ["value", "kind", "name"], "one", value_bucket(F.col("value"))))
-    places = placed.groupBy(*scope, "name").agg(*[
-        F.max(F.when(F.col("kind") == kind, F.col("_below"))).alias(c)
-        for kind, c in enumerate(("first", "place", "end"))], F.max("_total").alias("size"))
-    players = cut(players.drop("low", "high").join(places, [*scope, "name"])
-                  .withColumn("worth", F.col("total") / F.col("price")))
+    points = players.select("*", F.explode(F.array(*[
+        F.struct(value.alias("value"), F.lit(kind).alias("kind"), F.lit(int(kind == 1)).alias("one"))
+        for kind, value in enumerate((F.col("total") / reach, F.col("total"), F.col("total") * reach))])).alias("p"))
+    before = (Window.partitionBy(*scope).orderBy("p.value", "p.kind", "name")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    placed = points.withColumns({"below": F.coalesce(F.sum("p.one").over(before), F.lit(0)),
+                                 "size": F.sum("p.one").over(Window.partitionBy(*scope))})
+    players = placed.groupBy(*scope, "name").agg(
+        *[F.first(c).alias(c) for c in ("total", "price", "size")],
+        *[F.max(F.when(F.col("p.kind") == kind, F.col("below"))).alias(c)
+          for kind, c in enumerate(("first", "place", "end"))])
 
-    block = [*scope, "level", "block"]
+    # Each player stands in one block of every level and looks at those that cover their range.
     levels = F.sequence(F.lit(0), F.ceil(F.log2(F.col("size") + 1)).cast("int"))
-    members = (players.withColumn("level", F.explode(levels))
-               .withColumn("block", F.floor(F.col("place") / F.pow(F.lit(2.0), F.col("level")))))
-    # The best two, as a player may be the best of their own block.
-    nth = F.row_number().over(Window.partitionBy(*block).orderBy(F.desc("worth"), "name"))
-    leaders = members.withColumn("nth", nth).where(F.col("nth") <= 2).select(
-        *block, F.struct((-F.col("worth")).alias("order"), "name", "total", "price").alias("partner"))
-    options = (players.select(*scope, "name", F.explode(covering_blocks(
-        F.col("first"), F.col("end"), F.col("size"))).alias("b")).select(*scope, "name", "b.*")
-        .join(leaders, block).where(F.col("partner.name") != F.col("name")))
-    best = options.groupBy(*scope, "name").agg(F.min("partner").alias("swap"))
-    return players.join(best, [*scope, "name"], "left").select(
-        *scope, "name", "total", "price", F.col("swap.name").alias("swap_name"),
-        F.col("swap.total").alias("swap_total"), F.col("swap.price").alias("swap_price"),
-        F.when(F.col("swap").isNotNull(), gap_pct_expr("total", "swap.total")).alias("gap_pct"))
+    own = F.transform(levels, lambda level: F.struct(
+        level.alias("level"), F.floor(F.col("place") / F.pow(F.lit(2.0), level)).alias("block"), F.lit(True).alias("own")))
+    others = F.transform(covering_blocks(F.col("first"), F.col("end"), F.col("size")), lambda b: F.struct(
+        b["level"].alias("level"), b["block"].alias("block"), F.lit(False).alias("own")))
+    looks = players.select(*scope, "name", "total", "price", F.explode(F.concat(own, others)).alias("b"))
+    partner = F.struct((-F.col("total") / F.col("price")).alias("order"), "name", "total", "price")
+    # The best two of a block, as a player may be the best of their own.
+    in_block = Window.partitionBy(*scope, "b.level", "b.block")
+    looks = looks.withColumn("partner", F.when(F.col("b.own"), partner))
+    looks = looks.withColumn("best", F.min("partner").over(in_block))
+    looks = looks.withColumn("second", F.min(F.when(F.col("partner.name") != F.col("best.name"), F.col("partner")))
+                             .over(in_block))
+    found = F.when(F.col("best.name") != F.col("name"), F.col("best")).otherwise(F.col("second"))
+    return (looks.groupBy(*scope, "name")
+            .agg(F.first("total").alias("total"), F.first("price").alias("price"),
+                 F.min(F.when(~F.col("b.own"), found)).alias("swap"))
+            .select(*scope, "name", "total", "price", F.col("swap.name").alias("swap_name"),
+                    F.col("swap.total").alias("swap_total"), F.col("swap.price").alias("swap_price"),
+                    F.when(F.col("swap").isNotNull(), gap_pct_expr("total", "swap.total")).alias("gap_pct")))

@@ -13,6 +13,11 @@ def _shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def test_fair_swaps_deal_out_players_once(spark):
+    scored = scoring.score_players(*fx.sheets(spark))
+    assert _shuffles(swaps.best_fair_swaps(scored)) == 1
+
+
 def test_balancing_deals_out_candidates_and_trades_once(spark):
     scored = scoring.score_players(*fx.sheets(spark))
     offers, legs = fx.legs_for(spark, fx.GOLDEN_TRADES)
