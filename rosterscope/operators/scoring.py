@@ -222,19 +222,24 @@ def with_scope_settings(df: DataFrame, settings: DataFrame, scope=SCOPE) -> Data
         .drop(*[f"_cfg_{c}" for c in cols])
 
 
-def score_with_settings(joined: DataFrame, settings: DataFrame, scope=SCOPE) -> DataFrame:
+def score_with_settings(joined: DataFrame, settings: DataFrame, scope=SCOPE,
+                        with_default: bool = False) -> DataFrame:
     """Score joined rows, each scope under its own current settings.
 
     Ranks and bonuses do not depend on settings, so these are attached to the finished
-    features.
+    features.  ``with_default`` adds ``default_score``, what the default settings give.
     """
-    df = with_scope_settings(with_features(joined, scope=scope), settings, scope)
+    df = with_features(joined, scope=scope)
+    if with_default:
+        df = df.withColumn("default_score", classic_score_expr(
+            _lit_scales(DEFAULT_CONFIG), F.lit(float(DEFAULT_CONFIG.other_scale))))
+    df = with_scope_settings(df, settings, scope)
     df = df.withColumn("base_score", base_score_expr([F.col(c) for c in WEIGHT_COLUMNS]))
     scales = {code: F.col(col).cast("double") for code, col in SCALE_COLUMNS.items()}
     df = df.withColumn("_cscore", classic_score_expr(scales, F.lit(float(OTHER_ROLE_SCALE))))
     df = with_percentile_score(df, scope, only=F.col("mode") == F.lit("percentile"))
     score = F.when(F.col("mode") == F.lit("percentile"), F.col("_pscore")).otherwise(F.col("_cscore"))
-    columns = dict.fromkeys([*scope, *SETTINGS_SCORED_COLUMNS])
+    columns = dict.fromkeys([*scope, *SETTINGS_SCORED_COLUMNS, *["default_score"] * with_default])
     return cut(df.withColumn("score", score).select(*columns))
 
 

@@ -205,17 +205,15 @@ def evaluate_trades_league_settings(spark: SparkSession, root: str) -> DataFrame
 def settings_impact(spark: SparkSession, root: str) -> DataFrame:
     """How far each league's own settings move scores and verdicts from the defaults."""
     t = Tables(spark, root)
-    key = [*SCOPE, "quote_row_ord", "stat_row_ord"]
     settings = scoring.current_settings(t.league_settings)
     joined = scoring.join_current_sheets(t.quote_sheets, t.stat_sheets)
-    custom = scoring.score_with_settings(joined, settings)
-    default = _classic(t)
-    both = custom.join(default.select(*key, F.col("score").alias("_def")), key, "left")
-    a, b = F.col("score"), F.col("_def")
+    custom = scoring.score_with_settings(joined, settings, with_default=True)
+    default = custom.withColumn("score", F.col("default_score"))
+    a, b = F.col("score"), F.col("default_score")
     both_set = a.isNotNull() & b.isNotNull()
     changed = (F.when(both_set, F.abs(a - b) > F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b)))
                .otherwise(a.isNull() != b.isNull()))
-    rows = both.groupBy(*SCOPE).agg(
+    rows = custom.groupBy(*SCOPE).agg(
         F.first("mode").alias("mode"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(changed).alias("n_changed"),

@@ -31,3 +31,16 @@ def test_a_lost_name_is_looked_up_by_few_keys(spark):
     row = spark.range(1).select(F.size(repairs.possible_parts(name)).alias("asked"),
                                 F.size(repairs.known_parts(name)).alias("known")).first()
     assert (row.asked, row.known) == (19, 3)
+
+
+def test_default_scores_beside_a_leagues_own_equal_scoring_anew(spark):
+    quotes, stats = fx.sheets(spark)
+    joined = sheets.join_sheets(quotes, stats)
+    settings = joined.select("league_id", "season").distinct().select(
+        "*", F.lit("percentile").alias("mode"), *[F.lit(0.2).alias(c) for c in scoring.WEIGHT_COLUMNS],
+        *[F.lit(500).alias(c) for c in scoring.SCALE_COLUMNS.values()], F.lit(5.0).alias("max_gap_pct"))
+    key = ["quote_row_ord", "stat_row_ord"]
+    both = scoring.score_with_settings(joined, settings, with_default=True)
+    expected = {tuple(r) for r in scoring.score_joined(joined, DEFAULT_CONFIG).select(*key, "score").collect()}
+    assert {tuple(r) for r in both.select(*key, "default_score").collect()} == expected
+    assert both.where("score != default_score").count() > 0
