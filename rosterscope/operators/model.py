@@ -10,13 +10,16 @@ its rates.  Boosted trees (Spark MLlib) turn the features into a probability.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterscope.config import SCOPE
+from rosterscope.storage import cut
 
 PRIOR_WEIGHT = 20.0
 RATE_FOLDS = 5
@@ -60,17 +63,20 @@ def with_rates(rows: DataFrame) -> DataFrame:
     known = ~F.col("holdout") & F.col("label").isNotNull()
     rows = rows.withColumn("_fold", F.when(known, F.pmod(F.xxhash64(F.lit("fold"), "trade_id"), F.lit(RATE_FOLDS)))
                            .otherwise(-1))
-    learned = rows.where(known).withColumn("_y", F.col("label").cast("double"))
-    prior = learned.agg(F.avg("_y")).first()[0]
+    rows = rows.withColumn("_y", F.when(known, F.col("label").cast("double")))
+    prior = rows.agg(F.avg("_y")).first()[0]
     prior = 0.5 if prior is None else float(prior)
+    # Dealt out by league once; all rates are found where a league's offers lie.
+    rows = rows.repartition("league_id")
     for name, keys in RATE_KEYS.items():
-        folds = learned.groupBy(*keys, "_fold").agg(F.sum("_y").alias("_fp"), F.count("_y").alias("_fn"))
-        totals = folds.groupBy(*keys).agg(F.sum("_fp").alias("_p"), F.sum("_fn").alias("_n"))
-        p, n, fp, fn = (F.coalesce(c, F.lit(0)) for c in ("_p", "_n", "_fp", "_fn"))
-        rows = (rows.join(totals, keys, "left").join(folds, [*keys, "_fold"], "left")
-                .withColumn(name, (p - fp + prior * PRIOR_WEIGHT) / (n - fn + PRIOR_WEIGHT))
+        fold, total = Window.partitionBy(*keys, "_fold"), Window.partitionBy(*keys)
+        rows = rows.withColumns({"_fp": F.sum("_y").over(fold), "_fn": F.count("_y").over(fold)})
+        rows = rows.withColumns({"_p": F.sum("_y").over(total), "_n": F.count("_y").over(total)})
+        given = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+        p, n, fp, fn = (F.when(given & F.col(c).isNotNull(), F.col(c)).otherwise(0) for c in ("_p", "_n", "_fp", "_fn"))
+        rows = (rows.withColumn(name, (p - fp + prior * PRIOR_WEIGHT) / (n - fn + PRIOR_WEIGHT))
                 .drop("_p", "_n", "_fp", "_fn"))
-    return rows.drop("_fold")
+    return rows.drop("_fold", "_y")
 
 
 def fit_and_score(rows: DataFrame, max_iter: int = 20, max_depth: int = 4) -> DataFrame:
@@ -80,7 +86,7 @@ def fit_and_score(rows: DataFrame, max_iter: int = 20, max_depth: int = 4) -> Da
     """
     rows = with_rates(rows).fillna(0.0, subset=list(NUMERIC_FEATURES))
     lead = (F.col("total_b") - F.col("total_a")) / F.greatest(F.col("total_a") + F.col("total_b"), F.lit(1.0))
-    rows = rows.withColumn("_lead", lead)
+    rows = cut(rows.drop("from_team", "to_team").withColumn("_lead", lead))
     train = rows.where(~F.col("holdout") & F.col("label").isNotNull()).withColumn(
         "_y", F.col("label").cast("double")).cache()
     seen = train.agg(F.avg("_y")).first()[0]

@@ -26,6 +26,12 @@ def test_balancing_deals_out_candidates_and_trades_once(spark):
     assert _shuffles(trades.balancing_suggestions(offers, legs, scored, judged)) == 2
 
 
+def test_acceptance_rates_deal_out_offers_once(spark):
+    rows = spark.createDataFrame([(1, 1, "a", "b", 1.0, False)], "trade_id long, league_id long, from_team string, "
+                                                                 "to_team string, label double, holdout boolean")
+    assert _shuffles(model.with_rates(rows)) == 1
+
+
 def test_a_lost_name_is_looked_up_by_few_keys(spark):
     name = F.lit("a rather long name of a player")
     row = spark.range(1).select(F.size(repairs.possible_parts(name)).alias("asked"),
