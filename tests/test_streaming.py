@@ -64,6 +64,25 @@ def test_verdict_stream_restart_judges_every_offer_once(spark, tmp_path):
     assert [(r["trade_id"], r["reasons"]) for r in refused] == [(7, ["one_sided"])]
 
 
+def test_verdict_stream_deals_out_legs_once_for_all_batches(spark, tmp_path):
+    landing, table, bad, ckpt = (str(tmp_path / d) for d in ("landing", "table", "bad", "ckpt"))
+    scored = scoring.score_players(*fx.sheets(spark))
+    offers, legs = fx.legs_for(spark, fx.GOLDEN_TRADES)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(trade_id):
+        read.add(1)
+        return trade_id
+
+    for trade in (1, 2, 3):
+        offers.where(F.col("trade_id") == trade).coalesce(1).write.parquet(f"{landing}/{trade}")
+    stream = spark.readStream.schema(SCHEMAS["trade_offers"]).option("maxFilesPerTrigger", 1).parquet(landing + "/*")
+    seen = legs.withColumn("trade_id", F.udf(counted, "long")("trade_id"))
+    jobs.start_trade_verdict_stream(stream, seen, scored, table, bad, ckpt).awaitTermination()
+    assert sink.read_appended(spark, table).count() == 3
+    assert read.value == legs.count()
+
+
 def test_verdict_stream_forgets_past_years_but_keeps_one_verdict_per_trade(spark, tmp_path):
     landing, table, bad, ckpt = (str(tmp_path / d) for d in ("landing", "table", "bad", "ckpt"))
     scored = scoring.score_players(*fx.sheets(spark))
