@@ -23,6 +23,16 @@ from pyspark.sql import functions as F
 
 DIRECTORY_PREFIX = 2
 EXPLODE_CHUNK = 100_000
+ROWS_PER_TASK = 50_000
+
+
+def deal_out(df: DataFrame, by, rows: int) -> DataFrame:
+    """Bring each group together, with about ``ROWS_PER_TASK`` of all ``rows`` in a task.
+
+    For steps that make many or long rows of each one: Spark would size tasks by what it sends, and
+    then have to sort on disk.
+    """
+    return df.repartition(2 + rows // ROWS_PER_TASK, *by)
 
 
 def ordered_offsets(d: DataFrame, group, order_col: str, weight: str, coarse: Column) -> DataFrame:

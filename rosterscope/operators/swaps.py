@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterscope.config import DEFAULT_MAX_GAP_PCT, SCOPE
+from rosterscope.operators.ranking import deal_out
 from rosterscope.operators.trades import gap_pct_expr, name_totals
 
 
@@ -45,7 +46,8 @@ def best_fair_swaps(scored: DataFrame, max_gap_pct: float = DEFAULT_MAX_GAP_PCT,
     scope = list(scope)
     known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in scope])
     # Dealt out by scope once; everything below is done where a scope's players lie.
-    players = (name_totals(scored.select(*scope, "name", "score", "market_value").repartition(*scope), scope)
+    rows = scored.select(*scope, "name", "score", "market_value")
+    players = (name_totals(deal_out(rows, scope, scored.count()), scope)
                .where(known & (F.col("name") != ""))
                .select(*scope, "name", F.col("_score_sum").alias("total"),
                        (F.col("_value_sum") / F.col("_value_n")).alias("price"))

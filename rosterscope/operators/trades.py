@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rosterscope.config import DEFAULT_MAX_GAP_PCT, MAX_SLOTS_PER_SIDE, SCOPE
 from rosterscope.functions import is_blank, round_half_even
+from rosterscope.operators.ranking import deal_out
 from rosterscope.storage import cut
 
 SIDES = ("A", "B")
@@ -216,14 +217,15 @@ def balancing_suggestions(offers: DataFrame, legs: DataFrame, scored: DataFrame,
         "trade_id", *scope, F.when(light_is_a, F.lit("A")).otherwise(F.lit("B")).alias("light_side"),
         F.least("total_a", "total_b").alias("_light"), F.greatest("total_a", "total_b").alias("_heavy"),
         F.coalesce("_named", F.array().cast("array<string>")).alias("_named")))
-    m = trades.agg(F.max(F.size("_named"))).first()[0] or 0
+    m, n_trades = trades.agg(F.max(F.size("_named")), F.count(F.lit(1))).first()
+    m = m or 0
 
     # Candidates and trades, each at its D, in one order per scope.  They are dealt out by scope
     # once; all that follows is done where they lie.
     cands = (name_totals(scored, scope).where(F.col("_score_sum") > 0)
              .select(*scope, "name", F.col("_score_sum").alias("_worth"), F.lit(True).alias("_cand")))
-    listed = (trades.withColumns({"_worth": F.col("_heavy") - F.col("_light"), "_cand": F.lit(False)})
-              .unionByName(cands, allowMissingColumns=True).repartition(*scope))
+    listed = deal_out(trades.withColumns({"_worth": F.col("_heavy") - F.col("_light"), "_cand": F.lit(False)})
+                      .unionByName(cands, allowMissingColumns=True), scope, n_trades + scored.count())
 
     # A candidate lists itself and the m next ones away from D; a trade takes the lists of its two
     # neighbours.  Of equal scores, the name that comes first is nearer to D on both sides.
