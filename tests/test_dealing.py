@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rosterscope.config import DEFAULT_CONFIG
 from rosterscope.operators import model, repairs, scoring, sheets, swaps, trades
+from rosterscope.storage import cut
 from tests import fixtures as fx
 
 
@@ -13,6 +14,11 @@ def _shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def test_scoring_deals_out_joined_rows_once(spark):
+    joined = cut(sheets.join_sheets(*fx.sheets(spark)))
+    assert _shuffles(scoring.with_percentile_score(scoring.with_features(joined))) == 1
+
+
 def test_fair_swaps_deal_out_players_once(spark):
     scored = scoring.score_players(*fx.sheets(spark))
     assert _shuffles(swaps.best_fair_swaps(scored)) == 1
